@@ -57,7 +57,7 @@ def security_ownership_sample(ownership: DataFrame, entities: DataFrame, countri
         .join(countries.select(F.col("iso").alias("iso_country")), "iso_country", "left_semi")
         .select(F.col("entity_id").alias("company_id"))
     )
-    return ownership.join(covered, "company_id", "left_semi")
+    return ownership.join(covered, "company_id", "left_semi").select(*ownership.columns)
 
 
 def firm_ownership(adjusted_firm: DataFrame) -> DataFrame:
