@@ -13,7 +13,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import Settings
-from holdwise.operators import calendar, master
+from holdwise.functions.periods import quarter_end, quarter_start
+from holdwise.operators import calendar, master, quality
+from holdwise.streaming.refresh import delivered_keys, panel_for_quarters, refresh_panel
+from holdwise.streaming.upsert import ReportUpsert
 from holdwise.plans import job as stages
 from holdwise.plans.job import HoldingsJob
 from holdwise.plans.store import TableStore
@@ -145,3 +148,66 @@ def identifiers_build(spark: SparkSession, folder: str) -> DataFrame:
     job = job_for(spark, folder)
     job.build(stages.PANEL_STAGES + stages.IDENTIFIER_STAGES)
     return job.company_identifiers()
+
+
+def table_glob(folder: str, name: str) -> str:
+    """Path pattern matching a table stored as one file or as a folder of files."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume both report tables as streams into the current-rows target; return the target."""
+    job = job_for(spark, folder)
+    upsert = ReportUpsert(spark, f"{job.store.root}/report_stream")
+    upsert.run(table_glob(folder, "fund_holdings"), table_glob(folder, "filer_holdings"))
+    return upsert.table()
+
+
+def panel_quarter_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the live holdings panel with every row delivered so far; return it."""
+    job = job_for(spark, folder)
+    return refresh_panel(job.inputs, job.store, job.settings)
+
+
+def panel_as_of(spark: SparkSession, folder: str, delivered_before) -> DataFrame:
+    """The holdings panel as it was when only rows loaded before ``delivered_before`` existed."""
+    from dataclasses import replace
+    from pyspark.sql import functions as F
+
+    job = job_for(spark, folder)
+    cut = F.col("load_ts") < F.lit(delivered_before)
+    inputs = replace(
+        job.inputs,
+        fund_holdings=job.inputs.fund_holdings.filter(cut),
+        filer_holdings=job.inputs.filer_holdings.filter(cut),
+    )
+    quarters = list(_all_quarters(job.settings))
+    return panel_for_quarters(inputs, job.settings, quarters, delivered_keys(inputs, job.settings))
+
+
+def _all_quarters(settings: Settings):
+    from holdwise.functions.periods import shift_key
+
+    q = settings.first_quarter
+    while q <= settings.last_quarter:
+        yield q
+        q = shift_key(q, 1)
+
+
+def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel rows of the run one year of deliveries ago whose keys the current panel lacks.
+
+    The earlier run is rebuilt as of one year before the latest delivery;
+    the rows it had that are gone now are explained by late amendments and
+    deliveries (a position replaced by a later report, a report now cleaned
+    away, a fill superseded by a real report).
+    """
+    from pyspark.sql import functions as F
+
+    job = job_for(spark, folder)
+    both = job.inputs.fund_holdings.select("load_ts").unionByName(job.inputs.filer_holdings.select("load_ts"))
+    latest = both.agg(F.max("load_ts").alias("m")).first()["m"]
+    import datetime
+
+    baseline = panel_as_of(spark, folder, latest - datetime.timedelta(days=365))
+    return quality.reconcile_keys(baseline, job.holdings_panel(), ["institution_id", "security_id", "quarter"])
