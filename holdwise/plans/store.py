@@ -49,16 +49,19 @@ class TableStore:
     ) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and commit it.
 
-        Partitioned tables are range-partitioned on the partition column and
-        then the key columns, so each task writes one contiguous, evenly
-        sized slice (a hot holder or quarter cannot make one giant file) and
-        each partition folder holds few files.
+        Partitioned tables are written through a rebalance on the partition
+        column: adaptive execution coalesces small output partitions and
+        splits oversized ones (a hot quarter cannot become one giant task or
+        file), so each partition folder holds a few files of the advisory
+        size, with no sampling pass over the data.  ``cluster_by`` columns
+        sort rows within each file, which tightens Parquet min/max statistics
+        for filters on those keys.
         """
         version = new_version()
         path = f"{self.root}/{name}/version-{version}"
         out = df
         if partition_by:
-            out = out.repartitionByRange(partition_by, *(cluster_by or []))
+            out = out.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
