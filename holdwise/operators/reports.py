@@ -31,18 +31,20 @@ def current_versions(reports: DataFrame) -> DataFrame:
 
     Exact repeats count once.  Among distinct versions sharing the latest
     ``load_ts`` the largest ``adj_holding`` wins, NULL lowest.  ``n_versions``
-    counts the distinct rows seen for the key.  The input is shuffled once,
-    on the full key (never on a holder alone, which may be hot); both the
-    maximum and the distinct count run on that one partitioning.
+    counts the distinct rows seen for the key.
+
+    Distinct versions are found first with a hash aggregate whose map-side
+    combine collapses exact copies before any shuffle, so even a group of
+    copies holding a large share of all rows never reaches one task.  The
+    pick of the latest version then runs on the distinct versions only.
     """
     keyed = reports.filter(
         F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()
     )
-    version = F.struct("load_ts", "adj_holding")
+    versions = keyed.select(*REPORT_KEY, "load_ts", "adj_holding").distinct()
     return (
-        keyed.repartition(*REPORT_KEY)
-        .groupBy(*REPORT_KEY)
-        .agg(F.max(version).alias("v"), F.count_distinct(version).alias("n_versions"))
+        versions.groupBy(*REPORT_KEY)
+        .agg(F.max(F.struct("load_ts", "adj_holding")).alias("v"), F.count(F.lit(1)).alias("n_versions"))
         .select(
             *REPORT_KEY,
             quarter_key("report_date").alias("quarter"),
