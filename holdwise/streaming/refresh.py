@@ -101,7 +101,7 @@ def refresh_panel(inputs: Inputs, store: TableStore, settings: Settings | None =
     if last is None:
         rows = panel_for_quarters(inputs, settings, all_quarters, keys)
         return store.publish(PANEL_TABLE, rows, partition_by="quarter", cluster_by=["institution_id", "security_id"], note=note)
-    previous = store.read(PANEL_TABLE)
+    previous = store.read(PANEL_TABLE, panel_for_quarters(inputs, settings, all_quarters, keys).schema)
     seen = int(last["note"]) if last["note"] else None
     if mark is None or (seen is not None and mark <= seen):
         return previous

@@ -31,5 +31,7 @@ def test_refresh_after_each_delivery_equals_full_build(spark, data_dir, scratch_
         assert live.columns == expected.columns
         assert_same_rows(live.collect(), expected.collect())
     commits = store.commits("holdings_panel_live").count()
-    refresh_panel(inputs, store, Settings())
+    again = refresh_panel(inputs, store, Settings())
     assert store.commits("holdings_panel_live").count() == commits
+    assert again.columns == expected.columns
+    assert_same_rows(again.collect(), expected.collect())
