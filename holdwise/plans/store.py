@@ -66,10 +66,13 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        record = self.spark.createDataFrame(
-            [(version, path, datetime.datetime.now(datetime.timezone.utc), note)], COMMIT_SCHEMA
+        record = self.spark.range(1).select(
+            F.lit(version).alias("version"),
+            F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(note).cast("string").alias("note"),
         )
-        record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        record.write.mode("append").parquet(self._commits_path(name))
         return self._read_path(path, df.schema)
 
     def commits(self, name: str) -> DataFrame | None:
