@@ -38,3 +38,41 @@ def stage_audit(fund_holdings: DataFrame, filer_holdings: DataFrame, prices: Dat
 def reconcile_keys(baseline: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of an earlier result whose keys are missing from the current one."""
     return baseline.join(current.select(*keys).distinct(), keys, "left_anti")
+
+
+def profile_stage(df: DataFrame, stage: str, holder_col: str, flag, flag_name: str) -> DataFrame:
+    """Rows, distinct securities and holders, and rows meeting ``flag`` in one stage."""
+    return df.agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count_distinct("security_id").cast("long").alias("n_securities"),
+        F.count_distinct(holder_col).cast("long").alias("n_holders"),
+        F.count_if(flag).cast("long").alias("n_flagged"),
+    ).select(F.lit(stage).alias("stage"), "n_rows", "n_securities", "n_holders", F.lit(flag_name).alias("flag"), "n_flagged")
+
+
+def stage_profile(stages: dict[str, DataFrame]) -> DataFrame:
+    """Profile of the panel-build stages, as the hand checks of the original job did.
+
+    ``stages`` maps stage names to their DataFrames; each stage is profiled
+    with the condition worth watching at that point of the build.
+    """
+    checks = {
+        "latest_reports": ("holder_id", F.col("adj_holding").isNull() | (F.col("adj_holding") == 0), "null_or_zero_holding"),
+        "valued_positions": ("holder_id", F.col("io_sec").isNull(), "no_share_count"),
+        "clean_positions": ("holder_id", F.col("dollarholding").isNull(), "value_missing"),
+        "gap_fill_plan": ("holder_id", F.col("fill") == 1, "fillable_gap"),
+        "filled_positions": ("holder_id", F.col("filled") == 1, "filled_row"),
+        "institution_positions": ("institution_id", F.col("source") == "fund", "fund_row"),
+        "holdings_panel": ("institution_id", F.col("io_sec") > 1, "stake_above_shares"),
+        "adjusted_security_holdings": ("institution_id", F.col("adjf") > 1, "capped_stake"),
+    }
+    frames = []
+    for name, (holder, flag, label) in checks.items():
+        df = stages[name]
+        if name == "gap_fill_plan":
+            df = df.withColumn("security_id", F.lit(None).cast("string"))
+        frames.append(profile_stage(df, name, holder, flag, label))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -469,6 +469,13 @@ class HoldingsJob:
             "stage_audit", lambda: quality.stage_audit(i.fund_holdings, i.filer_holdings, i.security_prices)
         )
 
+    def stage_profile(self) -> DataFrame:
+        names = [
+            "latest_reports", "valued_positions", "clean_positions", "gap_fill_plan", "filled_positions",
+            "institution_positions", "holdings_panel", "adjusted_security_holdings",
+        ]
+        return self._stage("stage_profile", lambda: quality.stage_profile({n: self.stage(n) for n in names}))
+
     def holder_count_approx(self) -> DataFrame:
         return self._stage("holder_count_approx", lambda: estimates.holder_counts(self.report_ingest()))
 
