@@ -33,6 +33,9 @@ INACTIVE_IN_ACTIVE_CATEGORY = ("CP",)
 
 # Holder origins kept by name; every other region is "Others".
 ORIGIN_REGIONS = ("North America", "Europe")
+# The same test as the original firm-holdings script wrote it (misspelled, so
+# North American holders fall into "Others").
+ORIGIN_REGIONS_AS_WRITTEN = ("North American", "Europe")
 
 
 def investor_category(sub_type: str | Column) -> Column:
@@ -56,6 +59,7 @@ def is_active(category: str | Column, sub_type: str | Column) -> Column:
     )
 
 
-def holder_origin(region: str | Column) -> Column:
+def holder_origin(region: str | Column, as_written: bool = False) -> Column:
     r = F.col(region) if isinstance(region, str) else region
-    return F.when(r.isin(*ORIGIN_REGIONS), r).otherwise(F.lit("Others"))
+    kept = ORIGIN_REGIONS_AS_WRITTEN if as_written else ORIGIN_REGIONS
+    return F.when(r.isin(*kept), r).otherwise(F.lit("Others"))

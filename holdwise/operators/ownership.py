@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from holdwise.config import Settings
 from holdwise.functions.periods import day_after_quarter, idiv, quarter_end_date
 
+
+def _quarter_date(settings: Settings | None, next_day: bool = False):
+    """Quarter end (or the day after); as written, the quarter was lost in parsing
+    and every date falls on 31 March (1 April) of the year."""
+    if settings is not None and settings.as_written:
+        return F.make_date(idiv("quarter", 100), F.lit(4 if next_day else 3), F.lit(1 if next_day else 31))
+    return day_after_quarter("quarter") if next_day else quarter_end_date("quarter")
+
 FIRM_COLUMNS = [
     "company_id", "quarter", "sec_country", "nbr_firms", "io", "io_dom", "io_for", "io_us", "io_for_us",
     "io_na", "io_for_na", "io_eu", "io_for_eu", "io_others", "io_for_others",
@@ -24,7 +32,9 @@ def _part(cond, value: str = "io"):
     return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0.0)))
 
 
-def security_ownership(adjusted: DataFrame, scope: DataFrame, sec_cap: DataFrame) -> DataFrame:
+def security_ownership(
+    adjusted: DataFrame, scope: DataFrame, sec_cap: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """Capped ownership per security-quarter by holder domicile and scope."""
     flags = scope.select("institution_id", "quarter", "isglobal", "iscountry", "top_country")
     dom = F.col("inst_country") == F.col("sec_country")
@@ -43,7 +53,7 @@ def security_ownership(adjusted: DataFrame, scope: DataFrame, sec_cap: DataFrame
         .join(sec_cap.select("security_id", "quarter", "own_mktcap"), ["security_id", "quarter"], "left")
         .select(
             "security_id", "quarter", "company_id", "sec_country", "own_mktcap",
-            quarter_end_date("quarter").alias("quarterdate"),
+            _quarter_date(settings).alias("quarterdate"),
             F.col("nbr_firms").cast("long").alias("nbr_firms"),
             "io", "io_dom", "io_for", "io_global", "io_ctry",
         )
@@ -94,7 +104,7 @@ def firm_ownership_with_cap(ownership: DataFrame, firm_cap: DataFrame, entities:
 def firm_ownership_ex_reit(ownership: DataFrame, entities: DataFrame, settings: Settings) -> DataFrame:
     """Remove REITs (a NULL SIC code is kept) and add the first day after the quarter."""
     reits = entities.filter(F.col("primary_sic_code") == settings.reit_sic).select(F.col("entity_id").alias("company_id"))
-    return ownership.join(reits, "company_id", "left_anti").withColumn("rquarter", day_after_quarter("quarter"))
+    return ownership.join(reits, "company_id", "left_anti").withColumn("rquarter", _quarter_date(settings, True))
 
 
 def firm_ownership_sample(ownership: DataFrame, countries: DataFrame) -> DataFrame:

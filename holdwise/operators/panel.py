@@ -285,7 +285,9 @@ def adjusted_security_holdings(
     )
 
 
-def firm_holdings(panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame) -> DataFrame:
+def firm_holdings(
+    panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """Sum stakes over a company's securities per institution-quarter, tagged by holder type.
 
     The sum runs first (partial aggregate); holder and company attributes are
@@ -302,7 +304,7 @@ def firm_holdings(panel: DataFrame, master: DataFrame, entities: DataFrame, coun
         .join(countries.select(F.col("iso").alias("inst_country"), "region"), "inst_country")
         .withColumn("cat_institution", investor_category("entity_sub_type"))
         .filter(F.col("cat_institution").isNotNull())
-        .withColumn("inst_origin", holder_origin("region"))
+        .withColumn("inst_origin", holder_origin("region", bool(settings and settings.as_written)))
         .drop("region")
     )
     comp = entities.select(F.col("entity_id").alias("company_id"), F.col("iso_country").alias("sec_country"))

@@ -123,7 +123,18 @@ def region_weights(tagged: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def dominant_country(weights: DataFrame, settings: Settings) -> DataFrame:
-    """Largest issuer country per institution-quarter; ties go to the lowest code."""
+    """Largest issuer country per institution-quarter; ties go to the lowest code.
+
+    As written, every tied top country is kept as its own row.
+    """
+    if settings.as_written:
+        best = weights.groupBy(*IQ).agg(F.max("ctry_weight").alias("maxctryweight"))
+        return weights.join(best, IQ).filter(F.col("ctry_weight") == F.col("maxctryweight")).select(
+            *IQ,
+            F.col("sec_country").alias("top_country"),
+            "maxctryweight",
+            F.when(F.col("maxctryweight") >= settings.country_threshold, 1).otherwise(0).cast("int").alias("iscountry"),
+        )
     top = F.min(F.struct((-F.col("ctry_weight")).alias("neg"), F.col("sec_country").alias("c"))).alias("top")
     return weights.groupBy(*IQ).agg(top).select(
         *IQ,
@@ -139,7 +150,7 @@ def dominant_region(weights: DataFrame, top_country: DataFrame, settings: Settin
     return (
         weights.groupBy(*IQ)
         .agg(top)
-        .join(top_country.select(*IQ, "iscountry"), IQ, "left")
+        .join(top_country.select(*IQ, "iscountry").distinct(), IQ, "left")
         .select(
             *IQ,
             F.col("top.r").alias("top_region"),

@@ -58,6 +58,32 @@ def firm_market_cap(monthly: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def firm_market_cap_by_date(prices: DataFrame, master: DataFrame) -> DataFrame:
+    """Firm caps as the original script built them: summed per company and price
+    date, then labelled by month, so a month with two price dates has two rows."""
+    eligible = master.filter(
+        (F.col("issue_type") != DEPOSITARY_ISSUE_TYPE)
+        & F.col("security_type").isNotNull()
+        & ~F.col("security_type").isin(*EXCLUDED_CAP_SECURITY_TYPES)
+    ).select("security_id", "company_id")
+    caps = prices.distinct().withColumn(
+        "own_mktcap", F.col("adj_price") * F.col("adj_shares_outstanding") / F.lit(1e6)
+    )
+    return (
+        caps.join(eligible, "security_id")
+        .groupBy("company_id", "price_date")
+        .agg(F.sum("own_mktcap").alias("mktcap_usd"))
+        .filter(F.col("mktcap_usd") > 0)
+        .select(
+            "company_id",
+            month_key("price_date").alias("month"),
+            quarter_key("price_date").alias("quarter"),
+            end_of_quarter_flag("price_date").alias("eoq"),
+            "mktcap_usd",
+        )
+    )
+
+
 def valuation_table(monthly: DataFrame, master: DataFrame, firm_cap: DataFrame) -> DataFrame:
     """Per (security, month): price, shares, security cap and the issuer's firm cap.
 

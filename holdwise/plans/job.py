@@ -143,6 +143,11 @@ class HoldingsJob:
         return self._stage("security_market_cap", lambda: prices.security_market_cap(self.month_end_prices()))
 
     def firm_market_cap(self) -> DataFrame:
+        if self.settings.as_written:
+            return self._stage(
+                "firm_market_cap",
+                lambda: prices.firm_market_cap_by_date(self.inputs.security_prices, self.security_master()),
+            )
         return self._stage(
             "firm_market_cap", lambda: prices.firm_market_cap(self.month_end_prices(), self.security_master())
         )
@@ -225,7 +230,9 @@ class HoldingsJob:
         i = self.inputs
         return self._stage(
             "firm_holdings",
-            lambda: panel.firm_holdings(self.holdings_panel(), self.security_master(), i.entity_master, i.country_tiers),
+            lambda: panel.firm_holdings(
+                self.holdings_panel(), self.security_master(), i.entity_master, i.country_tiers, self.settings
+            ),
         )
 
     def adjusted_firm_holdings(self) -> DataFrame:
@@ -418,7 +425,7 @@ class HoldingsJob:
         return self._stage(
             "security_ownership",
             lambda: ownership.security_ownership(
-                self.adjusted_security_holdings(), self.investor_scope(), self.security_market_cap()
+                self.adjusted_security_holdings(), self.investor_scope(), self.security_market_cap(), self.settings
             ),
         )
 
