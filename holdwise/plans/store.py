@@ -9,6 +9,7 @@ of two runs, and nothing is ever deleted or overwritten in place.
 from __future__ import annotations
 
 import datetime
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,14 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("note", T.StringType(), True),
+        T.StructField("manifest", T.StringType(), True),
     ]
 )
 
+# A partition manifest referring to more version folders than this is
+# rewritten into a single version on the next partition publish.
+MAX_MANIFEST_PATHS = 16
+
 
 def new_version() -> str:
     now = datetime.datetime.now(datetime.timezone.utc)
@@ -71,10 +77,72 @@ class TableStore:
             F.lit(path).alias("path"),
             F.current_timestamp().alias("committed_at"),
             F.lit(note).cast("string").alias("note"),
+            F.lit(None).cast("string").alias("manifest"),
         )
         record.write.mode("append").parquet(self._commits_path(name))
         return self._read_path(path, df.schema)
 
+    def publish_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str,
+        replaced: list,
+        cluster_by: list[str] | None = None,
+        note: str | None = None,
+    ) -> DataFrame:
+        """Replace only the ``replaced`` partition values of table ``name`` with ``df``.
+
+        ``df`` holds the new rows of those values only.  They are written as a
+        new version folder, and the commit record carries a manifest mapping
+        every partition value to the version folder that holds it, so
+        untouched partitions are neither recomputed nor copied.  When the
+        manifest would refer to too many folders, the whole table is
+        rewritten once into a single version.
+        """
+        last = self.latest_commit(name)
+        manifest: dict[str, str] = {}
+        if last is not None:
+            if not last["manifest"]:
+                raise ValueError(f"table {name} was not published by partitions")
+            manifest = json.loads(last["manifest"])["parts"]
+        version = new_version()
+        path = f"{self.root}/{name}/version-{version}"
+        out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
+        out.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        for value in replaced:
+            manifest[str(value)] = path
+        if len(set(manifest.values())) > MAX_MANIFEST_PATHS:
+            whole = self._read_manifest(manifest, df.schema, partition_by)
+            path = f"{self.root}/{name}/version-{new_version()}"
+            whole.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or [])).write.mode(
+                "errorifexists"
+            ).partitionBy(partition_by).parquet(path)
+            manifest = {k: path for k in manifest}
+        record = self.spark.range(1).select(
+            F.lit(version).alias("version"),
+            F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(note).cast("string").alias("note"),
+            F.lit(json.dumps({"column": partition_by, "parts": manifest}, sort_keys=True)).alias("manifest"),
+        )
+        record.write.mode("append").parquet(self._commits_path(name))
+        return self._read_manifest(manifest, df.schema, partition_by)
+
+    def _read_manifest(self, manifest: dict[str, str], schema: T.StructType, partition_by: str) -> DataFrame:
+        by_path: dict[str, list[str]] = {}
+        for value, path in manifest.items():
+            by_path.setdefault(path, []).append(value)
+        kind = schema[partition_by].dataType
+        frames = [
+            self._read_path(path, schema).filter(F.col(partition_by).isin(*[F.lit(v).cast(kind) for v in values]))
+            for path, values in sorted(by_path.items())
+        ]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def commits(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(name))
@@ -95,6 +163,11 @@ class TableStore:
         last = self.latest_commit(name)
         if last is None:
             return None
+        if last["manifest"]:
+            if schema is None:
+                raise ValueError("a table published by partitions is read with its schema")
+            manifest = json.loads(last["manifest"])
+            return self._read_manifest(manifest["parts"], schema, manifest["column"])
         if schema is None:
             return self.spark.read.parquet(last["path"])
         return self._read_path(last["path"], schema)

@@ -5,8 +5,10 @@ A report row can only change the panel in its own quarter and in the
 whose fill it cuts short, or whose calendar row it adds).  A refresh
 therefore finds the quarters of rows delivered since the last run, rebuilds
 the panel for just those quarters from report rows of the quarters they
-depend on, and publishes a new panel version holding the untouched quarters
-of the previous version plus the rebuilt ones.  The reporting calendar and
+depend on, and publishes them as replacements of those quarter partitions
+only: the new commit's manifest points every other quarter at the version
+that already holds it, so untouched quarters are neither recomputed nor
+copied.  The reporting calendar and
 each holder's span still come from all delivered rows, through a cheap
 distinct aggregate over three columns.
 """
@@ -100,8 +102,11 @@ def refresh_panel(inputs: Inputs, store: TableStore, settings: Settings | None =
     all_quarters = [q for q in _window_quarters(settings)]
     if last is None:
         rows = panel_for_quarters(inputs, settings, all_quarters, keys)
-        return store.publish(PANEL_TABLE, rows, partition_by="quarter", cluster_by=["institution_id", "security_id"], note=note)
-    previous = store.read(PANEL_TABLE, panel_for_quarters(inputs, settings, all_quarters, keys).schema)
+        return store.publish_partitions(
+            PANEL_TABLE, rows, "quarter", all_quarters, cluster_by=["institution_id", "security_id"], note=note
+        )
+    schema = panel_for_quarters(inputs, settings, all_quarters, keys).schema
+    previous = store.read(PANEL_TABLE, schema)
     seen = int(last["note"]) if last["note"] else None
     if mark is None or (seen is not None and mark <= seen):
         return previous
@@ -111,10 +116,8 @@ def refresh_panel(inputs: Inputs, store: TableStore, settings: Settings | None =
     if not quarters:
         return previous
     rebuilt = panel_for_quarters(inputs, settings, quarters, keys)
-    kept = previous.filter(~F.col("quarter").isin(*quarters)).select(*rebuilt.columns)
-    return store.publish(
-        PANEL_TABLE, kept.unionByName(rebuilt), partition_by="quarter",
-        cluster_by=["institution_id", "security_id"], note=note,
+    return store.publish_partitions(
+        PANEL_TABLE, rebuilt, "quarter", quarters, cluster_by=["institution_id", "security_id"], note=note
     )
 
 

@@ -12,3 +12,25 @@ def test_publish_replaces_and_unfinished_versions_stay_invisible(spark, scratch_
     # A version folder written without its commit (a stopped run) is never read.
     spark.createDataFrame([(9, 202001)], "k int, quarter int").write.parquet(f"{scratch_dir}/t/version-zzz")
     assert [tuple(r) for r in store.read("t", second.schema).collect()] == [(3, 202001)]
+
+
+def test_partition_publish_replaces_only_named_partitions(spark, scratch_dir):
+    from holdwise.plans import store as S
+
+    store = TableStore(spark, scratch_dir)
+    schema = "k int, quarter int"
+    store.publish_partitions("p", spark.createDataFrame([(1, 1), (2, 2), (3, 3)], schema), "quarter", [1, 2, 3])
+    got = store.publish_partitions("p", spark.createDataFrame([(20, 2)], schema), "quarter", [2, 4])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (3, 3), (20, 2)]
+    first = spark.createDataFrame([(20, 2)], schema)
+    assert sorted(tuple(r) for r in store.read("p", first.schema).collect()) == [(1, 1), (3, 3), (20, 2)]
+    # Replacing many different partitions one at a time ends in one rewrite into a single folder.
+    values = list(range(10, 10 + S.MAX_MANIFEST_PATHS + 1))
+    store.publish_partitions("q", spark.createDataFrame([(v, v) for v in values], schema), "quarter", values)
+    for v in values:
+        store.publish_partitions("q", spark.createDataFrame([(-v, v)], schema), "quarter", [v])
+    import json
+
+    manifest = json.loads(store.latest_commit("q")["manifest"])
+    assert len(set(manifest["parts"].values())) <= S.MAX_MANIFEST_PATHS
+    assert sorted(tuple(r) for r in store.read("q", first.schema).collect()) == sorted((-v, v) for v in values)
