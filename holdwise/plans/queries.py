@@ -161,6 +161,7 @@ def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     job = job_for(spark, folder)
     upsert = ReportUpsert(spark, f"{job.store.root}/report_stream")
     upsert.run(table_glob(folder, "fund_holdings"), table_glob(folder, "filer_holdings"))
+    upsert.compact()
     return upsert.table()
 
 

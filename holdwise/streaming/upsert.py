@@ -8,6 +8,10 @@ maximum over a total order, so it is associative, commutative and
 idempotent: batch sizes, arrival order, and a batch replayed after a stop
 (at-least-once ``foreachBatch``) cannot change the merged result.  Progress
 lives in the streaming checkpoint below the shared folder.
+
+Deltas are partitioned by batch id.  ``compact`` folds every delta up to the
+latest batch into a published base table (a new committed version), so a
+read merges the base with the few later batches only.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import types as T
 
 from holdwise.functions.periods import quarter_key
 from holdwise.operators.reports import REPORT_KEY
+from holdwise.plans.store import TableStore
 from holdwise.sources.schemas import SCHEMAS
 
 TARGET_SCHEMA = T.StructType(
@@ -32,6 +37,7 @@ TARGET_SCHEMA = T.StructType(
     ]
 )
 COLUMNS = ["source", "holder_id", "security_id", "report_date", "quarter", "adj_holding", "load_ts"]
+DELTA_SCHEMA = T.StructType(TARGET_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
 def report_stream(spark: SparkSession, path: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,9 +78,16 @@ class ReportUpsert:
         self.root = root.rstrip("/")
         self.deltas = f"{self.root}/deltas"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.store = TableStore(spark, f"{self.root}/compacted")
 
     def _append_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reduce_versions(batch).write.mode("append").partitionBy("quarter").parquet(self.deltas)
+        (
+            reduce_versions(batch)
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("append")
+            .partitionBy("batch", "quarter")
+            .parquet(self.deltas)
+        )
 
     def run(self, fund_path: str, filer_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         """Consume both streams; with ``available_now`` stop once all delivered files are read."""
@@ -88,10 +101,48 @@ class ReportUpsert:
             query.awaitTermination()
         return query
 
-    def table(self) -> DataFrame:
-        """The current rows: all deltas merged by key."""
+    def _deltas(self) -> DataFrame | None:
         try:
-            deltas = self.spark.read.schema(TARGET_SCHEMA).parquet(self.deltas)
+            return self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas)
         except Exception:
-            return self.spark.createDataFrame([], TARGET_SCHEMA).select(*COLUMNS)
-        return reduce_versions(deltas).select(*COLUMNS)
+            return None
+
+    def _base(self):
+        last = self.store.latest_commit("current")
+        if last is None:
+            return None, -1
+        return self.store.read("current", TARGET_SCHEMA), int(last["note"])
+
+    def _merged(self, upto: int | None = None) -> DataFrame:
+        base, folded = self._base()
+        parts = [] if base is None else [base.select(*TARGET_SCHEMA.fieldNames())]
+        deltas = self._deltas()
+        if deltas is not None:
+            newer = deltas.filter(F.col("batch") > folded)
+            if upto is not None:
+                newer = newer.filter(F.col("batch") <= upto)
+            parts.append(newer.select(*TARGET_SCHEMA.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], TARGET_SCHEMA)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return reduce_versions(rows)
+
+    def compact(self) -> None:
+        """Fold all deltas up to the latest batch into a new version of the base table."""
+        deltas = self._deltas()
+        if deltas is None:
+            return
+        upto = deltas.agg(F.max("batch")).first()[0]
+        _, folded = self._base()
+        if upto is None or upto <= folded:
+            return
+        self.store.publish(
+            "current", self._merged(upto).select(*TARGET_SCHEMA.fieldNames()), partition_by="quarter",
+            cluster_by=["source", "holder_id", "security_id"], note=str(upto),
+        )
+
+    def table(self) -> DataFrame:
+        """The current rows: the compacted base merged with later deltas."""
+        return self._merged().select(*COLUMNS)

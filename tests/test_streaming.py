@@ -38,6 +38,27 @@ def test_upsert_with_restarts_equals_ingest(spark, data_dir, scratch_dir):
     assert_same_rows(full.table().collect(), expected.collect())
 
 
+def test_compaction_keeps_the_merged_rows(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/odd"
+    fund = read_source(spark, "fund_holdings", f"{folder}/fund_holdings.parquet")
+    filer = read_source(spark, "filer_holdings", f"{folder}/filer_holdings.parquet")
+    _split(fund, f"{scratch_dir}/in/fund", 4)
+    _split(filer, f"{scratch_dir}/in/filer", 2)
+    upsert = ReportUpsert(spark, f"{scratch_dir}/target")
+    upsert.run(f"{scratch_dir}/in/fund/delivery-0[0-1]/*.parquet", f"{scratch_dir}/in/filer/delivery-00/*.parquet", 1)
+    upsert.compact()
+    upsert.run(f"{scratch_dir}/in/fund/delivery-0[0-1]/*.parquet", f"{scratch_dir}/in/filer/delivery-00/*.parquet", 1)
+    later = ReportUpsert(spark, f"{scratch_dir}/target2")
+    # Everything, compacted mid-way and again at the end.
+    later.run(f"{scratch_dir}/in/fund/delivery-0[0-1]/*.parquet", f"{scratch_dir}/in/filer/delivery-00/*.parquet", 1)
+    later.compact()
+    later.run(f"{scratch_dir}/in/fund/*/*.parquet", f"{scratch_dir}/in/filer/*/*.parquet", 1)
+    expected = reports.report_ingest(fund, filer).drop("n_versions")
+    assert_same_rows(later.table().collect(), expected.collect())
+    later.compact()
+    assert_same_rows(later.table().collect(), expected.collect())
+
+
 def test_replayed_batch_changes_nothing(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/odd"
     fund = read_source(spark, "fund_holdings", f"{folder}/fund_holdings.parquet").limit(500)
