@@ -16,7 +16,7 @@ def profile_table(df: DataFrame, table_name: str, holder_col: str | None, value_
     n = F.col("_n")
     holders = F.count_distinct(holder_col) if holder_col else F.lit(None)
     return grouped.agg(
-        F.sum(n).cast("long").alias("n_rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("n_rows"),
         F.count_distinct("security_id").cast("long").alias("n_securities"),
         holders.cast("long").alias("n_holders"),
         F.coalesce(F.sum(F.when(F.col(value_col).isNull(), n)), F.lit(0)).cast("long").alias("n_null_value"),

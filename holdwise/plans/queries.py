@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import Settings
-from holdwise.functions.periods import quarter_end, quarter_start
+from holdwise.functions.periods import quarter_end
 from holdwise.operators import calendar, master, quality
 from holdwise.streaming.refresh import delivered_keys, panel_for_quarters, refresh_panel
 from holdwise.streaming.upsert import ReportUpsert
@@ -197,19 +197,16 @@ def _all_quarters(settings: Settings):
 
 
 def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Panel rows of the run one year of deliveries ago whose keys the current panel lacks.
+    """Panel rows of the run made at the close of the sample whose keys the current panel lacks.
 
-    The earlier run is rebuilt as of one year before the latest delivery;
-    the rows it had that are gone now are explained by late amendments and
-    deliveries (a position replaced by a later report, a report now cleaned
-    away, a fill superseded by a real report).
+    The earlier run is the panel rebuilt from the rows delivered by the end of
+    the last sample quarter; the rows it had that are gone now are explained by
+    later deliveries (a late report replacing a carried-forward one, an
+    amendment that zeroes or removes a position, a report now cleaned away).
     """
-    from pyspark.sql import functions as F
-
-    job = job_for(spark, folder)
-    both = job.inputs.fund_holdings.select("load_ts").unionByName(job.inputs.filer_holdings.select("load_ts"))
-    latest = both.agg(F.max("load_ts").alias("m")).first()["m"]
     import datetime
 
-    baseline = panel_as_of(spark, folder, latest - datetime.timedelta(days=365))
+    job = job_for(spark, folder)
+    close = quarter_end(job.settings.last_quarter) + datetime.timedelta(days=1)
+    baseline = panel_as_of(spark, folder, datetime.datetime.combine(close, datetime.time()))
     return quality.reconcile_keys(baseline, job.holdings_panel(), ["institution_id", "security_id", "quarter"])
