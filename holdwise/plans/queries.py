@@ -9,6 +9,7 @@ Published tables live below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,25 @@ from holdwise.sources.tables import Inputs
 _JOBS: dict[tuple, HoldingsJob] = {}
 
 
+def code_fingerprint() -> str:
+    """Digest of the library's own source and SQL files.
+
+    Published tables are keyed by it, so tables written by an earlier version
+    of the code (a refreshed panel, a streamed target) are never taken as
+    current by a later one.
+    """
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+            digest.update(path.relative_to(root).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def store_root(spark: SparkSession, folder: str, settings: Settings) -> str:
-    digest = hashlib.sha1(f"{folder.rstrip('/')}|{settings!r}".encode()).hexdigest()[:12]
+    key = f"{folder.rstrip('/')}|{settings!r}|{code_fingerprint()}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/holdwise/{digest}"
 
 
