@@ -39,9 +39,8 @@ class Settings:
     excluded_fund_pairs: tuple[tuple[str, str], ...] = ()
     # Publish the reuse points of a job as tables in the job's store.
     materialize: bool = True
-    # Reproduce four known defects of the original scripts, for matching results
-    # published with them: holder origin tested against the misspelled region
-    # "North American" in firm holdings; quarter dates always in March/April;
-    # tied top countries each kept as a scope row; firm caps summed per price
-    # date instead of per month.
+    # Legacy mode, for matching previously published results: holder origin in
+    # firm holdings tested against the misspelled region "North American";
+    # quarter dates always in March/April; tied top countries each kept as a
+    # scope row; firm caps summed per price date instead of per month.
     as_written: bool = False

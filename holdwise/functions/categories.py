@@ -33,8 +33,8 @@ INACTIVE_IN_ACTIVE_CATEGORY = ("CP",)
 
 # Holder origins kept by name; every other region is "Others".
 ORIGIN_REGIONS = ("North America", "Europe")
-# The same test as the original firm-holdings script wrote it (misspelled, so
-# North American holders fall into "Others").
+# The legacy form of the same test (misspelled, so North American holders fall
+# into "Others").
 ORIGIN_REGIONS_AS_WRITTEN = ("North American", "Europe")
 
 

@@ -59,8 +59,8 @@ def firm_market_cap(monthly: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def firm_market_cap_by_date(prices: DataFrame, master: DataFrame) -> DataFrame:
-    """Firm caps as the original script built them: summed per company and price
-    date, then labelled by month, so a month with two price dates has two rows."""
+    """Firm caps in their legacy form: summed per company and price date, then
+    labelled by month, so a month with two price dates has two rows."""
     eligible = master.filter(
         (F.col("issue_type") != DEPOSITARY_ISSUE_TYPE)
         & F.col("security_type").isNotNull()

@@ -51,7 +51,7 @@ def profile_stage(df: DataFrame, stage: str, holder_col: str, flag, flag_name: s
 
 
 def stage_profile(stages: dict[str, DataFrame]) -> DataFrame:
-    """Profile of the panel-build stages, as the hand checks of the original job did.
+    """Profile of the panel-build stages: rows, distinct keys and a watched condition.
 
     ``stages`` maps stage names to their DataFrames; each stage is profiled
     with the condition worth watching at that point of the build.

@@ -1,4 +1,4 @@
-"""The as-written switch reproduces the original scripts' four defects.  Rows are made up."""
+"""The legacy switch reproduces four legacy behaviours.  Rows are made up."""
 
 import datetime as dt
 from dataclasses import replace
