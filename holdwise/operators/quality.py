@@ -76,3 +76,32 @@ def stage_profile(stages: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def fill_audit(latest: DataFrame, valued: DataFrame, clean: DataFrame, filled: DataFrame) -> DataFrame:
+    """Per holder-quarter: positions reported, valued, kept by cleaning, carried into
+    the quarter from an earlier report, and kept after quarter-end revaluation.
+
+    Each stage contributes partial counts to one union, summed in a single
+    aggregate, so no stage is joined to another.
+    """
+    key = ["source", "holder_id", "quarter"]
+    names = ["n_reported", "n_valued", "n_clean", "n_carried", "n_kept"]
+
+    def counts(df: DataFrame, column: str, cond=None) -> DataFrame:
+        rows = df if cond is None else df.filter(cond)
+        return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(
+            *key, *[(F.col("_n") if n == column else F.lit(0).cast("long")).alias(n) for n in names]
+        )
+
+    parts = [
+        counts(latest, "n_reported"),
+        counts(valued, "n_valued"),
+        counts(clean, "n_clean"),
+        counts(filled, "n_carried", F.col("filled") == 1),
+        counts(filled, "n_kept"),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy(*key).agg(*[F.sum(n).cast("long").alias(n) for n in names])

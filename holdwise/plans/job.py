@@ -483,6 +483,14 @@ class HoldingsJob:
         ]
         return self._stage("stage_profile", lambda: quality.stage_profile({n: self.stage(n) for n in names}))
 
+    def fill_audit(self) -> DataFrame:
+        return self._stage(
+            "fill_audit",
+            lambda: quality.fill_audit(
+                self.latest_reports(), self.valued_positions(), self.clean_positions(), self.filled_positions()
+            ),
+        )
+
     def holder_count_approx(self) -> DataFrame:
         return self._stage("holder_count_approx", lambda: estimates.holder_counts(self.report_ingest()))
 

@@ -131,6 +131,7 @@ firm_ownership_sample = _stage("firm_ownership_sample")
 annual_firm_ownership = _stage("annual_firm_ownership")
 stage_audit = _stage("stage_audit")
 stage_profile = _stage("stage_profile")
+fill_audit = _stage("fill_audit")
 holder_count_approx = _stage("holder_count_approx")
 ownership_quantiles_approx = _stage("ownership_quantiles_approx")
 
