@@ -1,20 +1,24 @@
 """Keep the published holdings panel current as new and late report rows arrive.
 
-A report row can only change the panel in its own quarter and in the
-``max_fill_age`` quarters after it (the quarters its report may fill, or
-whose fill it cuts short, or whose calendar row it adds).  A refresh
-therefore finds the quarters of rows delivered since the last run, rebuilds
-the panel for just those quarters from report rows of the quarters they
-depend on, and publishes them as replacements of those quarter partitions
-only: the new commit's manifest points every other quarter at the version
-that already holds it, so untouched quarters are neither recomputed nor
-copied.  The reporting calendar and
-each holder's span still come from all delivered rows, through a cheap
-distinct aggregate over three columns.
+A report row changes the panel in two ways.  Its content changes its own
+quarter and the ``max_fill_age`` quarters after it (the quarters its report
+may fill).  Its key can change the holder's gap-fill plan anywhere: a
+report arriving quarters after the holder's last one extends the holder's
+span, which opens fillable gaps right after the old last report, before the
+new row's quarter.  A refresh therefore rebuilds the quarters reached by
+the new rows' content together with every quarter whose plan row differs
+between the keys delivered before and after the new rows.  Both plans come
+from the distinct (source, holder, quarter) keys, a small table, so the
+comparison is cheap.  The rebuilt quarters are published as replacements of
+those quarter partitions only: the new commit's manifest points every other
+quarter at the version that already holds it, so untouched quarters are
+neither recomputed nor copied.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,24 +67,41 @@ def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int],
     return panel.holdings_panel(positions, panel.source_coverage(positions), inputs.sec_coverage, settings)
 
 
-def affected_quarters(new_rows: DataFrame, settings: Settings) -> list[int]:
-    """Quarters a set of new report rows can change (bounded by the sample window)."""
-    found = [
-        r["quarter"]
-        for r in reports.window_reports(new_rows, settings)
-        .select(quarter_key("report_date").alias("quarter"))
-        .distinct()
-        .collect()
-    ]
+def affected_quarters(
+    new_rows: DataFrame, old_keys: DataFrame, new_keys: DataFrame, settings: Settings
+) -> list[int]:
+    """Quarters that new report rows can change (bounded by the sample window).
+
+    Those reached by the rows' content (their quarter and the quarters their
+    report may fill), and those whose gap-fill plan row differs between the
+    keys delivered before and after the rows.  The result has at most one
+    entry per sample quarter, so it is collected.
+    """
+    content = reports.window_reports(new_rows, settings).select(quarter_key("report_date").alias("quarter"))
+    old_plan = panel.gap_fill_plan(old_keys, settings)
+    new_plan = panel.gap_fill_plan(new_keys, settings)
+    replanned = old_plan.subtract(new_plan).unionByName(new_plan.subtract(old_plan)).select("quarter")
+    tagged = content.distinct().withColumn("content", F.lit(True)).unionByName(
+        replanned.distinct().withColumn("content", F.lit(False))
+    )
     out: set[int] = set()
-    for q in found:
-        for k in range(settings.max_fill_age + 1):
-            s = shift_key(q, k)
+    for r in tagged.distinct().collect():
+        reach = settings.max_fill_age if r["content"] else 0
+        for k in range(reach + 1):
+            s = shift_key(r["quarter"], k)
             if s <= settings.last_quarter:
                 out.add(s)
     return sorted(out)
 
 
+def _delivered_by(inputs: Inputs, mark: int | None) -> Inputs:
+    """The report rows loaded at or before ``mark`` (microseconds); none when ``mark`` is None."""
+    kept = F.lit(False) if mark is None else F.unix_micros("load_ts") <= F.lit(mark)
+    return replace(
+        inputs, fund_holdings=inputs.fund_holdings.filter(kept), filer_holdings=inputs.filer_holdings.filter(kept)
+    )
+
+
 def _watermark(inputs: Inputs) -> int | None:
     """Latest delivery time, in microseconds since the epoch."""
     both = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings)
@@ -111,8 +132,12 @@ def refresh_panel(inputs: Inputs, store: TableStore, settings: Settings | None =
     if mark is None or (seen is not None and mark <= seen):
         return previous
     both = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings)
-    new_rows = both if seen is None else both.filter(F.unix_micros("load_ts") > F.lit(seen))
-    quarters = affected_quarters(new_rows, settings)
+    if seen is None:
+        new_rows, old_keys = both, delivered_keys(_delivered_by(inputs, None), settings)
+    else:
+        new_rows = both.filter(F.unix_micros("load_ts") > F.lit(seen))
+        old_keys = delivered_keys(_delivered_by(inputs, seen), settings)
+    quarters = affected_quarters(new_rows, old_keys, keys, settings)
     if not quarters:
         return previous
     rebuilt = panel_for_quarters(inputs, settings, quarters, keys)

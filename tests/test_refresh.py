@@ -35,3 +35,47 @@ def test_refresh_after_each_delivery_equals_full_build(spark, data_dir, scratch_
     assert store.commits("holdings_panel_live").count() == commits
     assert again.columns == expected.columns
     assert_same_rows(again.collect(), expected.collect())
+
+
+def test_refresh_fills_the_gap_a_later_report_opens_before_it(spark, data_dir, scratch_dir):
+    """A report arriving quarters after a holder's last one extends the holder's span.
+
+    The quarters between the old last report and the new one become fillable
+    from the old report, although they lie before the new row's quarter.
+    """
+    from holdwise.functions.periods import quarter_key, shift_key
+
+    inputs = Inputs.from_folder(spark, f"{data_dir}/odd")
+    settings = Settings()
+    filers = inputs.filer_holdings.withColumn("_q", quarter_key("report_date"))
+    recent = shift_key(settings.last_quarter, -(settings.end_grace + 1))
+    counts = (
+        filers.filter(F.col("filer_id").isNotNull() & F.col("security_id").isNotNull() & (F.col("_q") <= recent))
+        .groupBy("filer_id", "_q")
+        .count()
+    )
+    holder, last = None, None
+    for row in counts.orderBy(F.col("count").desc(), "filer_id", "_q").collect():
+        later = filers.filter((F.col("filer_id") == row.filer_id) & (F.col("_q") >= shift_key(row._q, 3))).count()
+        if later:
+            holder, last = row.filer_id, row._q
+            break
+    assert holder is not None
+
+    mine = F.col("filer_id") == holder
+    before = replace(inputs, filer_holdings=filers.filter(~mine | (F.col("_q") <= last)).drop("_q"))
+    latest_load = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings).agg(F.max("load_ts")).first()[0]
+    late = filers.filter(mine & (F.col("_q") >= shift_key(last, 3))).drop("_q").withColumn(
+        "load_ts", F.lit(latest_load) + F.expr("INTERVAL 1 DAY")
+    )
+    after = replace(before, filer_holdings=before.filer_holdings.unionByName(late))
+
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for delivered in (before, after):
+        live = refresh_panel(delivered, store, settings)
+        expected = HoldingsJob(spark, delivered, settings, None).holdings_panel()
+        assert_same_rows(live.collect(), expected.collect())
+    gap = [shift_key(last, 1), shift_key(last, 2)]
+    old = HoldingsJob(spark, before, settings, None).holdings_panel().filter(F.col("quarter").isin(*gap))
+    new = HoldingsJob(spark, after, settings, None).holdings_panel().filter(F.col("quarter").isin(*gap))
+    assert new.exceptAll(old).count() > 0
