@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import Settings
 from holdwise.functions.periods import quarter_end
-from holdwise.operators import calendar, master, quality
-from holdwise.streaming.refresh import delivered_keys, panel_for_quarters, refresh_panel
+from holdwise.operators import calendar, master, quality, reports
+from holdwise.streaming.refresh import affected_quarters, delivered_keys, panel_for_quarters, refresh_panel
 from holdwise.streaming.upsert import ReportUpsert
 from holdwise.plans import job as stages
 from holdwise.plans.job import HoldingsJob
@@ -222,10 +222,31 @@ def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
     the last sample quarter; the rows it had that are gone now are explained by
     later deliveries (a late report replacing a carried-forward one, an
     amendment that zeroes or removes a position, a report now cleaned away).
+    Only quarters that the later rows can change differ between the two runs,
+    so the earlier panel is rebuilt for those quarters alone and compared with
+    the same quarter partitions of the current panel.
     """
     import datetime
 
+    from pyspark.sql import functions as F
+
     job = job_for(spark, folder)
     close = quarter_end(job.settings.last_quarter) + datetime.timedelta(days=1)
-    baseline = panel_as_of(spark, folder, datetime.datetime.combine(close, datetime.time()))
-    return quality.reconcile_keys(baseline, job.holdings_panel(), ["institution_id", "security_id", "quarter"])
+    cut = F.lit(datetime.datetime.combine(close, datetime.time()))
+    earlier = _delivered_where(job.inputs, F.col("load_ts") < cut)
+    later = _delivered_where(job.inputs, F.col("load_ts") >= cut)
+    late_rows = reports.unify_reports(later.fund_holdings, later.filer_holdings)
+    earlier_keys = delivered_keys(earlier, job.settings)
+    quarters = affected_quarters(late_rows, earlier_keys, delivered_keys(job.inputs, job.settings), job.settings)
+    keys = ["institution_id", "security_id", "quarter"]
+    current = job.holdings_panel()
+    if not quarters:
+        return quality.reconcile_keys(current.limit(0), current, keys)
+    baseline = panel_for_quarters(earlier, job.settings, quarters, earlier_keys)
+    return quality.reconcile_keys(baseline, current.filter(F.col("quarter").isin(*quarters)), keys)
+
+
+def _delivered_where(inputs: Inputs, cond) -> Inputs:
+    from dataclasses import replace
+
+    return replace(inputs, fund_holdings=inputs.fund_holdings.filter(cond), filer_holdings=inputs.filer_holdings.filter(cond))

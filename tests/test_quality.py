@@ -26,3 +26,22 @@ def test_stage_audit_counts_problem_rows(spark):
     assert out["filer_holdings"].n_rows == 0 and out["filer_holdings"].n_repeated == 0
     p = out["security_prices"]
     assert (p.n_rows, p.n_holders, p.n_null_value, p.n_zero) == (1, None, 1, 1)
+
+
+def test_reconcile_keys_equals_a_full_rebuild_of_the_earlier_panel(spark, data_dir):
+    """Rebuilding only the quarters late rows can change loses no missing key."""
+    import datetime
+
+    from holdwise.functions.periods import quarter_end
+    from holdwise.plans import queries
+    from tests.conftest import assert_same_rows
+
+    folder = f"{data_dir}/odd"
+    settings = queries.job_for(spark, folder).settings
+    close = quarter_end(settings.last_quarter) + datetime.timedelta(days=1)
+    earlier = queries.panel_as_of(spark, folder, datetime.datetime.combine(close, datetime.time()))
+    current = queries.holdings_panel(spark, folder)
+    brute = quality.reconcile_keys(earlier, current, ["institution_id", "security_id", "quarter"])
+    fast = queries.reconcile_keys(spark, folder)
+    assert fast.columns == brute.columns
+    assert_same_rows(fast.collect(), brute.collect())
