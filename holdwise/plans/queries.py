@@ -58,82 +58,339 @@ def job_for(spark: SparkSession, folder: str, settings: Settings | None = None)
     return _JOBS[key]
 
 
-def _stage(name: str):
-    def query(spark: SparkSession, folder: str) -> DataFrame:
-        return job_for(spark, folder).stage(name)
-
-    query.__name__ = name
-    query.__doc__ = f"The ``{name}`` stage of the holdings job over the tables in ``folder``."
-    return query
-
-
-report_ingest = _stage("report_ingest")
-security_termination = _stage("security_termination")
-equity_universe = _stage("equity_universe")
-security_master = _stage("security_master")
-fund_directory = _stage("fund_directory")
-entity_directory = _stage("entity_directory")
-classify_entities = _stage("classify_entities")
-month_end_prices = _stage("month_end_prices")
-security_market_cap = _stage("security_market_cap")
-firm_market_cap = _stage("firm_market_cap")
-security_identifiers = _stage("security_identifiers")
-latest_reports = _stage("latest_reports")
-valued_positions = _stage("valued_positions")
-clean_positions = _stage("clean_positions")
-gap_fill_plan = _stage("gap_fill_plan")
-filled_positions = _stage("filled_positions")
-institution_positions = _stage("institution_positions")
-source_coverage = _stage("source_coverage")
-holdings_panel = _stage("holdings_panel")
-security_adjustment = _stage("security_adjustment")
-firm_adjustment = _stage("firm_adjustment")
-adjusted_security_holdings = _stage("adjusted_security_holdings")
-firm_holdings = _stage("firm_holdings")
-adjusted_firm_holdings = _stage("adjusted_firm_holdings")
-principal_securities = _stage("principal_securities")
-fallback_securities = _stage("fallback_securities")
-company_security_map = _stage("company_security_map")
-company_identifiers = _stage("company_identifiers")
-tag_geography = _stage("tag_geography")
-aum_by_destination = _stage("aum_by_destination")
-security_counts = _stage("security_counts")
-firm_counts = _stage("firm_counts")
-country_weights = _stage("country_weights")
-region_weights = _stage("region_weights")
-dominant_country = _stage("dominant_country")
-dominant_region = _stage("dominant_region")
-investor_scope = _stage("investor_scope")
-scope_snapshot = _stage("scope_snapshot")
-largest_by_country_scope = _stage("largest_by_country_scope")
-scope_share_by_count = _stage("scope_share_by_count")
-scope_share_by_aum = _stage("scope_share_by_aum")
-home_bias = _stage("home_bias")
-foreign_bias = _stage("foreign_bias")
-portfolio_weights = _stage("portfolio_weights")
-portfolio_hhi = _stage("portfolio_hhi")
-active_share = _stage("active_share")
-position_concentration = _stage("position_concentration")
-position_trades = _stage("position_trades")
-churn_ratio = _stage("churn_ratio")
-churn_moving_average = _stage("churn_moving_average")
-institution_characteristics = _stage("institution_characteristics")
-reporting_streaks = _stage("reporting_streaks")
-longest_streak = _stage("longest_streak")
-screen_institutions = _stage("screen_institutions")
-investment_horizon = _stage("investment_horizon")
-security_ownership = _stage("security_ownership")
-security_ownership_sample = _stage("security_ownership_sample")
-firm_ownership = _stage("firm_ownership")
-firm_ownership_with_cap = _stage("firm_ownership_with_cap")
-firm_ownership_ex_reit = _stage("firm_ownership_ex_reit")
-firm_ownership_sample = _stage("firm_ownership_sample")
-annual_firm_ownership = _stage("annual_firm_ownership")
-stage_audit = _stage("stage_audit")
-stage_profile = _stage("stage_profile")
-fill_audit = _stage("fill_audit")
-holder_count_approx = _stage("holder_count_approx")
-ownership_quantiles_approx = _stage("ownership_quantiles_approx")
+def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every report row of both sources (latest load, then largest holding)."""
+    return job_for(spark, folder).report_ingest()
+
+
+def security_termination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's last price date and its quarter, the delisting proxy."""
+    return job_for(spark, folder).security_termination()
+
+
+def equity_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced equity lines on a known exchange, with the exchange's country."""
+    return job_for(spark, folder).equity_universe()
+
+
+def security_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The equity universe with canonical issuer, termination, local and depositary flags and issuer name."""
+    return job_for(spark, folder).security_master()
+
+
+def fund_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fund with its attributes, managing institution and ultimate parent."""
+    return job_for(spark, folder).fund_directory()
+
+
+def entity_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Id, name, country, type and sub-type of every entity."""
+    return job_for(spark, folder).entity_directory()
+
+
+def classify_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entity tagged with investor category, activity, ISO-3 code, region, tier and lookup membership."""
+    return job_for(spark, folder).classify_entities()
+
+
+def month_end_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's last price row per month and its market cap in millions."""
+    return job_for(spark, folder).month_end_prices()
+
+
+def security_market_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's quarter-end cap, price and shares."""
+    return job_for(spark, folder).security_market_cap()
+
+
+def firm_market_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's monthly market value over its eligible securities."""
+    return job_for(spark, folder).firm_market_cap()
+
+
+def security_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """ISIN, CUSIP, SEDOL, regional ticker and issuer name of every master security."""
+    return job_for(spark, folder).security_identifiers()
+
+
+def latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of each holder's last report date in every sample quarter."""
+    return job_for(spark, folder).latest_reports()
+
+
+def valued_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-report positions valued at the report month's price and caps."""
+    return job_for(spark, folder).valued_positions()
+
+
+def clean_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valued positions without those worth more than the security."""
+    return job_for(spark, folder).clean_positions()
+
+
+def gap_fill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder's reporting calendar with the gaps its last report may fill."""
+    return job_for(spark, folder).gap_fill_plan()
+
+
+def filled_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reports carried into fillable gaps and revalued at quarter end."""
+    return job_for(spark, folder).filled_positions()
+
+
+def institution_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Filer and fund positions rolled up to their managing institutions."""
+    return job_for(spark, folder).institution_positions()
+
+
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each institution-quarter is reported by filers, funds or both."""
+    return job_for(spark, folder).source_coverage()
+
+
+def holdings_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The unadjusted institution-security-quarter panel after source precedence."""
+    return job_for(spark, folder).holdings_panel()
+
+
+def security_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Total institutional ownership per security-quarter and its 100% capping factor."""
+    return job_for(spark, folder).security_adjustment()
+
+
+def firm_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Total ownership of firm value per company-quarter and its capping factor."""
+    return job_for(spark, folder).firm_adjustment()
+
+
+def adjusted_security_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped security stakes with company, countries and holder type."""
+    return job_for(spark, folder).adjusted_security_holdings()
+
+
+def firm_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's stake in each company per quarter, tagged by holder type."""
+    return job_for(spark, folder).firm_holdings()
+
+
+def adjusted_firm_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped firm stakes per institution, company and quarter."""
+    return job_for(spark, folder).adjusted_firm_holdings()
+
+
+def principal_securities(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary equity lines of every company held in the firm panel."""
+    return job_for(spark, folder).principal_securities()
+
+
+def fallback_securities(spark: SparkSession, folder: str) -> DataFrame:
+    """All ordinary and preferred lines of held companies that lack a primary line."""
+    return job_for(spark, folder).fallback_securities()
+
+
+def company_security_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held company's representative securities and primary listings."""
+    return job_for(spark, folder).company_security_map()
+
+
+def company_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers of every company-security pair of the company map."""
+    return job_for(spark, folder).company_identifiers()
+
+
+def tag_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel positions tagged with issuer and holder countries, tier, origin and destination."""
+    return job_for(spark, folder).tag_geography()
+
+
+def aum_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's assets split by domestic, foreign and foreign tier."""
+    return job_for(spark, folder).aum_by_destination()
+
+
+def security_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's position counts by destination."""
+    return job_for(spark, folder).security_counts()
+
+
+def firm_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's held firms, counted through principal securities."""
+    return job_for(spark, folder).firm_counts()
+
+
+def country_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's portfolio weight per issuer country."""
+    return job_for(spark, folder).country_weights()
+
+
+def region_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's portfolio weight per issuer region."""
+    return job_for(spark, folder).region_weights()
+
+
+def dominant_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's largest issuer country and single-country flag."""
+    return job_for(spark, folder).dominant_country()
+
+
+def dominant_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's largest issuer region and regional flag."""
+    return job_for(spark, folder).dominant_region()
+
+
+def investor_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Country, regional or global classification of every institution-quarter."""
+    return job_for(spark, folder).investor_scope()
+
+
+def scope_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One quarter's institutions with names and scope, by type and assets."""
+    return job_for(spark, folder).scope_snapshot()
+
+
+def largest_by_country_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest institution per home country and scope type in the snapshot quarter."""
+    return job_for(spark, folder).largest_by_country_scope()
+
+
+def scope_share_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly share of institutions per scope type, from fourth-quarter rows."""
+    return job_for(spark, folder).scope_share_by_count()
+
+
+def scope_share_by_aum(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly asset-weighted share of each scope type."""
+    return job_for(spark, folder).scope_share_by_aum()
+
+
+def home_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's home overweight against the home market's world weight."""
+    return job_for(spark, folder).home_bias()
+
+
+def foreign_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution-quarter's over- or underweight per held country."""
+    return job_for(spark, folder).foreign_bias()
+
+
+def portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Position weights and weights in the cap-weighted benchmark of the holdings."""
+    return job_for(spark, folder).portfolio_weights()
+
+
+def portfolio_hhi(spark: SparkSession, folder: str) -> DataFrame:
+    """Herfindahl concentration of each institution-quarter's weights."""
+    return job_for(spark, folder).portfolio_hhi()
+
+
+def active_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Active share of each institution-quarter against its own cap-weighted benchmark."""
+    return job_for(spark, folder).active_share()
+
+
+def position_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each position's weight above its portfolio's mean position weight."""
+    return job_for(spark, folder).position_concentration()
+
+
+def position_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Value traded in positions held in two consecutive quarters."""
+    return job_for(spark, folder).position_trades()
+
+
+def churn_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped churn ratio and buy-sell adjusted churn per institution-quarter."""
+    return job_for(spark, folder).churn_ratio()
+
+
+def churn_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn ratios averaged over the current and three earlier rows."""
+    return job_for(spark, folder).churn_moving_average()
+
+
+def institution_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide institution-quarter table of portfolio characteristics."""
+    return job_for(spark, folder).institution_characteristics()
+
+
+def reporting_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive quarters each institution has been in the panel."""
+    return job_for(spark, folder).reporting_streaks()
+
+
+def longest_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's longest run of consecutive panel quarters."""
+    return job_for(spark, folder).longest_streak()
+
+
+def screen_institutions(spark: SparkSession, folder: str) -> DataFrame:
+    """Broad, large, unconcentrated institution-quarters with a reporting history."""
+    return job_for(spark, folder).screen_institutions()
+
+
+def investment_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive quarters each position has been held."""
+    return job_for(spark, folder).investment_horizon()
+
+
+def security_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped institutional ownership per security-quarter by holder domicile and scope."""
+    return job_for(spark, folder).security_ownership()
+
+
+def security_ownership_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Security ownership of covered-country issuers that are not REITs."""
+    return job_for(spark, folder).security_ownership_sample()
+
+
+def firm_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped ownership of firm value per company-quarter by holder domicile, origin and category."""
+    return job_for(spark, folder).firm_ownership()
+
+
+def firm_ownership_with_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm ownership with company name and quarter-end market value."""
+    return job_for(spark, folder).firm_ownership_with_cap()
+
+
+def firm_ownership_ex_reit(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm ownership without REITs, with the first day after each quarter."""
+    return job_for(spark, folder).firm_ownership_ex_reit()
+
+
+def firm_ownership_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm ownership of companies in covered countries."""
+    return job_for(spark, folder).firm_ownership_sample()
+
+
+def annual_firm_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's last available quarter of every year, with market type."""
+    return job_for(spark, folder).annual_firm_ownership()
+
+
+def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts, distinct keys and problem-row counts of the raw tables."""
+    return job_for(spark, folder).stage_audit()
+
+
+def stage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct keys and watched conditions at every panel-build stage."""
+    return job_for(spark, folder).stage_profile()
+
+
+def fill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder-quarter trail of reporting, valuation, cleaning and gap filling."""
+    return job_for(spark, folder).fill_audit()
+
+
+def holder_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct holders reporting each security in each quarter."""
+    return job_for(spark, folder).holder_count_approx()
+
+
+def ownership_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of ownership per issuer country and quarter."""
+    return job_for(spark, folder).ownership_quantiles_approx()
 
 
 def report_periods(spark: SparkSession, folder: str) -> DataFrame:
