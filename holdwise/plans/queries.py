@@ -444,7 +444,21 @@ def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def panel_quarter_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the live holdings panel with every row delivered so far; return it."""
     job = job_for(spark, folder)
-    return refresh_panel(job.inputs, job.store, job.settings)
+    return refresh_panel(job.inputs, job.store, job.settings, seed=lambda: published_panel(job))
+
+
+def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
+    """Version folder of the job's published holdings panel and the last load time it includes.
+
+    The panel is built from the published report table, so that table's
+    latest ``load_ts`` marks the deliveries the panel has seen.
+    """
+    from pyspark.sql import functions as F
+
+    job.holdings_panel()
+    path = job.store.latest_commit("holdings_panel")["path"]
+    mark = job.report_ingest().agg(F.max(F.unix_micros("load_ts"))).first()[0]
+    return path, mark
 
 
 def panel_as_of(spark: SparkSession, folder: str, delivered_before) -> DataFrame:

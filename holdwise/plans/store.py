@@ -129,6 +129,28 @@ class TableStore:
         record.write.mode("append").parquet(self._commits_path(name))
         return self._read_manifest(manifest, df.schema, partition_by)
 
+    def adopt_partitions(
+        self, name: str, path: str, schema: T.StructType, partition_by: str, values: list, note: str | None = None
+    ) -> DataFrame:
+        """Commit an already written version folder, partitioned by ``partition_by``, as table ``name``.
+
+        Nothing is copied: the commit's manifest maps every one of ``values``
+        to ``path``, so later partition publishes replace values one by one.
+        The folder must stay in place, as every committed version does.
+        """
+        if self.latest_commit(name) is not None:
+            raise ValueError(f"table {name} already has a version")
+        manifest = {str(v): path for v in values}
+        record = self.spark.range(1).select(
+            F.lit(new_version()).alias("version"),
+            F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(note).cast("string").alias("note"),
+            F.lit(json.dumps({"column": partition_by, "parts": manifest}, sort_keys=True)).alias("manifest"),
+        )
+        record.write.mode("append").parquet(self._commits_path(name))
+        return self._read_manifest(manifest, schema, partition_by)
+
     def _read_manifest(self, manifest: dict[str, str], schema: T.StructType, partition_by: str) -> DataFrame:
         by_path: dict[str, list[str]] = {}
         for value, path in manifest.items():

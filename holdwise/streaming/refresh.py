@@ -17,6 +17,7 @@ neither recomputed nor copied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -108,25 +109,42 @@ def _watermark(inputs: Inputs) -> int | None:
     return both.agg(F.max(F.unix_micros("load_ts")).alias("m")).first()["m"]
 
 
-def refresh_panel(inputs: Inputs, store: TableStore, settings: Settings | None = None) -> DataFrame:
+def refresh_panel(
+    inputs: Inputs,
+    store: TableStore,
+    settings: Settings | None = None,
+    seed: Callable[[], tuple[str, int | None]] | None = None,
+) -> DataFrame:
     """Bring the published panel up to date with everything delivered so far; return it.
 
     The commit note records the latest ``load_ts`` included.  Running again
     without new rows changes nothing; a stopped run leaves the previous
     version as the current one.
+
+    On the first run, ``seed`` may name a panel already written by a batch
+    build, partitioned by quarter: it returns that version folder and the
+    latest ``load_ts`` of the report rows it was built from.  The folder is
+    committed as the first version without copying, and later rows are
+    applied incrementally from that mark.
     """
     settings = settings or Settings()
     last = store.latest_commit(PANEL_TABLE)
-    mark = _watermark(inputs)
-    note = str(mark) if mark is not None else ""
     keys = delivered_keys(inputs, settings)
     all_quarters = [q for q in _window_quarters(settings)]
+    schema = panel_for_quarters(inputs, settings, all_quarters, keys).schema
+    if last is None and seed is not None:
+        path, built_mark = seed()
+        store.adopt_partitions(
+            PANEL_TABLE, path, schema, "quarter", all_quarters, note=str(built_mark) if built_mark is not None else ""
+        )
+        last = store.latest_commit(PANEL_TABLE)
+    mark = _watermark(inputs)
+    note = str(mark) if mark is not None else ""
     if last is None:
         rows = panel_for_quarters(inputs, settings, all_quarters, keys)
         return store.publish_partitions(
             PANEL_TABLE, rows, "quarter", all_quarters, cluster_by=["institution_id", "security_id"], note=note
         )
-    schema = panel_for_quarters(inputs, settings, all_quarters, keys).schema
     previous = store.read(PANEL_TABLE, schema)
     seen = int(last["note"]) if last["note"] else None
     if mark is None or (seen is not None and mark <= seen):

@@ -79,3 +79,24 @@ def test_refresh_fills_the_gap_a_later_report_opens_before_it(spark, data_dir, s
     old = HoldingsJob(spark, before, settings, None).holdings_panel().filter(F.col("quarter").isin(*gap))
     new = HoldingsJob(spark, after, settings, None).holdings_panel().filter(F.col("quarter").isin(*gap))
     assert new.exceptAll(old).count() > 0
+
+
+def test_refresh_seeded_from_a_batch_panel_stays_equal_to_full_builds(spark, data_dir, scratch_dir):
+    """The first refresh adopts the batch-built panel; later deliveries are applied incrementally."""
+    from holdwise.plans.queries import published_panel
+
+    inputs = Inputs.from_folder(spark, f"{data_dir}/odd")
+    loads = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings).select("load_ts")
+    ordered = sorted({r.load_ts for r in loads.distinct().collect()})
+    before = _delivered_before(inputs, ordered[int(len(ordered) * 0.7)])
+    settings = Settings()
+    batch = HoldingsJob(spark, before, settings, TableStore(spark, f"{scratch_dir}/store"))
+
+    live = refresh_panel(before, batch.store, settings, seed=lambda: published_panel(batch))
+    assert batch.store.commits("holdings_panel_live").count() == 1
+    assert_same_rows(live.collect(), HoldingsJob(spark, before, settings, None).holdings_panel().collect())
+
+    live = refresh_panel(inputs, batch.store, settings, seed=lambda: published_panel(batch))
+    expected = HoldingsJob(spark, inputs, settings, None).holdings_panel()
+    assert live.columns == expected.columns
+    assert_same_rows(live.collect(), expected.collect())
