@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from holdwise.functions.periods import quarter_key
 from holdwise.operators.reports import REPORT_KEY
@@ -104,7 +105,8 @@ class ReportUpsert:
     def _deltas(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas)
-        except Exception:
+        except AnalysisException:
+            # No batch has been written yet: the delta folder does not exist.
             return None
 
     def _base(self):
