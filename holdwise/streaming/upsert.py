@@ -10,8 +10,9 @@ idempotent: batch sizes, arrival order, and a batch replayed after a stop
 lives in the streaming checkpoint below the shared folder.
 
 Deltas are partitioned by batch id.  ``compact`` folds every delta up to the
-latest batch into a published base table (a new committed version), so a
-read merges the base with the few later batches only.
+latest batch into a published base table, rewriting only the quarter
+partitions the new deltas touch, so a read merges the base with the few
+later batches only.
 """
 
 from __future__ import annotations
@@ -132,16 +133,28 @@ class ReportUpsert:
         return reduce_versions(rows)
 
     def compact(self) -> None:
-        """Fold all deltas up to the latest batch into a new version of the base table."""
+        """Fold the deltas written since the last compaction into the base, quarter by quarter.
+
+        Only the quarter partitions that the new deltas touch are merged with
+        the base and rewritten; the commit's manifest keeps every other
+        quarter pointing at the folder that already holds it, so a small
+        delivery costs a small rewrite however large the table is.
+        """
         deltas = self._deltas()
         if deltas is None:
             return
         upto = deltas.agg(F.max("batch")).first()[0]
-        _, folded = self._base()
+        base, folded = self._base()
         if upto is None or upto <= folded:
             return
-        self.store.publish(
-            "current", self._merged(upto).select(*TARGET_SCHEMA.fieldNames()), partition_by="quarter",
+        fresh = deltas.filter((F.col("batch") > folded) & (F.col("batch") <= upto)).select(*TARGET_SCHEMA.fieldNames())
+        # At most one value per quarter, so the list is small.
+        touched = sorted(r["quarter"] for r in fresh.select("quarter").distinct().collect())
+        rows = fresh
+        if base is not None and touched:
+            rows = base.filter(F.col("quarter").isin(*touched)).select(*TARGET_SCHEMA.fieldNames()).unionByName(fresh)
+        self.store.publish_partitions(
+            "current", reduce_versions(rows).select(*TARGET_SCHEMA.fieldNames()), "quarter", touched,
             cluster_by=["source", "holder_id", "security_id"], note=str(upto),
         )
 

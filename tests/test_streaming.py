@@ -68,3 +68,37 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch_dir):
     once = upsert.table().collect()
     upsert._append_batch(batch, 0)
     assert_same_rows(upsert.table().collect(), once)
+
+
+def test_compaction_rewrites_only_the_quarters_new_deltas_touch(spark, data_dir, scratch_dir):
+    import json
+
+    from holdwise.functions.periods import quarter_key
+
+    folder = f"{data_dir}/odd"
+    fund = read_source(spark, "fund_holdings", f"{folder}/fund_holdings.parquet")
+    filer = read_source(spark, "filer_holdings", f"{folder}/filer_holdings.parquet")
+    fund.write.parquet(f"{scratch_dir}/in/fund/delivery-00")
+    filer.write.parquet(f"{scratch_dir}/in/filer/delivery-00")
+    fund_glob, filer_glob = f"{scratch_dir}/in/fund/delivery-*/*.parquet", f"{scratch_dir}/in/filer/delivery-*/*.parquet"
+    upsert = ReportUpsert(spark, f"{scratch_dir}/target")
+    upsert.run(fund_glob, filer_glob)
+    upsert.compact()
+    first = json.loads(upsert.store.latest_commit("current")["manifest"])["parts"]
+
+    # A correction of one quarter's fund rows, delivered after everything else (made up for the test).
+    keyed = fund.filter(F.col("fund_id").isNotNull() & F.col("security_id").isNotNull())
+    quarter = keyed.groupBy(quarter_key("report_date").alias("q")).count().orderBy(F.col("count").desc(), "q").first()["q"]
+    latest = fund.agg(F.max("load_ts")).first()[0]
+    late = keyed.filter(quarter_key("report_date") == quarter).withColumn(
+        "adj_holding", F.col("adj_holding") + 1
+    ).withColumn("load_ts", F.lit(latest) + F.expr("INTERVAL 1 DAY"))
+    late.write.parquet(f"{scratch_dir}/in/fund/delivery-01")
+    upsert.run(fund_glob, filer_glob)
+    upsert.compact()
+    second = json.loads(upsert.store.latest_commit("current")["manifest"])["parts"]
+
+    assert second[str(quarter)] != first[str(quarter)]
+    assert {k: v for k, v in second.items() if k != str(quarter)} == {k: v for k, v in first.items() if k != str(quarter)}
+    expected = reports.report_ingest(fund.unionByName(late), filer).drop("n_versions")
+    assert_same_rows(upsert.table().collect(), expected.collect())
