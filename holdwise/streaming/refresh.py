@@ -30,17 +30,21 @@ from holdwise.plans.store import TableStore
 from holdwise.sources.tables import Inputs
 
 PANEL_TABLE = "holdings_panel_live"
+KEYS_TABLE = "holdings_panel_live_keys"
 
 
 def delivered_keys(inputs: Inputs, settings: Settings) -> DataFrame:
     """Distinct (source, holder, quarter) of keyed report rows in the sample window."""
-    rows = reports.window_reports(
-        reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings).filter(
-            F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()
-        ),
+    return keys_of(reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings), settings)
+
+
+def keys_of(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Distinct (source, holder, quarter) of keyed unified report rows in the sample window."""
+    keyed = reports.window_reports(
+        rows.filter(F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()),
         settings,
     )
-    return rows.select("source", "holder_id", quarter_key("report_date").alias("quarter")).distinct()
+    return keyed.select("source", "holder_id", quarter_key("report_date").alias("quarter")).distinct()
 
 
 def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int], keys: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def affected_quarters(
 
 def _delivered_by(inputs: Inputs, mark: int | None) -> Inputs:
     """The report rows loaded at or before ``mark`` (microseconds); none when ``mark`` is None."""
-    kept = F.lit(False) if mark is None else F.unix_micros("load_ts") <= F.lit(mark)
+    kept = F.lit(False) if mark is None else F.col("load_ts") <= F.timestamp_micros(F.lit(mark))
     return replace(
         inputs, fund_holdings=inputs.fund_holdings.filter(kept), filer_holdings=inputs.filer_holdings.filter(kept)
     )
@@ -121,6 +125,13 @@ def refresh_panel(
     without new rows changes nothing; a stopped run leaves the previous
     version as the current one.
 
+    A run reads only the rows delivered after that mark: the filter compares
+    ``load_ts`` with a literal, so it reaches the Parquet scan and files
+    delivered earlier are skipped by their statistics.  The reporting keys
+    seen so far are kept as a table beside the panel, marked with the same
+    load time; when the marks disagree (a run stopped between the two
+    writes) the keys are recomputed from all delivered rows.
+
     On the first run, ``seed`` may name a panel already written by a batch
     build, partitioned by quarter: it returns that version folder and the
     latest ``load_ts`` of the report rows it was built from.  The folder is
@@ -129,41 +140,50 @@ def refresh_panel(
     """
     settings = settings or Settings()
     last = store.latest_commit(PANEL_TABLE)
-    keys = delivered_keys(inputs, settings)
     all_quarters = [q for q in _window_quarters(settings)]
-    schema = panel_for_quarters(inputs, settings, all_quarters, keys).schema
+    schema = panel_for_quarters(inputs, settings, all_quarters, delivered_keys(inputs, settings)).schema
     if last is None and seed is not None:
         path, built_mark = seed()
         store.adopt_partitions(
             PANEL_TABLE, path, schema, "quarter", all_quarters, note=str(built_mark) if built_mark is not None else ""
         )
         last = store.latest_commit(PANEL_TABLE)
-    mark = _watermark(inputs)
-    note = str(mark) if mark is not None else ""
     if last is None:
+        mark = _watermark(inputs)
+        note = str(mark) if mark is not None else ""
+        keys = store.publish(KEYS_TABLE, delivered_keys(inputs, settings), note=note)
         rows = panel_for_quarters(inputs, settings, all_quarters, keys)
         return store.publish_partitions(
             PANEL_TABLE, rows, "quarter", all_quarters, cluster_by=["institution_id", "security_id"], note=note
         )
     previous = store.read(PANEL_TABLE, schema)
     seen = int(last["note"]) if last["note"] else None
-    if mark is None or (seen is not None and mark <= seen):
-        return previous
     both = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings)
-    if seen is None:
-        new_rows, old_keys = both, delivered_keys(_delivered_by(inputs, None), settings)
-    else:
-        new_rows = both.filter(F.unix_micros("load_ts") > F.lit(seen))
-        old_keys = delivered_keys(_delivered_by(inputs, seen), settings)
+    new_rows = both if seen is None else both.filter(F.col("load_ts") > F.timestamp_micros(F.lit(seen)))
+    mark = new_rows.agg(F.max(F.unix_micros("load_ts")).alias("m")).first()["m"]
+    if mark is None:
+        return previous
+    old_keys = _keys_at(inputs, store, settings, seen)
+    keys = store.publish(
+        KEYS_TABLE, old_keys.unionByName(keys_of(new_rows, settings)).distinct(), note=str(mark)
+    )
     quarters = affected_quarters(new_rows, old_keys, keys, settings)
     if not quarters:
-        return previous
+        return store.publish_partitions(PANEL_TABLE, previous.limit(0), "quarter", [], note=str(mark))
     rebuilt = panel_for_quarters(inputs, settings, quarters, keys)
     return store.publish_partitions(
-        PANEL_TABLE, rebuilt, "quarter", quarters, cluster_by=["institution_id", "security_id"], note=note
+        PANEL_TABLE, rebuilt, "quarter", quarters, cluster_by=["institution_id", "security_id"], note=str(mark)
     )
 
 
+def _keys_at(inputs: Inputs, store: TableStore, settings: Settings, mark: int | None) -> DataFrame:
+    """The reporting keys of rows delivered up to ``mark``: the kept table when its mark agrees."""
+    kept = store.latest_commit(KEYS_TABLE)
+    if kept is not None and kept["note"] == (str(mark) if mark is not None else ""):
+        return store.read(KEYS_TABLE, delivered_keys(inputs, settings).schema)
+    return delivered_keys(_delivered_by(inputs, mark), settings)
+
+
 def _window_quarters(settings: Settings):
     q = settings.first_quarter
     while q <= settings.last_quarter:

@@ -100,3 +100,20 @@ def test_refresh_seeded_from_a_batch_panel_stays_equal_to_full_builds(spark, dat
     expected = HoldingsJob(spark, inputs, settings, None).holdings_panel()
     assert live.columns == expected.columns
     assert_same_rows(live.collect(), expected.collect())
+
+
+def test_refresh_ignores_a_key_table_whose_mark_disagrees(spark, data_dir, scratch_dir):
+    """A run stopped after writing its keys but before its panel leaves mismatched marks."""
+    from holdwise.streaming.refresh import KEYS_TABLE
+
+    inputs = Inputs.from_folder(spark, f"{data_dir}/odd")
+    loads = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings).select("load_ts")
+    ordered = sorted({r.load_ts for r in loads.distinct().collect()})
+    before = _delivered_before(inputs, ordered[int(len(ordered) * 0.5)])
+    settings = Settings()
+    store = TableStore(spark, f"{scratch_dir}/store")
+    refresh_panel(before, store, settings)
+    keys = store.read(KEYS_TABLE)
+    store.publish(KEYS_TABLE, keys.limit(0), note="1")
+    live = refresh_panel(inputs, store, settings)
+    assert_same_rows(live.collect(), HoldingsJob(spark, inputs, settings, None).holdings_panel().collect())
