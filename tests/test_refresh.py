@@ -117,3 +117,32 @@ def test_refresh_ignores_a_key_table_whose_mark_disagrees(spark, data_dir, scrat
     store.publish(KEYS_TABLE, keys.limit(0), note="1")
     live = refresh_panel(inputs, store, settings)
     assert_same_rows(live.collect(), HoldingsJob(spark, inputs, settings, None).holdings_panel().collect())
+
+
+def test_rows_outside_the_sample_window_only_advance_the_mark(spark, data_dir, scratch_dir):
+    import datetime
+
+    from holdwise.functions.periods import quarter_start, shift_key
+
+    inputs = Inputs.from_folder(spark, f"{data_dir}/odd")
+    settings = Settings()
+    after_window = F.col("report_date") >= F.lit(quarter_start(shift_key(settings.last_quarter, 1)))
+    latest = reports.unify_reports(inputs.fund_holdings, inputs.filer_holdings).agg(F.max("load_ts")).first()[0]
+    later = F.lit(latest + datetime.timedelta(days=1))
+    before = replace(
+        inputs,
+        fund_holdings=inputs.fund_holdings.filter(~after_window),
+        filer_holdings=inputs.filer_holdings.filter(~after_window),
+    )
+    outside = inputs.filer_holdings.filter(after_window).withColumn("load_ts", later)
+    assert outside.count() > 0
+    after = replace(before, filer_holdings=before.filer_holdings.unionByName(outside))
+
+    store = TableStore(spark, f"{scratch_dir}/store")
+    first = refresh_panel(before, store, settings).collect()
+    live = refresh_panel(after, store, settings)
+    last = store.latest_commit("holdings_panel_live")
+    assert store.commits("holdings_panel_live").count() == 2
+    assert int(last["note"]) == int((latest + datetime.timedelta(days=1)).replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000)
+    assert_same_rows(live.collect(), first)
+    assert_same_rows(live.collect(), HoldingsJob(spark, after, settings, None).holdings_panel().collect())
