@@ -116,21 +116,27 @@ class ReportUpsert:
             return None, -1
         return self.store.read("current", TARGET_SCHEMA), int(last["note"])
 
-    def _merged(self, upto: int | None = None) -> DataFrame:
-        base, folded = self._base()
-        parts = [] if base is None else [base.select(*TARGET_SCHEMA.fieldNames())]
+    def _merged_quarters(self, upto: int | None = None, state=None) -> tuple[DataFrame, list[int]]:
+        """The current rows of every quarter that deltas after the base touch, and those quarters.
+
+        Deltas newer than the base (up to batch ``upto``) are merged with the
+        base rows of the quarters they touch only.  The quarter list has at
+        most one entry per quarter, so it is collected.
+        """
+        fields = TARGET_SCHEMA.fieldNames()
+        base, folded = state if state is not None else self._base()
         deltas = self._deltas()
-        if deltas is not None:
-            newer = deltas.filter(F.col("batch") > folded)
-            if upto is not None:
-                newer = newer.filter(F.col("batch") <= upto)
-            parts.append(newer.select(*TARGET_SCHEMA.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], TARGET_SCHEMA)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return reduce_versions(rows)
+        if deltas is None:
+            return self.spark.createDataFrame([], TARGET_SCHEMA), []
+        newer = deltas.filter(F.col("batch") > folded)
+        if upto is not None:
+            newer = newer.filter(F.col("batch") <= upto)
+        newer = newer.select(*fields)
+        touched = sorted(r["quarter"] for r in newer.select("quarter").distinct().collect())
+        rows = newer
+        if base is not None and touched:
+            rows = base.filter(F.col("quarter").isin(*touched)).select(*fields).unionByName(newer)
+        return reduce_versions(rows).select(*fields), touched
 
     def compact(self) -> None:
         """Fold the deltas written since the last compaction into the base, quarter by quarter.
@@ -144,20 +150,26 @@ class ReportUpsert:
         if deltas is None:
             return
         upto = deltas.agg(F.max("batch")).first()[0]
-        base, folded = self._base()
-        if upto is None or upto <= folded:
+        state = self._base()
+        if upto is None or upto <= state[1]:
             return
-        fresh = deltas.filter((F.col("batch") > folded) & (F.col("batch") <= upto)).select(*TARGET_SCHEMA.fieldNames())
-        # At most one value per quarter, so the list is small.
-        touched = sorted(r["quarter"] for r in fresh.select("quarter").distinct().collect())
-        rows = fresh
-        if base is not None and touched:
-            rows = base.filter(F.col("quarter").isin(*touched)).select(*TARGET_SCHEMA.fieldNames()).unionByName(fresh)
+        rows, touched = self._merged_quarters(upto, state)
         self.store.publish_partitions(
-            "current", reduce_versions(rows).select(*TARGET_SCHEMA.fieldNames()), "quarter", touched,
-            cluster_by=["source", "holder_id", "security_id"], note=str(upto),
+            "current", rows, "quarter", touched, cluster_by=["source", "holder_id", "security_id"], note=str(upto)
         )
 
     def table(self) -> DataFrame:
-        """The current rows: the compacted base merged with later deltas."""
-        return self._merged().select(*COLUMNS)
+        """The current rows: the compacted base, with the quarters later deltas touch merged anew.
+
+        Base rows of untouched quarters are returned as stored (they already
+        hold one row per key), so a read after compaction shuffles nothing.
+        """
+        state = self._base()
+        base = state[0]
+        merged, touched = self._merged_quarters(state=state)
+        if base is None:
+            return merged.select(*COLUMNS)
+        kept = base.select(*TARGET_SCHEMA.fieldNames())
+        if not touched:
+            return kept.select(*COLUMNS)
+        return kept.filter(~F.col("quarter").isin(*touched)).unionByName(merged).select(*COLUMNS)
