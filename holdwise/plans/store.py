@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +98,8 @@ class TableStore:
         new version folder, and the commit record carries a manifest mapping
         every partition value to the version folder that holds it, so
         untouched partitions are neither recomputed nor copied.  When the
-        manifest would refer to too many folders, the whole table is
-        rewritten once into a single version.
+        manifest would refer to too many folders, the partitions outside the
+        folder holding the most of them are rewritten into one new folder.
         """
         last = self.latest_commit(name)
         manifest: dict[str, str] = {}
@@ -113,12 +114,18 @@ class TableStore:
         for value in replaced:
             manifest[str(value)] = path
         if len(set(manifest.values())) > MAX_MANIFEST_PATHS:
-            whole = self._read_manifest(manifest, df.schema, partition_by)
+            # Gather every partition outside the folder holding the most partitions
+            # into one new folder: the rewrite covers the partitions replaced since
+            # that folder was written, not the whole table.
+            held = Counter(manifest.values())
+            main = max(held, key=lambda p: (held[p], p))
+            movers = {k: v for k, v in manifest.items() if v != main}
+            moved = self._read_manifest(movers, df.schema, partition_by)
             path = f"{self.root}/{name}/version-{new_version()}"
-            whole.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or [])).write.mode(
+            moved.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or [])).write.mode(
                 "errorifexists"
             ).partitionBy(partition_by).parquet(path)
-            manifest = {k: path for k in manifest}
+            manifest.update({k: path for k in movers})
         record = self.spark.range(1).select(
             F.lit(version).alias("version"),
             F.lit(path).alias("path"),

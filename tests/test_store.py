@@ -24,7 +24,7 @@ def test_partition_publish_replaces_only_named_partitions(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (3, 3), (20, 2)]
     first = spark.createDataFrame([(20, 2)], schema)
     assert sorted(tuple(r) for r in store.read("p", first.schema).collect()) == [(1, 1), (3, 3), (20, 2)]
-    # Replacing many different partitions one at a time ends in one rewrite into a single folder.
+    # Replacing many different partitions one at a time ends in a rewrite that gathers them.
     values = list(range(10, 10 + S.MAX_MANIFEST_PATHS + 1))
     store.publish_partitions("q", spark.createDataFrame([(v, v) for v in values], schema), "quarter", values)
     for v in values:
@@ -34,3 +34,24 @@ def test_partition_publish_replaces_only_named_partitions(spark, scratch_dir):
     manifest = json.loads(store.latest_commit("q")["manifest"])
     assert len(set(manifest["parts"].values())) <= S.MAX_MANIFEST_PATHS
     assert sorted(tuple(r) for r in store.read("q", first.schema).collect()) == sorted((-v, v) for v in values)
+
+
+def test_gathering_folders_leaves_untouched_partitions_in_place(spark, scratch_dir):
+    import json
+
+    from holdwise.plans import store as S
+
+    store = TableStore(spark, scratch_dir)
+    schema = "k int, quarter int"
+    values = list(range(100, 140))
+    store.publish_partitions("r", spark.createDataFrame([(v, v) for v in values], schema), "quarter", values)
+    main = json.loads(store.latest_commit("r")["manifest"])["parts"][str(values[-1])]
+    replaced = values[: S.MAX_MANIFEST_PATHS + 1]
+    for v in replaced:
+        store.publish_partitions("r", spark.createDataFrame([(-v, v)], schema), "quarter", [v])
+    parts = json.loads(store.latest_commit("r")["manifest"])["parts"]
+    # The gather leaves the main folder and one gathered folder; the last replacement adds a third.
+    assert len(set(parts.values())) == 3
+    assert all(parts[str(v)] == main for v in values if v not in replaced)
+    expected = sorted([(-v, v) for v in replaced] + [(v, v) for v in values if v not in replaced])
+    assert sorted(tuple(r) for r in store.read("r", spark.createDataFrame([], schema).schema).collect()) == expected
