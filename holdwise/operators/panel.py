@@ -74,19 +74,26 @@ def report_keys(latest: DataFrame) -> DataFrame:
     return latest.select("source", "holder_id", "quarter").distinct()
 
 
-def gap_fill_plan(keys: DataFrame, settings: Settings) -> DataFrame:
+def reporting_calendar(keys: DataFrame) -> DataFrame:
+    """The quarters seen in filer reports."""
+    return keys.filter(F.col("source") == "filer").select("quarter").distinct()
+
+
+def gap_fill_plan(keys: DataFrame, settings: Settings, calendar: DataFrame | None = None) -> DataFrame:
     """Each holder's reporting calendar with the gaps its last report may fill.
 
-    The calendar holds the quarters seen in filer reports.  A holder's span
-    runs from its first reported quarter to its last, or to the last sample
-    quarter when the last report is recent.  The as-of match to the latest
-    reported quarter is one running window per holder over its own span
-    (at most one row per quarter), never a join of reports with reports.
+    The calendar holds the quarters seen in filer reports; it is taken from
+    ``keys`` unless given (a plan for some holders only still needs the
+    calendar of all of them).  A holder's span runs from its first reported
+    quarter to its last, or to the last sample quarter when the last report
+    is recent.  The as-of match to the latest reported quarter is one running
+    window per holder over its own span (at most one row per quarter), never
+    a join of reports with reports.
     """
     t_end = settings.last_quarter
     t_end_ord = (t_end // 100) * 4 + t_end % 100 - 1
     # At most one row per quarter of the sample window: a proven small broadcast.
-    calendar = F.broadcast(keys.filter(F.col("source") == "filer").select("quarter").distinct())
+    calendar = F.broadcast(reporting_calendar(keys) if calendar is None else calendar)
     spans = (
         keys.groupBy("source", "holder_id")
         .agg(F.min(period_ordinal("quarter")).alias("first_t"), F.max(period_ordinal("quarter")).alias("last_t"))

@@ -79,12 +79,22 @@ def affected_quarters(
 
     Those reached by the rows' content (their quarter and the quarters their
     report may fill), and those whose gap-fill plan row differs between the
-    keys delivered before and after the rows.  The result has at most one
-    entry per sample quarter, so it is collected.
+    keys delivered before and after the rows.  A holder's plan depends on its
+    own keys and on the calendar of filer quarters; a holder without new
+    keys can only change in quarters the new rows add to the calendar, which
+    are content quarters already.  So plans are compared for the holders
+    with new keys only, each against its full calendar.  The result has at
+    most one entry per sample quarter, so it is collected.
     """
     content = reports.window_reports(new_rows, settings).select(quarter_key("report_date").alias("quarter"))
-    old_plan = panel.gap_fill_plan(old_keys, settings)
-    new_plan = panel.gap_fill_plan(new_keys, settings)
+    changed = keys_of(new_rows, settings).select("source", "holder_id").distinct()
+
+    def plan_of_changed(keys: DataFrame) -> DataFrame:
+        mine = keys.join(changed, ["source", "holder_id"], "left_semi")
+        return panel.gap_fill_plan(mine, settings, calendar=panel.reporting_calendar(keys))
+
+    old_plan = plan_of_changed(old_keys)
+    new_plan = plan_of_changed(new_keys)
     replanned = old_plan.subtract(new_plan).unionByName(new_plan.subtract(old_plan)).select("quarter")
     tagged = content.distinct().withColumn("content", F.lit(True)).unionByName(
         replanned.distinct().withColumn("content", F.lit(False))
