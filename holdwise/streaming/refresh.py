@@ -7,9 +7,10 @@ report arriving quarters after the holder's last one extends the holder's
 span, which opens fillable gaps right after the old last report, before the
 new row's quarter.  A refresh therefore rebuilds the quarters reached by
 the new rows' content together with every quarter whose plan row differs
-between the keys delivered before and after the new rows.  Both plans come
-from the distinct (source, holder, quarter) keys, a small table, so the
-comparison is cheap.  The rebuilt quarters are published as replacements of
+between the keys delivered before and after the new rows.  It reads only
+the rows delivered since its last mark, keeps the distinct (source, holder,
+quarter) keys seen so far as a table, and compares plans for the holders
+with new keys only.  The rebuilt quarters are published as replacements of
 those quarter partitions only: the new commit's manifest points every other
 quarter at the version that already holds it, so untouched quarters are
 neither recomputed nor copied.
