@@ -116,7 +116,9 @@ class ReportUpsert:
             return None, -1
         return self.store.read("current", TARGET_SCHEMA), int(last["note"])
 
-    def _merged_quarters(self, upto: int | None = None, state=None) -> tuple[DataFrame, list[int]]:
+    def _merged_quarters(
+        self, upto: int | None = None, state: tuple[DataFrame | None, int] | None = None
+    ) -> tuple[DataFrame, list[int]]:
         """The current rows of every quarter that deltas after the base touch, and those quarters.
 
         Deltas newer than the base (up to batch ``upto``) are merged with the
