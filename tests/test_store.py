@@ -55,3 +55,22 @@ def test_gathering_folders_leaves_untouched_partitions_in_place(spark, scratch_d
     assert all(parts[str(v)] == main for v in values if v not in replaced)
     expected = sorted([(-v, v) for v in replaced] + [(v, v) for v in values if v not in replaced])
     assert sorted(tuple(r) for r in store.read("r", spark.createDataFrame([], schema).schema).collect()) == expected
+
+
+def test_adopting_a_written_folder_commits_it_without_a_copy(spark, scratch_dir):
+    import json
+
+    import pytest
+
+    store = TableStore(spark, scratch_dir)
+    df = spark.createDataFrame([(1, 1), (2, 2)], "k int, quarter int")
+    folder = f"{scratch_dir}/written"
+    df.write.partitionBy("quarter").parquet(folder)
+    got = store.adopt_partitions("a", folder, df.schema, "quarter", [1, 2, 3], note="7")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (2, 2)]
+    last = store.latest_commit("a")
+    assert last["note"] == "7" and set(json.loads(last["manifest"])["parts"].values()) == {folder}
+    with pytest.raises(ValueError):
+        store.adopt_partitions("a", folder, df.schema, "quarter", [1], note="8")
+    store.publish_partitions("a", spark.createDataFrame([(9, 2)], "k int, quarter int"), "quarter", [2])
+    assert sorted(tuple(r) for r in store.read("a", df.schema).collect()) == [(1, 1), (9, 2)]
