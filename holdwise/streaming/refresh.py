@@ -49,11 +49,17 @@ def keys_of(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int], keys: DataFrame) -> DataFrame:
-    """Holdings panel rows of ``quarters`` only, reading reports and prices of the quarters they need."""
-    lo = max(shift_key(min(quarters), -settings.max_fill_age), settings.first_quarter)
-    hi = max(quarters)
-    in_range = F.col("report_date").between(F.lit(quarter_start(lo)), F.lit(quarter_end(hi)))
-    priced = F.col("price_date").between(F.lit(quarter_start(lo)), F.lit(quarter_end(hi)))
+    """Holdings panel rows of ``quarters`` only, reading reports and prices of the quarters they need.
+
+    A quarter needs its own reports and prices and those of the
+    ``max_fill_age`` quarters before it (the reports that may fill it).  The
+    reads are limited to the merged spans of those quarters, as range
+    predicates that reach the Parquet scan, so an old amendment next to
+    recent deliveries does not reread the years in between.
+    """
+    spans = quarter_spans(quarters, settings)
+    in_range = _within("report_date", spans)
+    priced = _within("price_date", spans)
     wanted = F.col("quarter").isin(*quarters)
 
     termination = master.security_termination(inputs.security_prices)
@@ -73,6 +79,27 @@ def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int],
     return panel.holdings_panel(positions, panel.source_coverage(positions), inputs.sec_coverage, settings)
 
 
+def quarter_spans(quarters: list[int], settings: Settings) -> list[tuple[int, int]]:
+    """Merged (first, last) quarter spans covering each quarter and the fill horizon before it."""
+    spans: list[tuple[int, int]] = []
+    for q in sorted(quarters):
+        lo = max(shift_key(q, -settings.max_fill_age), settings.first_quarter)
+        if spans and lo <= shift_key(spans[-1][1], 1):
+            spans[-1] = (spans[-1][0], max(spans[-1][1], q))
+        else:
+            spans.append((lo, q))
+    return spans
+
+
+def _within(column: str, spans: list[tuple[int, int]]):
+    """``column`` (a date) falls in one of the quarter spans."""
+    cond = None
+    for lo, hi in spans:
+        c = F.col(column).between(F.lit(quarter_start(lo)), F.lit(quarter_end(hi)))
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def affected_quarters(
     new_rows: DataFrame, old_keys: DataFrame, new_keys: DataFrame, settings: Settings
 ) -> list[int]:
