@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdwise.llm.blocks import links_in_blocks
 from holdwise.llm.components import connected_components
 from holdwise.llm.shingles import mixed, shingle_sets, similar
 from holdwise.llm.workspace import Workspace
@@ -27,7 +27,7 @@ MANTISSA_BITS = 10
 SLACK = 5.0
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SIGNED = "id long, n_shingles long, set_key long, set_check long, sketch binary, bands array<long>"
+_SIGNED = "id long, n_shingles long, set_key long, set_check long, sketch binary"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -66,47 +66,85 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, shingles in zip(ids, shingle_sets(texts), strict=True):
             if not len(shingles):
-                rows.append((key, 0, 0, 0, None, []))
+                rows.append((key, 0, 0, 0, None))
                 continue
             registers = sketch(shingles)
             sums = np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).view(np.int64)
-            rows.append((key, len(shingles), sums[0], sums[1], registers.tobytes(), band_keys(registers)))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        kinds = [pa.int64()] * 4 + [pa.binary(), pa.list_(pa.int64())]
-        names = ["id", "n_shingles", "set_key", "set_check", "sketch", "bands"]
+            rows.append((key, len(shingles), sums[0], sums[1], registers.tobytes()))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        names = ["id", "n_shingles", "set_key", "set_check", "sketch"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _promising(percent: int):
-    """Filter of candidate pairs by their sketches."""
+def least_estimate(percent: int) -> float:
+    """Estimate below which a pair's true similarity cannot reach the threshold but by rare chance."""
     share = percent / 100
-    least = share - SLACK * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+    return share - SLACK * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16) for k in (2, 3))
-                equal = (a == b).reshape(batch.num_rows, -1).mean(1)
-                yield batch.select([0, 1]).filter(pa.array(estimated_jaccard(equal) >= least))
 
-    return keep
+def _registers(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
 
 
 def _confirmed(percent: int):
-    """Filter of candidate pairs by their full shingle sets."""
+    """Filter of single pairs, by their sketches and then by their full sets."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = pc.unique(pa.chunked_array([part.column(2), part.column(3)])).to_pylist()
-                sets = dict(zip(texts, shingle_sets(texts), strict=True))
-                pairs = zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)
-                yield part.select([0, 1]).filter(pa.array([similar(sets[a], sets[b], percent) for a, b in pairs], pa.bool_()))
+            equal = (_registers(batch["sketch"]) == _registers(batch["other_sketch"])).mean(1)
+            likely = batch.filter(pa.array(estimated_jaccard(equal) >= least_estimate(percent)))
+            for at in range(0, likely.num_rows, 256):
+                part = likely.slice(at, 256)
+                texts, others = part["text"].to_pylist(), part["other_text"].to_pylist()
+                distinct = list({*texts, *others})
+                sets = dict(zip(distinct, shingle_sets(distinct), strict=True))
+                yes = [similar(sets[a], sets[b], percent) for a, b in zip(texts, others, strict=True)]
+                yield part.select(["a", "b"]).filter(pa.array(yes, pa.bool_()))
 
     return keep
 
 
+def _compare_sketches(percent: int):
+    least = least_estimate(percent)
+
+    def compare(sketches: np.ndarray, places: slice, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of different parts that look similar enough."""
+        own, found = sketches[places], []
+        for at in range(0, len(own), 64):
+            equal = (own[at : at + 64, None] == own[None, at:]).mean(2)
+            equal[parts[at : at + 64, None] == parts[None, at:]] = -1
+            a, b = np.nonzero(estimated_jaccard(equal) >= least)
+            found.append(np.stack([a + at, b + at]))
+        a, b = np.concatenate(found, axis=1)
+        return a, b
+
+    return compare
+
+
+def _compare_sets(percent: int):
+    def compare(texts: list[bytes], places: slice, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of different parts whose full sets are similar enough."""
+        sets = list(shingle_sets(texts[places]))
+        sizes = np.array([len(x) for x in sets])
+        shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        values, counts = np.unique(parts, return_counts=True)
+        found = []
+        for x in np.flatnonzero(parts != values[counts.argmax()]):  # rows of the largest part are joined already
+            low, high = (np.searchsorted(shingles, sets[x], side) for side in ("left", "right"))
+            n = high - low
+            where = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owner[where], minlength=len(sets))
+            linked = np.flatnonzero((100 * shared >= percent * (sizes[x] + sizes - shared)) & (parts != parts[x]))
+            found.append(np.stack([np.full(len(linked), x), linked]))
+        a, b = np.concatenate(found, axis=1)
+        return a, b
+
+    return compare
+
+
 def near_duplicate_groups(
     documents: DataFrame, work: Workspace, id_column: str = "doc_id", text_column: str = "text", percent: int = 75
 ) -> DataFrame:
@@ -118,58 +156,54 @@ def near_duplicate_groups(
     shingles and links with nothing; a text of fewer than five words is one
     shingle.  Other columns are ignored, and an empty table gives no rows.
 
-    Documents with equal sets collapse into their smallest id first.  In each
-    bucket of a band all members are then compared with one hub, which joins
-    groups of near copies by a number of pairs in proportion to their members.
-    What remains in a bucket after that, pairs from groups still apart, is
-    compared in full.
+    Documents with equal sets collapse into their smallest id first.  In the
+    buckets of the bands each is then checked against one hub, which joins most
+    of a group of near copies by one pair per member.  Buckets that still hold
+    several parts are compared by sketches; what looks similar there is
+    compared by full sets.  Both comparisons run in blocks and report only
+    links that join parts, so no step writes out the pairs of a group.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     signed = work.keep(texts.mapInArrow(_signed, _SIGNED))
     same_set = ["n_shingles", "set_key", "set_check"]
     classes = signed.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("class_id"))
-    leaders = work.keep(
-        signed.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi").select("id", "sketch", "bands")
-    )
+    leaders = signed.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi").select("id", "sketch")
 
-    members = leaders.select("id", F.explode("bands").alias("bucket"))
+    members = leaders.mapInArrow(_buckets, "id long, bucket long")
     hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
     members = work.keep(members.join(hubs.select("bucket", "hub"), "bucket"))
+    close = members.select("id").distinct()
+    near = work.keep(leaders.join(close, "id", "left_semi").join(texts.join(close, "id", "left_semi"), "id"))
 
     shared = members.filter("hub < id").groupBy("id", "hub").agg(F.count("*").alias("n"))
-    nearest = shared.groupBy("id").agg(F.max(F.struct("n", -F.col("hub"))).alias("best"))
-    first = _links(nearest.select("id", (-F.col("best.col2")).alias("other")), leaders, texts, percent)
-    links = work.keep(first)
-    groups = work.keep(connected_components(links, work))
-
-    placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("g"))
-    apart = placed.groupBy("bucket", "g").agg(F.count("*").alias("n"))
-    split = apart.groupBy("bucket").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high")
-    placed = work.keep(placed.join(split.select("bucket"), "bucket", "left_semi"))
-    present = placed.select("bucket", F.col("g").alias("g2")).distinct()
-    others = placed.select("bucket", F.col("g").alias("g2"), F.col("id").alias("other"))
-    rest = placed.join(present, "bucket").filter("g < g2").join(others, ["bucket", "g2"]).select("id", "other").distinct()
-    links = links.union(_links(rest, leaders, texts, percent))
-    groups = connected_components(links, work)
-
-    classes = classes.join(groups, classes.class_id == groups.id, "left").select(
-        *same_set, F.coalesce("component_id", "class_id").alias("component_id")
+    nearest = shared.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("n", -F.col("hub"))).alias("best"))
+    pairs = nearest.select("a", (-F.col("best.col2")).alias("b"))
+    pairs = pairs.join(near.withColumnRenamed("id", "a"), "a").join(
+        near.select(F.col("id").alias("b"), F.col("sketch").alias("other_sketch"), F.col("text").alias("other_text")), "b"
     )
+    parts = connected_components(pairs.mapInArrow(_confirmed(percent), "a long, b long"), work)
+    near = work.keep(near.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id"))
+
+    placed = members.select(F.col("bucket").alias("key"), "id").join(near.select("id", "part"), "id")
+    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    apart = placed.join(split.select("key"), "key", "left_semi").join(near.select("id", "sketch"), "id")
+    likely = links_in_blocks(apart, lambda rows: _registers(rows["sketch"]), _compare_sketches(percent))
+    regions = connected_components(likely, work).select(F.col("id").alias("part"), F.col("component_id").alias("key"))
+    apart = near.select("id", "part", "text").join(regions, "part")
+    links = links_in_blocks(apart, lambda rows: rows["text"].to_pylist(), _compare_sets(percent))
+    joined = connected_components(links, work).select(F.col("id").alias("part"), "component_id")
+
+    grouped = near.select("id", "part").join(joined, "part", "left")
+    grouped = grouped.select(F.col("id").alias("class_id"), F.coalesce("component_id", "part").alias("component_id"))
+    classes = classes.join(grouped, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
     found = signed.select("id", *same_set).join(classes, same_set, "left")
     component = F.coalesce("component_id", "id")
     return found.select("id", "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def _links(pairs: DataFrame, leaders: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Keep the candidate pairs that sketches and then full sets confirm."""
-    sketches = leaders.select("id", "sketch")
-    both = pairs.join(sketches, "id").join(
-        sketches.select(F.col("id").alias("other"), F.col("sketch").alias("other_sketch")), "other"
-    )
-    likely = both.select("id", "other", "sketch", "other_sketch").mapInArrow(_promising(percent), "id long, other long")
-    with_texts = likely.join(texts, "id").join(
-        texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other"
-    )
-    return with_texts.select(F.col("id").alias("a"), F.col("other").alias("b"), "text", "other_text").mapInArrow(
-        _confirmed(percent), "a long, b long"
-    )
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            keys = np.concatenate([band_keys(registers) for registers in _registers(batch["sketch"])])
+            ids = np.repeat(batch["id"].to_numpy(), BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys)], ["id", "bucket"])
