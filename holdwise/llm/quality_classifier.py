@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.llm.shingles import shingles_of, word_lists
@@ -147,6 +147,23 @@ def fit_quality_model(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -
     return QualityModel(model.mean, model.scale, weights, raw, chance)
 
 
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def _fitted(measured: DataFrame, labels: DataFrame, id_column: str, held_out_fifth: bool) -> QualityModel | None:
+    known = labels.filter("quality is not null").select(F.col(id_column).cast("long").alias("id"), F.col("quality").cast("int"))
+    return fit_quality_model(measured.filter(~_held_out() if held_out_fifth else F.lit(True)).join(known, "id"))
+
+
+def _scores(model: QualityModel | None, statistics: np.ndarray) -> np.ndarray:
+    return model.scores(statistics) if model else np.full(len(statistics), 0.5)
+
+
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -164,15 +181,33 @@ def score_quality(
     from statistics that are all zero.  A null id is scored and not learned
     from; repeated rows get equal scores; without labels every score is 0.5.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = _texts(documents, id_column, text_column)
     measured = work.keep(texts.mapInArrow(_measured, "id long, statistics array<double>"))
-    held_out = F.coalesce(F.crc32(F.col("id").cast("string")) % 5 == 0, F.lit(False))
-    known = labels.filter("quality is not null").select(F.col(id_column).cast("long").alias("id"), F.col("quality").cast("int"))
-    model = fit_quality_model(measured.filter(~held_out if held_out_fifth else F.lit(True)).join(known, "id"))
+    model = _fitted(measured, labels, id_column, held_out_fifth)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.scores(_statistics_of(batch)) if model else np.full(batch.num_rows, 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], ["id", "score"])
+            scores = pa.array(_scores(model, _statistics_of(batch)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), scores], ["id", "score"])
+
+    return measured.mapInArrow(scored, "id long, score double").select("id", _held_out().alias("held_out"), "score")
+
+
+def keep_good_documents(
+    documents: DataFrame, labels: DataFrame, work: Workspace, least_score: float, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Rows whose score, by the same model as ``score_quality``, is at least ``least_score``.
+
+    All columns are returned as they are; texts are scored in place and not
+    shuffled.
+    """
+    texts = _texts(documents, id_column, text_column)
+    model = _fitted(work.keep(texts.mapInArrow(_measured, "id long, statistics array<double>")), labels, id_column, True)
+    place = documents.columns.index(text_column)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(place).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(_scores(model, text_statistics(own)) >= least_score))
 
-    return measured.mapInArrow(scored, "id long, score double").select("id", held_out.alias("held_out"), "score")
+    return documents.mapInArrow(good, documents.schema)

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm.bpe import encode_documents, read_encoder
+from holdwise.llm.lattice import near_duplicate_vectors
 from holdwise.llm.licenses import scan_licenses
 from holdwise.llm.minhash import near_duplicate_groups
 from holdwise.llm.mixing import measured_documents, mix_to_targets
 from holdwise.llm.private_data import BASE_KINDS, KINDS, find_private_data, fit_span_classifier
 from holdwise.llm.quality_classifier import score_quality
 from holdwise.llm.quality_rules import apply_quality_rules
+from holdwise.llm.repeated_passages import remove_repeated_passages
 from holdwise.llm.url_rules import apply_url_rules
 from holdwise.llm.workspace import Workspace
 
@@ -65,6 +67,18 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding, among those of its label at cosine 0.93."""
+    found = near_duplicate_vectors(table(spark, folder, "embeddings"), Workspace(spark, "near-duplicate-embeddings"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats a smaller one, with a digest of the rest."""
+    rest = remove_repeated_passages(table(spark, folder, "documents"), Workspace(spark, "repeated-passages"))
+    return rest.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and their decoded text."""
     encoded = encode_documents(table(spark, folder, "documents"), read_encoder(vocabulary_path()))
