@@ -27,7 +27,7 @@ from holdwise.llm.workspace import Workspace
 
 ACCEPTED_SCORE = 0.3
 #: How strongly sources, languages and topics are balanced; 1 keeps their mix.
-MIX_EXPONENTS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+MIX_EXPONENTS = {"source": 0.8, "lang": 0.9, "topic": 1.0}
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
