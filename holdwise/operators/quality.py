@@ -58,7 +58,7 @@ def stage_profile(stages: dict[str, DataFrame]) -> DataFrame:
     """
     checks = {
         "latest_reports": ("holder_id", F.col("adj_holding").isNull() | (F.col("adj_holding") == 0), "null_or_zero_holding"),
-        "valued_positions": ("holder_id", F.col("io_sec").isNull(), "no_share_count"),
+        "valued_positions": ("holder_id", F.col("adj_holding").isNotNull() & F.col("io_sec").isNull(), "no_share_count"),
         "clean_positions": ("holder_id", F.col("dollarholding").isNull(), "value_missing"),
         "gap_fill_plan": ("holder_id", F.col("fill") == 1, "fillable_gap"),
         "filled_positions": ("holder_id", F.col("filled") == 1, "filled_row"),

@@ -4,7 +4,7 @@ SELECT 'latest_reports' AS stage, count(*) AS n_rows, count(DISTINCT security_id
 FROM latest_reports
 UNION ALL
 SELECT 'valued_positions', count(*), count(DISTINCT security_id), count(DISTINCT holder_id), 'no_share_count',
-       count(*) FILTER (WHERE io_sec IS NULL) FROM valued_positions
+       count(*) FILTER (WHERE adj_holding IS NOT NULL AND io_sec IS NULL) FROM valued_positions
 UNION ALL
 SELECT 'clean_positions', count(*), count(DISTINCT security_id), count(DISTINCT holder_id), 'value_missing',
        count(*) FILTER (WHERE dollarholding IS NULL) FROM clean_positions

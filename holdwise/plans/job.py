@@ -32,6 +32,7 @@ from holdwise.sources.tables import Inputs
 # Published stages: partition column and clustering keys of each.
 PUBLISHED: dict[str, tuple[str | None, list[str]]] = {
     "report_ingest": ("quarter", ["source", "holder_id", "security_id", "report_date"]),
+    "quarantined_reports": (None, []),
     "security_master": (None, []),
     "month_end_prices": (None, []),
     "firm_market_cap": (None, []),
@@ -112,8 +113,14 @@ class HoldingsJob:
     # -- reports -----------------------------------------------------------
     def report_ingest(self) -> DataFrame:
         i = self.inputs
+        self.quarantined_reports()
         return self._stage("report_ingest", lambda: reports.report_ingest(i.fund_holdings, i.filer_holdings))
 
+    def quarantined_reports(self) -> DataFrame:
+        """Delivered report rows without a holder, security or date, kept for inspection."""
+        rows = reports.unify_reports(self.inputs.fund_holdings, self.inputs.filer_holdings)
+        return self._stage("quarantined_reports", lambda: reports.quarantined_reports(rows))
+
     def latest_reports(self) -> DataFrame:
         return self._stage("latest_reports", lambda: reports.latest_reports(self.report_ingest(), self.settings))
 
@@ -124,7 +131,7 @@ class HoldingsJob:
     def equity_universe(self) -> DataFrame:
         i = self.inputs
         return self._stage(
-            "equity_universe", lambda: master.equity_universe(i.sec_coverage, i.security_prices, i.exchange_country)
+            "equity_universe", lambda: master.equity_universe(i.sec_coverage, self.security_termination(), i.exchange_country)
         )
 
     def security_master(self) -> DataFrame:

@@ -9,9 +9,10 @@ Published tables live below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.functions.periods import quarter_end
@@ -22,40 +23,39 @@ from holdwise.plans import job as stages
 from holdwise.plans.job import HoldingsJob
 from holdwise.plans.store import TableStore
 from holdwise.session import shared_dir
-from holdwise.sources.tables import Inputs
+from holdwise.sources.schemas import SCHEMAS
+from holdwise.sources.tables import Inputs, table_path
 
-_JOBS: dict[tuple, HoldingsJob] = {}
+REPORT_TABLES = ("fund_holdings", "filer_holdings")
+#: Raised when the layout or meaning of stored tables changes, so that older ones are not read.
+STORE_FORMAT = 2
 
+_JOBS: dict[tuple, tuple[str, HoldingsJob]] = {}
 
-def code_fingerprint() -> str:
-    """Digest of the library's own source and SQL files.
 
-    Published tables are keyed by it, so tables written by an earlier version
-    of the code (a refreshed panel, a streamed target) are never taken as
-    current by a later one.
-    """
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
-            digest.update(path.relative_to(root).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+def files_version(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
+    """Short text that changes when a file of the named tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in tables])
+    state = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    count, digest = files.agg(F.count("*"), F.bit_xor(state)).first()
+    return f"{count}-{digest or 0}"
 
 
 def store_root(spark: SparkSession, folder: str, settings: Settings) -> str:
-    key = f"{folder.rstrip('/')}|{settings!r}|{code_fingerprint()}"
+    key = f"{folder.rstrip('/')}|{settings!r}|{STORE_FORMAT}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/holdwise/{digest}"
 
 
 def job_for(spark: SparkSession, folder: str, settings: Settings | None = None) -> HoldingsJob:
+    """The job over the files that the folder holds now; new files start a new job."""
     settings = settings or Settings()
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), settings)
-    if key not in _JOBS:
+    version = files_version(spark, folder, SCHEMAS)
+    if key not in _JOBS or _JOBS[key][0] != version:
         inputs = Inputs.from_folder(spark, folder)
-        _JOBS[key] = HoldingsJob(spark, inputs, settings, TableStore(spark, store_root(spark, folder, settings)))
-    return _JOBS[key]
+        _JOBS[key] = version, HoldingsJob(spark, inputs, settings, TableStore(spark, store_root(spark, folder, settings)))
+    return _JOBS[key][1]
 
 
 def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,8 +428,8 @@ def identifiers_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_glob(folder: str, name: str) -> str:
-    """Path pattern matching a table stored as one file or as a folder of files."""
-    return f"{folder.rstrip('/')}/{name}*.parquet"
+    """Pattern that matches only the table's own path; streams take one file only by a pattern."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
 def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,9 +442,16 @@ def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_quarter_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the live holdings panel with every row delivered so far; return it."""
+    """Refresh the live holdings panel with every row delivered so far; return it.
+
+    New report rows are applied to the quarters they change.  When prices,
+    master data or registries change, any quarter may, so the refresh starts
+    anew from a panel built with them.
+    """
     job = job_for(spark, folder)
-    return refresh_panel(job.inputs, job.store, job.settings, seed=lambda: published_panel(job))
+    others = files_version(spark, folder, [name for name in SCHEMAS if name not in REPORT_TABLES])
+    store = TableStore(spark, f"{job.store.root}/live/{others}")
+    return refresh_panel(job.inputs, store, job.settings, seed=lambda: published_panel(job))
 
 
 def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
@@ -453,7 +460,6 @@ def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
     The panel is built from the published report table, so that table's
     latest ``load_ts`` marks the deliveries the panel has seen.
     """
-    from pyspark.sql import functions as F
 
     job.holdings_panel()
     path = job.store.latest_commit("holdings_panel")["path"]
@@ -464,7 +470,6 @@ def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
 def panel_as_of(spark: SparkSession, folder: str, delivered_before) -> DataFrame:
     """The holdings panel as it was when only rows loaded before ``delivered_before`` existed."""
     from dataclasses import replace
-    from pyspark.sql import functions as F
 
     job = job_for(spark, folder)
     cut = F.col("load_ts") < F.lit(delivered_before)
@@ -499,7 +504,6 @@ def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     import datetime
 
-    from pyspark.sql import functions as F
 
     job = job_for(spark, folder)
     close = quarter_end(job.settings.last_quarter) + datetime.timedelta(days=1)

@@ -79,10 +79,12 @@ class ReportUpsert:
         self.spark = spark
         self.root = root.rstrip("/")
         self.deltas = f"{self.root}/deltas"
+        self.complete = f"{self.root}/complete"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.store = TableStore(spark, f"{self.root}/compacted")
 
     def _append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch's deltas, then record that all of them are there."""
         (
             reduce_versions(batch)
             .withColumn("batch", F.lit(batch_id).cast("long"))
@@ -90,6 +92,15 @@ class ReportUpsert:
             .partitionBy("batch", "quarter")
             .parquet(self.deltas)
         )
+        self.spark.range(batch_id, batch_id + 1).toDF("batch").write.mode("append").parquet(self.complete)
+
+    def _last_complete(self) -> int | None:
+        """Newest batch whose deltas are all written; batches are written one after another."""
+        try:
+            return self.spark.read.schema("batch long").parquet(self.complete).agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            # No batch has been completed yet: the folder does not exist.
+            return None
 
     def run(self, fund_path: str, filer_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         """Consume both streams; with ``available_now`` stop once all delivered files are read."""
@@ -146,12 +157,10 @@ class ReportUpsert:
         Only the quarter partitions that the new deltas touch are merged with
         the base and rewritten; the commit's manifest keeps every other
         quarter pointing at the folder that already holds it, so a small
-        delivery costs a small rewrite however large the table is.
+        delivery costs a small rewrite however large the table is.  A batch that
+        was only partly written is left for its replay.
         """
-        deltas = self._deltas()
-        if deltas is None:
-            return
-        upto = deltas.agg(F.max("batch")).first()[0]
+        upto = self._last_complete()
         state = self._base()
         if upto is None or upto <= state[1]:
             return
