@@ -63,7 +63,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         at = text.find("@", free)
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(part) < 20 and int(part) <= 255 or not part.strip("0") for part in (p.lstrip("0") for p in m.groups())):
+            if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m.groups()):
                 spans.append((*m.span(), 1))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
