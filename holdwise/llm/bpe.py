@@ -201,9 +201,14 @@ def read_encoder(path: str) -> WordEncoder:
         return WordEncoder(file.read())
 
 
-def encode_documents(documents: DataFrame, encoder: WordEncoder, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(
+    documents: DataFrame, encoder: WordEncoder, id_column: str = "doc_id", text_column: str = "text", packed: bool = False
+) -> DataFrame:
     """Return ``(id, ids, decoded)`` for every row: token ids and the text they decode to.
 
+    ``ids`` is an array, or with ``packed`` a binary of little-endian unsigned
+    32-bit integers, the form in which training jobs map token files.
+
     Null and empty texts have no tokens and decode to the empty text.  Nulls
     and repeats among the ids are passed on, other columns are ignored.  The
     vocabulary, a few megabytes whatever the input, is broadcast.
@@ -216,12 +221,15 @@ def encode_documents(documents: DataFrame, encoder: WordEncoder, id_column: str
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 ids = list(own.encode(part.column(1).to_pylist()))
-                bounds = pa.array(np.cumsum([0] + [len(x) for x in ids]), pa.int64())
-                lists = pa.LargeListArray.from_arrays(bounds, pa.array(np.concatenate(ids).astype(np.int32)))
+                if packed:
+                    lists = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
+                else:
+                    bounds = pa.array(np.cumsum([0] + [len(x) for x in ids]), pa.int64())
+                    lists = pa.LargeListArray.from_arrays(bounds, pa.array(np.concatenate(ids).astype(np.int32)))
+                    lists = lists.cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), lists.cast(pa.list_(pa.int32())), pa.array(map(own.decode, ids), pa.string())],
-                    ["id", "ids", "decoded"],
+                    [part.column(0), lists, pa.array(map(own.decode, ids), pa.string())], ["id", "ids", "decoded"]
                 )
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(encoded, "id long, ids array<int>, decoded string")
+    return rows.mapInArrow(encoded, f"id long, ids {'binary' if packed else 'array<int>'}, decoded string")

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,20 +79,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and their decoded text."""
-    encoded = encode_documents(table(spark, folder, "documents"), read_encoder(vocabulary_path()))
-
-    def packed(batches):
-        for batch in batches:
-            lists = [np.asarray(x, "<u4").tobytes() for x in batch.column("ids").to_numpy(zero_copy_only=False)]
-            sizes = pa.array([len(x) // 4 for x in lists], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), sizes, pa.array(lists, pa.binary()), batch.column("decoded")],
-                ["doc_id", "n_tokens", "ids", "decoded"],
-            )
-
-    rows = encoded.mapInArrow(packed, "doc_id long, n_tokens long, ids binary, decoded string")
+    rows = encode_documents(table(spark, folder, "documents"), read_encoder(vocabulary_path()), packed=True)
     return rows.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        F.col("id").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
