@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import Settings
-from holdwise.operators import identifiers, master, ownership, panel, portfolio, prices, quality, reports
+from holdwise.operators import identifiers, master, ownership, panel, portfolio, prices, quality, reports, shareholders
 from holdwise.operators import estimates
 from holdwise.plans.store import TableStore
 from holdwise.sources.tables import Inputs
@@ -44,16 +44,21 @@ PUBLISHED: dict[str, tuple[str | None, list[str]]] = {
     "adjusted_security_holdings": ("quarter", ["institution_id", "security_id"]),
     "adjusted_firm_holdings": ("quarter", ["institution_id", "company_id"]),
     "tag_geography": ("quarter", ["institution_id", "security_id"]),
+    "portfolio_totals": (None, []),
+    "country_weights": (None, []),
     "investor_scope": (None, []),
     "home_bias": (None, []),
     "foreign_bias": (None, []),
+    "concentration_measures": (None, []),
     "portfolio_hhi": (None, []),
     "active_share": (None, []),
     "churn_moving_average": (None, []),
     "institution_characteristics": (None, []),
     "investment_horizon": ("quarter", ["institution_id", "security_id"]),
     "screen_institutions": (None, []),
+    "security_ownership": (None, []),
     "security_ownership_sample": (None, []),
+    "firm_ownership": (None, []),
     "firm_ownership_with_cap": (None, []),
     "firm_ownership_ex_reit": (None, []),
     "firm_ownership_sample": (None, []),
@@ -476,6 +481,29 @@ class HoldingsJob:
             lambda: ownership.annual_firm_ownership(self.firm_ownership_sample(), self.inputs.country_tiers),
         )
 
+    # -- shareholder studies ---------------------------------------------------
+    def ownership_flows(self) -> DataFrame:
+        return self._stage(
+            "ownership_flows", lambda: shareholders.ownership_flows(self.holdings_panel(), self.security_market_cap())
+        )
+
+    def block_holders(self) -> DataFrame:
+        return self._stage(
+            "block_holders", lambda: shareholders.block_holders(self.adjusted_firm_holdings(), self.inputs.entity_master)
+        )
+
+    def common_ownership(self) -> DataFrame:
+        return self._stage(
+            "common_ownership",
+            lambda: shareholders.common_ownership(self.adjusted_firm_holdings(), self.inputs.entity_master),
+        )
+
+    def ownership_and_returns(self) -> DataFrame:
+        return self._stage(
+            "ownership_and_returns",
+            lambda: shareholders.ownership_and_returns(self.security_ownership(), self.month_end_prices()),
+        )
+
     # -- quality and estimates -------------------------------------------------
     def stage_audit(self) -> DataFrame:
         i = self.inputs

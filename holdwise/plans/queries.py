@@ -368,6 +368,33 @@ def annual_firm_ownership(spark: SparkSession, folder: str) -> DataFrame:
     return job_for(spark, folder).annual_firm_ownership()
 
 
+def ownership_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions that entered, left, added to or cut each security, and the shares traded."""
+    return job_for(spark, folder).ownership_flows()
+
+
+def block_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company's shareholders with at least 5%, by ultimate parent."""
+    return job_for(spark, folder).block_holders()
+
+
+def common_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's institutional owners also own its industry rivals."""
+    return job_for(spark, folder).common_ownership()
+
+
+def ownership_and_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-yearly change in ownership of each security beside its returns before and after."""
+    return job_for(spark, folder).ownership_and_returns()
+
+
+def as_written_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm ownership in legacy mode, to match earlier published results; security ownership is written alongside."""
+    job = job_for(spark, folder, Settings(as_written=True))
+    job.build(["security_ownership", "firm_ownership"])
+    return job.firm_ownership()
+
+
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, distinct keys and problem-row counts of the raw tables."""
     return job_for(spark, folder).stage_audit()
