@@ -153,7 +153,11 @@ def filled_positions(clean: DataFrame, plan: DataFrame, master: DataFrame, sec_c
         .drop("maxofqtr")
         .withColumn("filled", F.lit(1))
     )
-    rows = base.withColumn("filled", F.lit(0)).unionByName(copies)
+    return revalued_positions(base.withColumn("filled", F.lit(0)).unionByName(copies), sec_cap)
+
+
+def revalued_positions(rows: DataFrame, sec_cap: DataFrame) -> DataFrame:
+    """Value each position at its quarter's end; those without a value there are dropped."""
     cap = sec_cap.select("security_id", "quarter", "own_mktcap", "adj_price")
     return (
         rows.join(cap, ["security_id", "quarter"])

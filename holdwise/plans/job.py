@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import Settings
 from holdwise.operators import identifiers, master, ownership, panel, portfolio, prices, quality, reports, shareholders
-from holdwise.operators import estimates
+from holdwise.operators import estimates, point_in_time
 from holdwise.plans.store import TableStore
 from holdwise.sources.tables import Inputs
 
@@ -41,6 +41,7 @@ PUBLISHED: dict[str, tuple[str | None, list[str]]] = {
     "filled_positions": ("quarter", ["source", "holder_id", "security_id"]),
     "institution_positions": ("quarter", ["source", "institution_id", "security_id"]),
     "holdings_panel": ("quarter", ["institution_id", "security_id"]),
+    "point_in_time_panel": ("quarter", ["institution_id", "security_id"]),
     "adjusted_security_holdings": ("quarter", ["institution_id", "security_id"]),
     "adjusted_firm_holdings": ("quarter", ["institution_id", "company_id"]),
     "tag_geography": ("quarter", ["institution_id", "security_id"]),
@@ -221,6 +222,18 @@ class HoldingsJob:
             ),
         )
 
+    def point_in_time_panel(self) -> DataFrame:
+        i = self.inputs
+        return self._stage(
+            "point_in_time_panel",
+            lambda: point_in_time.point_in_time_panel(
+                reports.unify_reports(i.fund_holdings, i.filer_holdings),
+                prices.valuation_table(self.month_end_prices(), self.security_master(), self.firm_market_cap()),
+                self.security_master(), self.security_market_cap(), panel.holder_map(i.filer_registry, i.fund_registry),
+                i.sec_coverage, self.settings,
+            ),
+        )
+
     def security_adjustment(self) -> DataFrame:
         return self._stage("security_adjustment", lambda: panel.security_adjustment(self.holdings_panel()))
 

@@ -388,6 +388,11 @@ def ownership_and_returns(spark: SparkSession, folder: str) -> DataFrame:
     return job_for(spark, folder).ownership_and_returns()
 
 
+def point_in_time_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdings panel as known one quarter after each quarter's end, for backtests; written by quarter."""
+    return job_for(spark, folder).point_in_time_panel()
+
+
 def as_written_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Firm ownership in legacy mode, to match earlier published results; security ownership is written alongside."""
     job = job_for(spark, folder, Settings(as_written=True))
