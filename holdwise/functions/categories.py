@@ -33,9 +33,9 @@ INACTIVE_IN_ACTIVE_CATEGORY = ("CP",)
 
 # Holder origins kept by name; every other region is "Others".
 ORIGIN_REGIONS = ("North America", "Europe")
-# The legacy form of the same test (misspelled, so North American holders fall
-# into "Others").
-ORIGIN_REGIONS_AS_WRITTEN = ("North American", "Europe")
+# The region that the legacy form of the test looks for (misspelled, so holders
+# from North America fall into "Others").
+LEGACY_NORTH_AMERICA = "North American"
 
 
 def investor_category(sub_type: str | Column) -> Column:
@@ -61,5 +61,6 @@ def is_active(category: str | Column, sub_type: str | Column) -> Column:
 
 def holder_origin(region: str | Column, as_written: bool = False) -> Column:
     r = F.col(region) if isinstance(region, str) else region
-    kept = ORIGIN_REGIONS_AS_WRITTEN if as_written else ORIGIN_REGIONS
-    return F.when(r.isin(*kept), r).otherwise(F.lit("Others"))
+    if as_written:
+        return F.when(r == LEGACY_NORTH_AMERICA, "North America").when(r.contains("Europe"), "Europe").otherwise("Others")
+    return F.when(r.isin(*ORIGIN_REGIONS), r).otherwise(F.lit("Others"))

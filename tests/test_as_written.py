@@ -4,6 +4,7 @@ import datetime as dt
 from dataclasses import replace
 
 from holdwise.config import Settings
+from holdwise.functions.categories import holder_origin
 from holdwise.operators import ownership, panel, portfolio, prices
 from holdwise.plans.job import HoldingsJob
 from holdwise.sources.tables import Inputs
@@ -47,6 +48,21 @@ def test_firm_caps_are_summed_per_price_date(spark):
     assert [r.mktcap_usd for r in prices.firm_market_cap(monthly, m).collect()] == [120.0]
 
 
+def test_two_price_dates_in_a_month_double_a_position(spark):
+    latest = spark.createDataFrame([("fund", "F", "A", 202301, 202303, 10e6)], "source string, holder_id string, security_id string, quarter int, month int, adj_holding double")
+    monthly = spark.createDataFrame([("A", 202303, 1.0, 100e6, 100.0)], "security_id string, month int, adj_price double, adj_shares_outstanding double, own_mktcap double")
+    m = spark.createDataFrame([("A", "C")], "security_id string, company_id string")
+    caps = spark.createDataFrame([("C", 202303, 100.0), ("C", 202303, 20.0)], "company_id string, month int, mktcap_usd double")
+    found = panel.value_positions(latest, prices.valuation_table(monthly, m, caps)).collect()
+    assert sorted((r.io_sec, r.io_firm) for r in found) == [(0.1, 0.1), (0.1, 0.5)]
+
+
+def test_legacy_regions(spark):
+    regions = spark.createDataFrame([(r,) for r in ("North America", "North American", "Eastern Europe", "Europe", "Asia Pacific")], "region string")
+    origins = [r[0] for r in regions.select(holder_origin("region", as_written=True)).collect()]
+    assert origins == ["Others", "North America", "Europe", "Europe", "Others"]
+
+
 def test_whole_ownership_job_runs_as_written(spark, data_dir):
     inputs = Inputs.from_folder(spark, f"{data_dir}/sf0.001")
     job = HoldingsJob(spark, inputs, AS_WRITTEN, None)
