@@ -292,21 +292,23 @@ def portfolio_weights(tagged: DataFrame, panel: DataFrame, sec_cap: DataFrame) -
     """Portfolio weight and weight in the cap-weighted benchmark of the institution's own holdings.
 
     The benchmark total covers every panel position of the institution that
-    quarter, including positions the geography tags drop.
+    quarter, including positions the geography tags drop.  Market caps are
+    joined once; both totals are sums over one institution's quarter, whose
+    rows are bounded by the number of securities.
     """
-    cap = sec_cap.select("security_id", "quarter", "own_mktcap")
-    total_cap = (
-        panel.select("institution_id", "security_id", "quarter")
-        .join(cap, ["security_id", "quarter"], "left")
-        .groupBy(*IQ)
-        .agg(F.sum(F.when(F.col("own_mktcap") >= 0, F.col("own_mktcap"))).alias("totalmktcap"))
-    )
-    aum = tagged.groupBy(*IQ).agg(F.sum("dollarholding").alias("_aum"))
+    own = Window.partitionBy(*IQ)
+    position = [*IQ, "security_id"]
     return (
-        tagged.select(*IQ, "security_id", "dollarholding")
-        .join(aum, IQ)
-        .join(total_cap, IQ, "left")
-        .join(cap, ["security_id", "quarter"], "left")
+        panel.select(*position)
+        .join(tagged.select(*position, "dollarholding", F.lit(True).alias("_tagged")), position, "left")
+        .join(sec_cap.select("security_id", "quarter", "own_mktcap"), ["security_id", "quarter"], "left")
+        .withColumns(
+            {
+                "_aum": F.sum("dollarholding").over(own),
+                "totalmktcap": F.sum(F.when(F.col("own_mktcap") >= 0, F.col("own_mktcap"))).over(own),
+            }
+        )
+        .filter("_tagged")
         .select(
             "institution_id",
             "security_id",
