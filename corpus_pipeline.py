@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdwise.llm import private_data
 from holdwise.llm.bpe import encode_documents, read_encoder
 from holdwise.llm.minhash import near_duplicate_groups
 from holdwise.llm.mixing import mix_to_targets, topic_of
-from holdwise.llm.private_data import find_private_data, fit_span_classifier
 from holdwise.llm.quality_classifier import keep_good_documents
 from holdwise.llm.queries import ACCEPTED_SCORE, MIX_EXPONENTS, table, vocabulary_path
 from holdwise.llm.text_columns import n_words
@@ -33,15 +33,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials in the texts by their kind."""
-    clean = find_private_data(docs, fit_span_classifier(docs), redact=True)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    clean = private_data.redact_private_data(docs, private_data.fit_span_classifier(docs))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target shares."""
-    measured = docs.withColumns({"topic": topic_of(F.col("text")), "n_words": n_words(F.col("text"))})
+    text = F.col("text")
+    measured = docs.select(
+        F.struct("*").alias("document"), "doc_id", "source", "lang", topic_of(text).alias("topic"), n_words(text).alias("n_words")
+    )
     mixed = mix_to_targets(measured, MIX_EXPONENTS, Workspace(spark, "pipeline-mix"))
-    return mixed.filter("sampled").select(docs.columns)
+    return mixed.filter("sampled").select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,10 +144,11 @@ def near_duplicate_vectors(
 
     Returns ``(id, n_links, component_id, kept)`` for each row: the number of
     other vectors linked directly, the smallest id reached, and whether that is
-    its own.  Ids must be unique and not null.  Vectors that are null, zero or
-    hold a null or non-finite number link with nothing, and neither do those
-    without a label; vectors of different length never link.  Other columns are
-    ignored, and an empty table gives no rows.
+    its own.  Vectors that are null, zero or hold a null or non-finite number
+    link with nothing, and neither do those without a label; vectors of
+    different length never link.  Rows that repeat an id count one by one.  A
+    row without an id links with nothing, has no component and is kept.  Other
+    columns are ignored, and an empty table gives no rows.
 
     Equal vectors are collapsed first and counted by their number.  A cell of
     any size is compared in blocks, and each block reports one row per vector,
@@ -158,7 +159,7 @@ def near_duplicate_vectors(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"), F.col(vector_column).alias("vector")
     )
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
-    usable = F.coalesce(usable & F.col("label").isNotNull(), F.lit(False))
+    usable = F.coalesce(usable & F.col("label").isNotNull() & F.col("id").isNotNull(), F.lit(False))
     classes = rows.filter(usable).groupBy("label", "vector").agg(F.min("id").alias("class_id"), F.count("*").alias("size"))
     classes = work.keep(classes)
 
@@ -180,5 +181,8 @@ def near_duplicate_vectors(
     placed = rows.withColumn("label", F.when(usable, F.col("label"))).join(classes, ["label", "vector"], "left")
     component = F.coalesce("component_id", "id")
     return placed.select(
-        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept")
+        "id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
     )

@@ -110,14 +110,14 @@ def scan_licenses(
     sequence = F.concat(F.lit(" "), F.array_join(F.transform(found, lambda k: F.concat(k.cast("string"), F.lit("; "))), " "))
 
     rest = [c for c in documents.columns if c.lower() not in {"licenses", "n_license_sentences"}]
-    scanned = documents.select(*rest, F.coalesce(sequence, F.lit(" ")).alias("sentence_sequence"))
+    scanned = documents.select(F.struct(*rest).alias("document"), F.coalesce(sequence, F.lit(" ")).alias("sentence_sequence"))
     left, names = F.col("sentence_sequence"), []
     for name, own in sorted(notices, key=lambda notice: -len(_sentences(notice[1]))):
         rule = " " + " ".join(f"{sentences[s]}; " for s in _sentences(own))
         names.append(F.when(F.contains(left, F.lit(rule)), F.lit(name)))
         left = F.replace(left, F.lit(rule), F.lit(" "))
     return scanned.select(
-        *rest,
+        "document.*",
         F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))).alias("licenses"),
         F.regexp_count("sentence_sequence", F.lit(";")).cast("long").alias("n_license_sentences"),
     )

@@ -152,9 +152,11 @@ def near_duplicate_groups(
 
     Returns ``(id, n_shingles, component_id, kept)`` for every row: the size
     of its set, the smallest id it reaches by links, and whether that is its
-    own.  Ids must be unique and not null.  A null, empty or blank text has no
-    shingles and links with nothing; a text of fewer than five words is one
-    shingle.  Other columns are ignored, and an empty table gives no rows.
+    own.  A null, empty or blank text has no shingles and links with nothing; a
+    text of fewer than five words is one shingle.  Rows that repeat an id are
+    one document: each comes back, in the same group.  A row without an id
+    links with nothing, has no component and is kept.  Other columns are
+    ignored, and an empty table gives no rows.
 
     Documents with equal sets collapse into their smallest id first.  In the
     buckets of the bands each is then checked against one hub, which joins most
@@ -194,11 +196,12 @@ def near_duplicate_groups(
     joined = connected_components(links, work).select(F.col("id").alias("part"), "component_id")
 
     grouped = near.select("id", "part").join(joined, "part", "left")
-    grouped = grouped.select(F.col("id").alias("class_id"), F.coalesce("component_id", "part").alias("component_id"))
+    grouped = grouped.groupBy(F.col("id").alias("class_id")).agg(F.min(F.coalesce("component_id", "part")).alias("component_id"))
     classes = classes.join(grouped, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
     found = signed.select("id", *same_set).join(classes, same_set, "left")
-    component = F.coalesce("component_id", "id")
-    return found.select("id", "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+    kept = F.coalesce(component == F.col("id"), F.lit(True))
+    return found.select("id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,22 +97,24 @@ def mix_to_targets(
     rows.
     """
     added = {"weight", "probability", "sampled"}
-    rows = documents.select(*(c for c in documents.columns if c.lower() not in added))
+    rest = [c for c in documents.columns if c.lower() not in added]
     keys = {_cell(d): F.coalesce(F.col(d).cast("string"), F.lit("\0")) for d in exponents}
-    rows = rows.withColumns(keys)
-    cells = rows.filter(F.col(tokens_column) > 0).groupBy(*keys).agg(F.sum(tokens_column).alias("tokens"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(2**40)) / 2**40
+    rows = documents.select(
+        F.struct(*rest).alias("document"), F.col(tokens_column).alias("tokens"), draw.alias("draw"), *(c.alias(k) for k, c in keys.items())
+    )
+    cells = rows.filter("tokens > 0").groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
     raked = raked_cells(work.keep(cells), exponents, work)
     everything = Window.partitionBy()
     weight = F.col("share") * F.sum("tokens").over(everything) / F.col("tokens")
     weights = raked.select(*keys, weight.alias("weight")).withColumn("top", F.max("weight").over(everything))
     weights = bounded_broadcast(work.keep(weights))
 
-    has_tokens = F.coalesce(F.col(tokens_column) > 0, F.lit(False))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(2**40)) / 2**40
-    return (
-        rows.join(weights, list(keys), "left")
-        .withColumn("probability", F.when(has_tokens, F.col("weight") / F.col("top")).otherwise(1.0))
-        .withColumn("weight", F.when(has_tokens, F.col("weight")).otherwise(1.0))
-        .withColumn("sampled", draw < F.col("probability"))
-        .drop("top", *keys)
+    has_tokens = F.coalesce(F.col("tokens") > 0, F.lit(False))
+    probability = F.when(has_tokens, F.col("weight") / F.col("top")).otherwise(1.0)
+    return rows.join(weights, list(keys), "left").select(
+        "document.*",
+        F.when(has_tokens, F.col("weight")).otherwise(1.0).alias("weight"),
+        probability.alias("probability"),
+        (F.col("draw") < probability).alias("sampled"),
     )

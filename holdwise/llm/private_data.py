@@ -11,9 +11,11 @@ probabilities decides which candidates to report.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +80,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, tuple[int, ...]]]:
     """Other spans that may be private, each with its kind and the labelers' votes.
 
-    Votes are 1 for private, -1 for harmless and 0 for no opinion.
+    ``taken`` holds spans that are reported anyway, by start.  Votes are 1 for
+    private, -1 for harmless and 0 for no opinion.
     """
     out = []
     if not _DIGIT.search(text):
         return out
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, b, _ in taken), max)]
     for m in _CANDIDATE.finditer(text):
         own, (start, end) = m[0], m.span()
         digits = sum(c.isdigit() for c in own)
-        if digits < 4 or any(a < end and start < b for a, b, _ in taken):
+        if digits < 4 or reach[bisect_left(starts, end)] > start:
             continue
         before = text[max(0, start - 24) : start]
         cue, plain = _CUE.search(before), own.lower()
@@ -200,14 +204,27 @@ def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
-def find_private_data(
-    documents: DataFrame, classifier: SpanClassifier, text_column: str = "text", redact: bool = False
-) -> DataFrame:
-    """Add ``spans`` to each row, and with ``redact`` replace them in the text.
+def redact_private_data(documents: DataFrame, classifier: SpanClassifier, text_column: str = "text") -> DataFrame:
+    """Replace each span that ``find_private_data`` reports by its kind, as in ``[EMAIL]``.
+
+    All rows and all other columns are returned as they are.
+    """
+    place = documents.columns.index(text_column)
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t and redacted(t, private_spans(t, classifier)) for t in batch.column(place).to_pylist()]
+            yield batch.set_column(place, text_column, pa.array(texts, batch.column(place).type))
+
+    return documents.mapInArrow(cleaned, documents.schema)
+
+
+def find_private_data(documents: DataFrame, classifier: SpanClassifier, text_column: str = "text") -> DataFrame:
+    """Add ``spans`` to each row.
 
     ``spans`` lists ``(start, end, kind)`` in code points, end exclusive, by
     start and then kind.  Whole texts are searched; a null or empty text has no
-    spans and stays as it is.  Other columns are passed on, but an existing
+    spans.  Other columns are passed on, but an existing
     ``spans`` column is replaced.  Repeated rows are treated alike.
     """
     rows = documents.select(*(c for c in documents.columns if c.lower() != "spans"))
@@ -218,13 +235,8 @@ def find_private_data(
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(place).to_pylist()
-            spans = [private_spans(text or "", classifier) for text in texts]
-            columns = batch.columns
-            if redact:
-                changed = [redacted(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
-                columns[place] = pa.array(changed, batch.column(place).type)
+            spans = [private_spans(text or "", classifier) for text in batch.column(place).to_pylist()]
             named = [[{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in own] for own in spans]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(named, span_type)], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(named, span_type)], names)
 
     return rows.mapInArrow(searched, schema)

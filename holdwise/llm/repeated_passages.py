@@ -194,15 +194,16 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: s
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept``
     is the rest of the text in bytes.  Strings are looked up in the texts as
-    given and never reach across documents.  Ids must be unique and not null.
-    Null texts count as empty, texts under 50 bytes are kept whole, other
-    columns are ignored, and an empty table gives no rows.
+    given and never reach across documents.  Null texts count as empty and texts under 50
+    bytes are kept whole.  Rows that repeat an id take nothing from each other.
+    A row without an id is before no other and after none: it is kept whole.
+    Other columns are ignored, and an empty table gives no rows.
 
     A string that many documents share is sent once per pack, so the busiest
     task gets no more of it than there are packs.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    packs = work.keep(rows.mapInArrow(_packed, "pack long, ids binary, sizes binary, bytes long, data binary"))
+    packs = work.keep(rows.filter("id is not null").mapInArrow(_packed, "pack long, ids binary, sizes binary, bytes long, data binary"))
     buckets = (packs.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1
 
     def send_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,4 +261,6 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: s
             yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*out, strict=True))], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     answered = packs.join(asked, "pack").join(found, "pack", "left")
-    return answered.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    text, none = F.coalesce("text", F.lit(b"")), F.lit(0).cast("long")
+    unnamed = rows.filter("id is null").select("id", F.octet_length(text).cast("long"), none, none, text)
+    return answered.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").union(unnamed)

@@ -80,10 +80,11 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow",
     order = F.struct(F.length("rule"), "host_length", F.col("rule_action") == "block", "rule", "rule_action")
     judged = fitting.filter("digest = rule_digest").groupBy("judged_url").agg(F.max(order).alias("won"))
     rest = [c for c in pages.columns if c.lower() not in {"host", "path", "rule", "verdict"}]
-    return pages.join(judged, url == F.col("judged_url"), "left").select(
-        *(pages[c] for c in rest),
-        F.coalesce(host, F.lit("")).alias("host"),
-        F.coalesce(path, F.lit("")).alias("path"),
+    given = pages.select(F.struct(*rest).alias("page"), url.alias("judged_url"), host.alias("host"), path.alias("path"))
+    return given.join(judged, "judged_url", "left").select(
+        "page.*",
+        F.coalesce("host", F.lit("")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
         F.col("won.rule").alias("rule"),
         F.coalesce("won.rule_action", F.lit(default)).alias("verdict"),
     )
