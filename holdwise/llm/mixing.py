@@ -2,11 +2,14 @@
 
 Token counts per combination of source, language and topic are raked until
 their sums meet the target share of every source, language and topic; each
-document is then sampled with the probability that its combination needs.
+document is then sampled with the probability that its combination needs for a
+sample of a given size.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,12 @@ TOPIC_WORDS = {
     "tables": r" \| ",
 }
 PASSES_PER_WRITE, TOLERANCE, MOST_WRITES = 4, 1e-4, 10
+#: Share of all tokens that a sample holds.
+KEPT_SHARE = 0.9
+#: Misses of a target that are logged one by one, the largest first.
+LOGGED = 20
+
+_log = logging.getLogger(__name__)
 
 
 def topic_of(text: Column) -> Column:
@@ -74,6 +83,33 @@ def raked_cells(cells: DataFrame, exponents: dict[str, float], work: Workspace)
     return raked
 
 
+def _log_misses(misses: DataFrame, reason: str, work: Workspace) -> None:
+    """Log the largest misses by ``gap``, their relative distance from the target; the workspace keeps all."""
+    misses = work.keep(misses)
+    if n := misses.count():
+        _log.warning("%d targets are missed, as %s; all are listed in %s", n, reason, f"{work.path}/{work.count:03d}")
+        for row in misses.orderBy(F.abs("gap").desc()).limit(LOGGED).collect():
+            _log.warning("%s: %+.2f%%", ", ".join(f"{k} {v}" for k, v in row.asDict().items() if k != "gap"), 100 * row.gap)
+
+
+def sampled_cells(cells: DataFrame, kept_share: float) -> DataFrame:
+    """Add ``probability`` and ``reached`` to rows of ``tokens`` and ``weight`` per cell.
+
+    All weights are scaled alike and capped at 1, so that the expected sample
+    holds ``kept_share`` of the tokens.  With the cells in order of falling
+    weight, each possible number of capped cells gives a scale; the largest of
+    these is the one that holds.
+    """
+    everything = Window.partitionBy()
+    falling = Window.orderBy(F.desc("weight"))
+    above = F.coalesce(F.sum("tokens").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("tokens") * F.col("weight")).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    scale = (F.lit(kept_share) * F.sum("tokens").over(everything) - above) / rest
+    scaled = cells.withColumn("scale", scale).withColumn("scale", F.max("scale").over(everything))
+    probability = F.least(F.lit(1.0), F.col("scale") * F.col("weight"))
+    return scaled.withColumn("probability", probability).withColumn("reached", F.col("probability") / (kept_share * F.col("weight"))).drop("scale")
+
+
 def mix_to_targets(
     documents: DataFrame,
     exponents: dict[str, float],
@@ -81,22 +117,26 @@ def mix_to_targets(
     id_column: str = "doc_id",
     tokens_column: str = "n_words",
     seed: int = 0,
+    kept_share: float = KEPT_SHARE,
 ) -> DataFrame:
-    """Add ``weight``, ``probability`` and ``sampled`` to each row.
+    """Add ``weight``, ``probability``, ``reached`` and ``sampled`` to each row.
 
     ``exponents`` names the columns to balance and how strongly.  ``weight`` is
     the raked over the actual share of the row's combination of values;
-    ``probability`` is that over the largest weight, so the scarcest
-    combination is taken whole and the expected tokens of the sample meet all
-    targets.  The draw depends only on the seed and the id, so equal ids are
+    ``probability`` is that scaled so that the expected sample holds
+    ``kept_share`` (above 0, at most 1) of all tokens, whatever the rarest value is.
+    Combinations too scarce for their target are taken whole, once, and the
+    others fill their place: ``reached`` is the expected share of the row's
+    combination in the sample over its target, and combinations that stay below
+    it are logged.  The draw depends only on the seed and the id, so equal ids are
     drawn alike and a repeated run gives the same sample.
 
     Nulls in a balanced column form a value of their own.  Rows without tokens
-    carry no weight in the mix: they get weight 1 and are always sampled.
+    carry no weight in the mix: they get weight 1, reach their target and are always sampled.
     Existing columns of the added names are replaced.  An empty table gives no
     rows.
     """
-    added = {"weight", "probability", "sampled"}
+    added = {"weight", "probability", "reached", "sampled"}
     rest = [c for c in documents.columns if c.lower() not in added]
     keys = {_cell(d): F.coalesce(F.col(d).cast("string"), F.lit("\0")) for d in exponents}
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(2**40)) / 2**40
@@ -107,14 +147,14 @@ def mix_to_targets(
     raked = raked_cells(work.keep(cells), exponents, work)
     everything = Window.partitionBy()
     weight = F.col("share") * F.sum("tokens").over(everything) / F.col("tokens")
-    weights = raked.select(*keys, weight.alias("weight")).withColumn("top", F.max("weight").over(everything))
-    weights = bounded_broadcast(work.keep(weights))
+    weights = work.keep(sampled_cells(raked.select(*keys, "tokens", weight.alias("weight")), kept_share))
+    named = [F.nullif(F.col(_cell(d)), F.lit("\0")).alias(d) for d in exponents]
+    scarce = weights.filter(F.col("reached") < 1 - TOLERANCE).select(*named, (F.col("reached") - 1).alias("gap"))
+    _log_misses(scarce, "these combinations have too few documents", work)
+    weights = bounded_broadcast(weights.drop("tokens"))
 
     has_tokens = F.coalesce(F.col("tokens") > 0, F.lit(False))
-    probability = F.when(has_tokens, F.col("weight") / F.col("top")).otherwise(1.0)
+    of_cell = {c: F.when(has_tokens, F.col(c)).otherwise(1.0) for c in ("weight", "probability", "reached")}
     return rows.join(weights, list(keys), "left").select(
-        "document.*",
-        F.when(has_tokens, F.col("weight")).otherwise(1.0).alias("weight"),
-        probability.alias("probability"),
-        (F.col("draw") < probability).alias("sampled"),
+        "document.*", *(c.alias(name) for name, c in of_cell.items()), (F.col("draw") < of_cell["probability"]).alias("sampled")
     )
