@@ -9,6 +9,7 @@ sample of a given size.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,36 @@ def _cell(dimension: str) -> str:
     return f"cell_{dimension}"
 
 
+def _log_misses(misses: DataFrame, reason: str, work: Workspace) -> None:
+    """Log the largest misses by ``gap``, their relative distance from the target; the workspace keeps all."""
+    misses = work.keep(misses)
+    if n := misses.count():
+        _log.warning("%d targets are missed, as %s; all are listed in %s", n, reason, f"{work.path}/{work.count:03d}")
+        for row in misses.orderBy(F.abs("gap").desc()).limit(LOGGED).collect():
+            _log.warning("%s: %+.2f%%", ", ".join(f"{k} {v}" for k, v in row.asDict().items() if k != "gap"), 100 * row.gap)
+
+
+def _gaps(raked: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Relative distance of each value's sum from its target, for all dimensions."""
+    gaps = [
+        raked.groupBy(F.lit(d).alias("dimension"), F.nullif(F.col(_cell(d)), F.lit("\0")).alias("value")).agg(
+            (F.sum("share") / F.first(f"target_{d}") - 1).alias("gap")
+        )
+        for d in dimensions
+    ]
+    return reduce(DataFrame.union, gaps)
+
+
 def raked_cells(cells: DataFrame, exponents: dict[str, float], work: Workspace) -> DataFrame:
     """Add ``share``, the raked share of all tokens, to rows of ``tokens`` per cell.
 
     The target of each value of a dimension is its share of the tokens raised
     to the dimension's exponent, then normalised: 1 keeps the mix, 0 makes all
     values equal.  Passes over the dimensions go on until every sum is within
-    the tolerance of its target.
+    the tolerance of its target, or 40 times.  Targets can contradict each
+    other: where a language occurs only in a source that has no other language,
+    both have the same sum but may have different targets, which no number of
+    passes meets.  The gaps that remain are then logged by dimension and value.
     """
     everything = Window.partitionBy()
     own = {d: Window.partitionBy(_cell(d)) for d in exponents}
@@ -74,24 +98,13 @@ def raked_cells(cells: DataFrame, exponents: dict[str, float], work: Workspace)
             for d, window in own.items():
                 raked = raked.withColumn("share", F.col("share") * F.col(f"target_{d}") / F.sum("share").over(window))
         raked = work.keep(raked)
-        off = [raked.groupBy(_cell(d)).agg(F.abs(F.sum("share") / F.first(f"target_{d}") - 1).alias("off")) for d in exponents]
-        worst = off[0]
-        for one in off[1:]:
-            worst = worst.union(one)
-        if (worst.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
-            break
+        gaps = _gaps(raked, list(exponents))
+        if (gaps.agg(F.max(F.abs("gap"))).first()[0] or 0.0) <= TOLERANCE:
+            return raked
+    _log_misses(gaps.filter(F.abs("gap") > TOLERANCE), "the targets contradict each other or need more passes", work)
     return raked
 
 
-def _log_misses(misses: DataFrame, reason: str, work: Workspace) -> None:
-    """Log the largest misses by ``gap``, their relative distance from the target; the workspace keeps all."""
-    misses = work.keep(misses)
-    if n := misses.count():
-        _log.warning("%d targets are missed, as %s; all are listed in %s", n, reason, f"{work.path}/{work.count:03d}")
-        for row in misses.orderBy(F.abs("gap").desc()).limit(LOGGED).collect():
-            _log.warning("%s: %+.2f%%", ", ".join(f"{k} {v}" for k, v in row.asDict().items() if k != "gap"), 100 * row.gap)
-
-
 def sampled_cells(cells: DataFrame, kept_share: float) -> DataFrame:
     """Add ``probability`` and ``reached`` to rows of ``tokens`` and ``weight`` per cell.
 
