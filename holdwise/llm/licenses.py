@@ -3,6 +3,13 @@
 A text is cut into sentences, each is normalised and mapped to the id of a
 known licence sentence, and the sequence of ids found is matched against the
 ordered sentence sequences that make up each licence notice.
+
+Covered are "All rights reserved", also in French, German and Spanish, and the
+usual notices and short forms ("Licensed under the ...") of MIT, MIT-0, ISC,
+0BSD, BSD with 2, 3 and 4 clauses, Apache 2.0, GPL 2 and 3, LGPL 2, 2.1 and 3,
+AGPL 3, MPL 1.1 and 2.0, EPL 1.0 and 2.0, Boost 1.0, Zlib, Unlicense, CC0 and
+all six Creative Commons licences in versions 2.0 to 4.0.  Other licences,
+notices in other words and the full texts of long licences are not recognised.
 """
 
 from __future__ import annotations
@@ -12,11 +19,83 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_RESERVED = ("All rights reserved.", "Tous droits réservés.", "Alle Rechte vorbehalten.", "Todos los derechos reservados.")
+
+#: Names of licences in short forms, without "License" at their end.
+_SHORT_NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("MIT",),
+    "ISC": ("ISC",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache 2", "Apache Version 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "BSD 2-Clause \"Simplified\""),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "BSD 3-Clause \"New\" or \"Revised\""),
+    "MPL-1.1": ("Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPLv2"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "EPL 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software"),
+    "Zlib": ("zlib",),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal"),
+}
+
+
+def _gnu_notices() -> list[tuple[str, tuple[str, ...]]]:
+    """Notices and short forms of the GNU licences, for one version only and with later ones."""
+    out = []
+    for short, kind, version in (
+        ("GPL", "General", "2"),
+        ("GPL", "General", "3"),
+        ("LGPL", "Library General", "2"),
+        ("LGPL", "Lesser General", "2.1"),
+        ("LGPL", "Lesser General", "3"),
+        ("AGPL", "Affero General", "3"),
+    ):
+        full = version if "." in version else f"{version}.0"
+        name, license_name = f"{short}-{full}", f"GNU {kind} Public License"
+        by, later = "as published by the Free Software Foundation", f"either version {version} of the License, or (at your option) any later version"
+        terms = [
+            (f"{name}-or-later", f"{license_name} {by}, {later}."),
+            (f"{name}-only", f"{license_name} {by}, version {version}."),
+            (f"{name}-only", f"{license_name} {by}, version {version} of the License."),
+            (f"{name}-only", f"{license_name} version {version} {by}."),
+            (f"{name}-only", f"{license_name}, version {version}, {by}."),
+        ]
+        for own, term in terms:
+            rest = f"you can redistribute it and/or modify it under the terms of the {term}"
+            out += [(own, (rest,)), *((own, (f"This {work} is free software; {rest}",)) for work in ("program", "library", "software", "file"))]
+        versions = dict.fromkeys((version, full))
+        forms = [f"{license_name}{v}{n}" for v in (", version ", " v", " ") for n in versions]
+        forms += [f"{gnu}{short}{v}{n}" for gnu in ("", "GNU ") for v in (" version ", " v", "v", " ") for n in versions]
+        for form in forms:
+            out += [(f"{name}-only", (f"Licensed under the {form}{end}.",)) for end in ("", " only")]
+            out += [(f"{name}-or-later", (f"Licensed under the {form} {end}.",)) for end in ("or later", "or any later version")]
+    return out
+
+
+def _creative_commons_notices() -> list[tuple[str, tuple[str, ...]]]:
+    """Short forms of the six Creative Commons licences."""
+    out = []
+    for version, port, no_change in (
+        ("2.0", "Generic", "NoDerivs"),
+        ("2.5", "Generic", "NoDerivs"),
+        ("3.0", "Unported", "NoDerivs"),
+        ("4.0", "International", "NoDerivatives"),
+    ):
+        words = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": no_change}
+        for parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            long = f"Creative Commons {'-'.join(words[part] for part in parts.split('-'))} {version}"
+            forms = (f"CC {parts} {version}", f"Creative Commons {parts} {version}", long, f"{long} {port}")
+            out += [(f"CC-{parts}-{version}", (f"Licensed under {form}.",)) for form in forms]
+    return out
+
+
 #: Licence notices as their sentences in order, under their SPDX identifiers.
 NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("MIT", ("Released under the MIT License.",)),
-    ("MIT", ("Licensed under the MIT License.",)),
-    ("MIT", ("This project is licensed under the terms of the MIT license.",)),
+    *((ALL_RIGHTS_RESERVED, (phrase,)) for phrase in _RESERVED),
+    *((name, (f"Licensed under the {form} License.",)) for name, forms in _SHORT_NAMES.items() for form in forms),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
     (
         "MIT",
         (
@@ -24,7 +103,6 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         ),
     ),
-    ("Apache-2.0", ("Licensed under the Apache License, Version 2.0.",)),
     (
         "Apache-2.0",
         (
@@ -32,7 +110,6 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         ),
     ),
-    ("GPL-3.0-only", ("This work is licensed under the GNU General Public License, version 3.",)),
     (
         "GPL-3.0-or-later",
         (
@@ -40,10 +117,6 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
             "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
         ),
     ),
-    ("CC-BY-NC-4.0", ("Licensed under CC BY-NC 4.0.",)),
-    ("CC-BY-4.0", ("Licensed under CC BY 4.0.",)),
-    ("CC-BY-4.0", ("This work is licensed under a Creative Commons Attribution 4.0 International License.",)),
-    ("CC-BY-SA-4.0", ("Licensed under CC BY-SA 4.0.",)),
     (
         "BSD-3-Clause",
         (
@@ -61,10 +134,102 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
             "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
         ),
     ),
+    (
+        "BSD-4-Clause",
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+            "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+        ),
+    ),
+    (
+        "MIT-0",
+        (
+            'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.',
+        ),
+    ),
+    (
+        "ISC",
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ),
+    ),
+    (
+        "ISC",
+        (
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ),
+    ),
+    (
+        "0BSD",
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        ),
+    ),
+    (
+        "MPL-1.1",
+        (
+            'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.',
+        ),
+    ),
+    (
+        "MPL-2.0",
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+        ),
+    ),
+    (
+        "EPL-1.0",
+        (
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+        ),
+    ),
+    (
+        "EPL-2.0",
+        (
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        ),
+    ),
+    (
+        "EPL-2.0",
+        (
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
+        ),
+    ),
+    (
+        "BSL-1.0",
+        (
+            'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:',
+        ),
+    ),
+    (
+        "Zlib",
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+        ),
+    ),
+    (
+        "Unlicense",
+        (
+            "This is free and unencumbered software released into the public domain.",
+        ),
+    ),
+    (
+        "CC0-1.0",
+        (
+            "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+        ),
+    ),
 )
 
 _SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
 _NOT_WORD = r"[^\p{L}\p{N}]+"
+#: Normalised short forms; what matters is the licence they name.
+_SHORT_FORM = (
+    r"^(?:(?:[a-z]+ ){1,4}(?:is|are) )?(?:dual )?(?:licen[cs]ed|released|distributed|published|available|made available|shared|provided) under "
+    r"(?:(?:the )?terms (?:and conditions )?of )?(?:the |an? )?(.+?)(?: licen[cs]e)?$"
+)
 
 
 def normalised(sentence: Column) -> Column:
@@ -72,10 +237,17 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), _NOT_WORD, " "))
 
 
+def _essence(sentence: Column) -> Column:
+    """A normalised sentence without the words that vary around a short form or a reservation of rights."""
+    reserved = F.lit(_sentences(_RESERVED[:1])[0])
+    short = F.when(F.contains(sentence, F.lit(" under ")), F.regexp_replace(sentence, _SHORT_FORM, "under $1"))
+    return F.when(F.endswith(sentence, reserved), reserved).otherwise(F.coalesce(short, sentence))
+
+
 def _sentences(notice: tuple[str, ...]) -> list[str]:
-    """Normalised sentences of a notice, cut as texts are."""
+    """Normalised sentences of a notice, cut and reduced as texts are."""
     pieces = re.split(_SENTENCE_END, " ".join(notice))
-    return [re.sub(r"[\W_]+", " ", piece.lower()).strip() for piece in pieces]
+    return [re.sub(_SHORT_FORM, r"under \1", re.sub(r"[\W_]+", " ", piece.lower()).strip()) for piece in pieces]
 
 
 def _pieces(text: Column) -> Column:
@@ -101,10 +273,11 @@ def scan_licenses(
     existing columns of these two names are replaced.  Each row is judged on
     its own, so nothing is shuffled.
     """
-    sentences = {s: k for k, s in enumerate(dict.fromkeys(s for _, own in notices for s in _sentences(own)))}
+    rules = [(name, _sentences(own)) for name, own in notices]
+    sentences = {s: k for k, s in enumerate(dict.fromkeys(s for _, own in rules for s in own))}
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     longest = max(map(len, sentences))
-    found = F.transform(_pieces(F.col(text_column)), normalised)
+    found = F.transform(F.transform(_pieces(F.col(text_column)), normalised), _essence)
     found = F.filter(found, lambda s: F.length(s).between(1, longest))
     found = F.filter(F.transform(found, lambda s: F.element_at(known, s)), F.isnotnull)
     sequence = F.concat(F.lit(" "), F.array_join(F.transform(found, lambda k: F.concat(k.cast("string"), F.lit("; "))), " "))
@@ -112,12 +285,16 @@ def scan_licenses(
     rest = [c for c in documents.columns if c.lower() not in {"licenses", "n_license_sentences"}]
     scanned = documents.select(F.struct(*rest).alias("document"), F.coalesce(sequence, F.lit(" ")).alias("sentence_sequence"))
     left, names = F.col("sentence_sequence"), []
-    for name, own in sorted(notices, key=lambda notice: -len(_sentences(notice[1]))):
-        rule = " " + " ".join(f"{sentences[s]}; " for s in _sentences(own))
-        names.append(F.when(F.contains(left, F.lit(rule)), F.lit(name)))
-        left = F.replace(left, F.lit(rule), F.lit(" "))
+    for name, own in sorted((rule for rule in rules if len(rule[1]) > 1), key=lambda rule: -len(rule[1])):
+        ids = " " + " ".join(f"{sentences[s]}; " for s in own)
+        names.append(F.when(F.contains(left, F.lit(ids)), F.lit(name)))
+        left = F.replace(left, F.lit(ids), F.lit(" "))
+    alone = {str(sentences[own[0]]): name for name, own in rules if len(own) == 1}
+    of_one = F.create_map(*(F.lit(x) for pair in alone.items() for x in pair)) if alone else F.lit(None).cast("map<string,string>")
+    single = F.transform(F.split(left, "; *"), lambda k: F.element_at(of_one, F.trim(k)))
+    names = F.concat(F.array(*names).cast("array<string>"), single)
     return scanned.select(
         "document.*",
-        F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))).alias("licenses"),
+        F.array_sort(F.array_distinct(F.array_compact(names))).alias("licenses"),
         F.regexp_count("sentence_sequence", F.lit(";")).cast("long").alias("n_license_sentences"),
     )
