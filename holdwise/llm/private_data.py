@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, payment cards and phone numbers follow fixed patterns
 and are always reported.  Other candidates, such as access tokens and account
-numbers, are voted on by several unreliable labelers: a pattern, a word list, the
+numbers, values named as passwords and IBANs in groups, are voted on by several unreliable labelers: a pattern, a word list, the
 words before the span and the shape of its characters.  Expectation-maximisation estimates how
 reliable each labeler is, and a classifier trained on the resulting
 probabilities decides which candidates to report.
@@ -34,6 +34,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{9,}+")
 _KNOWN_FORM = re.compile(r"[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+#: Credentials told by how they begin, also inside a longer run.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])")
+_GROUPED_IBAN = re.compile(r"[A-Z]{2}(?<![A-Za-z0-9]..)[0-9]{2}(?:[ \xa0][A-Z0-9]{4}){2,7}(?:[ \xa0][A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_SEPARATOR = re.compile(r"[:=]")
+_NAMED = re.compile(r"(token|secret|passw(or)?d|passphrase|pwd|api[_ -]?key|credentials?)[\"']?\s?$", re.I)
+_PASSWORD = re.compile(r"(passw(or)?d|passphrase|pwd)\W{0,5}$", re.I)
+_VALUE = re.compile(r"""\s{0,2}(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"'&<>]{4,}))""")
 _CUE = re.compile(r"(token|secret|passw(or)?d|pwd|api[_ -]?key|key|credential|account|iban|ssn|passport)\W{0,4}$", re.I)
 _ASSIGNED = re.compile(r"[=:]\s{0,2}[\"']?$")
 #: Parts of long identifiers that are public by nature.
@@ -77,23 +84,59 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
+def _named_values(text: str) -> list[tuple[int, int]]:
+    """Values that follow the name of a credential, as in ``password: ...``."""
+    out, free = [], 0
+    for m in _SEPARATOR.finditer(text):
+        at = m.end()
+        if at > free and _NAMED.search(text[max(0, at - 17) : at - 1]) and (value := _VALUE.match(text, at)):
+            start, free = value.span(value.lastindex)
+            end = free if value.lastindex < 3 else start + len(value[3].rstrip(".,;:)]}"))
+            if end - start >= 4:
+                out.append((start, end))
+    return out
+
+
+def _grouped_ibans(text: str) -> list[tuple[int, int]]:
+    """IBANs printed in groups, without a word after them that only looks like a group."""
+    out = []
+    for m in _GROUPED_IBAN.finditer(text):
+        own = m[0]
+        for size in (len(own), *(k for k in range(len(own) - 1, 13, -1) if own[k].isspace())):
+            plain = "".join(own[:size].split())
+            if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                own = own[:size]
+                break
+        out.append((m.start(), m.start() + len(own)))
+    return out
+
+
+def _apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that overlap none of those taken, which are in order of their start."""
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    return [(a, b) for a, b in spans if reach[bisect_left(starts, b)] <= a]
+
+
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, tuple[int, ...]]]:
     """Other spans that may be private, each with its kind and the labelers' votes.
 
-    ``taken`` holds spans that are reported anyway, by start.  Votes are 1 for
-    private, -1 for harmless and 0 for no opinion.
+    These are values that follow the name of a credential, IBANs in groups, and
+    unbroken runs that hold a known form or at least four digits.  ``taken``
+    holds spans that are reported anyway, by start.  Votes are 1 for private, -1
+    for harmless and 0 for no opinion.
     """
+    runs = [
+        m.span() for m in _CANDIDATE.finditer(text) if sum(map(str.isdigit, m[0])) >= 4 or _KNOWN_FORM.fullmatch(m[0]) or _TOKEN.search(m[0])
+    ]
+    spans: list[tuple[int, int]] = []
+    for proposed in (_named_values(text), _grouped_ibans(text), runs):
+        if proposed:
+            spans += _apart(proposed, sorted([*((a, b) for a, b, _ in taken), *spans]))
     out = []
-    if not _DIGIT.search(text):
-        return out
-    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, b, _ in taken), max)]
-    for m in _CANDIDATE.finditer(text):
-        own, (start, end) = m[0], m.span()
-        digits = sum(c.isdigit() for c in own)
-        if digits < 4 or reach[bisect_left(starts, end)] > start:
-            continue
-        before = text[max(0, start - 24) : start]
-        cue, plain = _CUE.search(before), own.lower()
+    for start, end in sorted(spans):
+        own, before = "".join(text[start:end].split()), text[max(0, start - 24) : start]
+        digits, cue, plain = sum(map(str.isdigit, own)), _CUE.search(before), own.lower()
+        known = _KNOWN_FORM.fullmatch(own) or _TOKEN.search(own) or _PASSWORD.search(before)
         switches = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:]))
         out.append(
             (
@@ -101,10 +144,10 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
                 end,
                 (
                     KINDS.index("account" if digits == len(own) else "secret"),
-                    1 if _KNOWN_FORM.fullmatch(own) else 0,
+                    1 if known else 0,
                     -1 if any(word in plain or word in before.lower() for word in _HARMLESS) else 0,
                     1 if cue else 0 if _ASSIGNED.search(before) else -1,
-                    1 if len(own) >= 16 and switches >= 4 else -1 if switches <= 1 else 0,
+                    1 if len(own) >= 16 and switches >= 4 else -1 if switches <= 1 and not known else 0,
                 ),
             )
         )
