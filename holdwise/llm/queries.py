@@ -6,6 +6,7 @@ Each function takes a session and a folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +14,22 @@ from pyspark.sql import functions as F
 
 from holdwise.llm.bpe import encode_documents, read_encoder
 from holdwise.llm.lattice import near_duplicate_vectors
+from holdwise.llm.lexical_search import rank_documents
 from holdwise.llm.licenses import scan_licenses
 from holdwise.llm.minhash import near_duplicate_groups
 from holdwise.llm.mixing import measured_documents, mix_to_targets
+from holdwise.llm.packing import pack_documents, read_byte_encoder
 from holdwise.llm.private_data import BASE_KINDS, KINDS, find_private_data, fit_span_classifier
 from holdwise.llm.quality_classifier import score_quality
 from holdwise.llm.quality_rules import apply_quality_rules
 from holdwise.llm.repeated_passages import remove_repeated_passages
 from holdwise.llm.url_rules import apply_url_rules
+from holdwise.llm.vector_codes import compress_vectors
 from holdwise.llm.workspace import Workspace
 
 ACCEPTED_SCORE = 0.3
+#: Token that ends each document in a packed sequence.
+END_TOKEN = 2
 #: How strongly sources, languages and topics are balanced; 1 keeps their mix.
 MIX_EXPONENTS = {"source": 0.8, "lang": 0.9, "topic": 1.0}
 URL_RULES = [
@@ -117,3 +123,36 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block verdict of every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return apply_url_rules(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1024 tokens."""
+    encoder = read_byte_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(table(spark, folder, "documents"), encoder, END_TOKEN).select(
+        F.col("id").alias("doc_id"),
+        "piece",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, with the error of its label and a digest of the codebooks."""
+    work = Workspace(spark, "vector-codes")
+    codes, books = compress_vectors(table(spark, folder, "embeddings"), work)
+    codes = work.keep(codes)
+    errors = codes.groupBy(F.col("label").alias("own")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("own"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    work = Workspace(spark, "ranked-documents")
+    found = rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), work)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
