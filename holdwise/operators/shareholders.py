@@ -1,4 +1,4 @@
-"""Studies of who owns and trades what: flows, large holders, common owners, returns."""
+"""Studies of who owns and trades what: flows, large, common, passive and lasting holders, returns."""
 
 from __future__ import annotations
 
@@ -136,3 +136,132 @@ def ownership_and_returns(ownership: DataFrame, monthly: DataFrame) -> DataFrame
             "ret_before", "ret_after",
         )
     )
+
+
+def passive_ownership(filled: DataFrame, fund_registry: DataFrame, master: DataFrame) -> DataFrame:
+    """Ownership of each company by index-tracking and by actively managed funds, together at most 1."""
+    passive = (F.col("style") == "Index") | (F.col("etf_type") == "Passive")
+    funds = fund_registry.select(F.col("fund_id").alias("holder_id"), F.coalesce(passive, F.lit(False)).alias("passive"))
+    by_fund = (
+        filled.filter("source = 'fund' and io_firm is not null")
+        .select("holder_id", "security_id", "quarter", "io_firm")
+        .join(master.select("security_id", "company_id"), "security_id")
+        .groupBy("company_id", "quarter", "holder_id")
+        .agg(F.sum("io_firm").alias("io"))
+    )
+    total = F.greatest(F.col("io_passive") + F.col("io_active"), F.lit(1.0))
+    return (
+        by_fund.join(funds, "holder_id")
+        .groupBy("company_id", "quarter")
+        .agg(
+            F.count_if("passive").alias("n_passive"),
+            F.count_if(~F.col("passive")).alias("n_active"),
+            F.sum(F.when(F.col("passive"), F.col("io")).otherwise(0.0)).alias("io_passive"),
+            F.sum(F.when(F.col("passive"), 0.0).otherwise(F.col("io"))).alias("io_active"),
+        )
+        .select("company_id", "quarter", "n_passive", "n_active", (F.col("io_passive") / total).alias("io_passive"), (F.col("io_active") / total).alias("io_active"))
+    )
+
+
+def shareholder_turnover(adjusted_firm: DataFrame, churn: DataFrame) -> DataFrame:
+    """How often the institutional shareholders of each company trade their portfolios.
+
+    Institutions are ranked by their smoothed churn ratio among all of a
+    quarter; those of the lowest and highest third hold ``io_long`` and
+    ``io_short`` of the company.
+    """
+    level = F.round("cr_ma", 9)
+    quarter = Window.partitionBy("quarter")
+    third = lambda order: 3 * (F.rank().over(quarter.orderBy(order)) - 1) < F.count("*").over(quarter)
+    traders = churn.filter("cr_ma is not null").select("institution_id", "quarter", "cr_ma", third(level).alias("low"), third(level.desc()).alias("high"))
+    io, weighed = F.col("io"), (F.col("io") > 0) & F.col("cr_ma").isNotNull()
+    held_by = lambda own, other: F.coalesce(F.sum(F.when(F.col(own) & ~F.col(other), io)), F.lit(0.0))
+    return (
+        adjusted_firm.select("institution_id", "company_id", "quarter", "io")
+        .join(traders, ["institution_id", "quarter"], "left")
+        .groupBy("company_id", "quarter")
+        .agg(
+            F.sum("io").alias("io"),
+            (F.sum(F.when(weighed, io * F.col("cr_ma"))) / F.sum(F.when(weighed, io))).alias("turnover"),
+            held_by("low", "high").alias("io_long"),
+            held_by("high", "low").alias("io_short"),
+        )
+    )
+
+
+def ownership_cube(adjusted_firm: DataFrame, firm_cap: DataFrame, entities: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Share of each market owned by holders of every country and category, with all subtotals.
+
+    A NULL part stands for all of its values together.  A company belongs to
+    one country and an institution to one country and category.  So rows are
+    first brought to one per company, or one per institution, and the distinct
+    ones are then plain counts.
+    """
+    market, holder = ["sec_country", "isem"], ["inst_country", "cat_institution"]
+    markets, holders = [market, market[1:], []], [holder, holder[:1], holder[1:], []]
+    countries = tiers.select(F.col("iso").alias("sec_country"), "isem")
+    caps = firm_cap.filter("month = 100 * floor(quarter / 100) + 3 * (quarter % 100)").select("company_id", "quarter", "mktcap_usd")
+
+    def totals(rows: DataFrame, keys: list[str], sets: list[list[str]], parts: list[str], *sums: Column) -> DataFrame:
+        """Aggregate for each of ``sets``, apart from rows in which a part itself is missing."""
+        known = [(F.grouping(c) == 1) | F.col(c).isNotNull() for c in parts]
+        flags = [k.alias(f"known_{c}") for k, c in zip(known, parts, strict=True)]
+        found = rows.groupingSets([[*map(F.col, keys + s)] for s in sets], *map(F.col, keys + parts)).agg(*sums, *flags)
+        for c in parts:
+            found = found.filter(f"known_{c}").drop(f"known_{c}")
+        return found
+
+    held = adjusted_firm.join(countries, "sec_country").join(caps, ["company_id", "quarter"])
+    held = held.select("company_id", "institution_id", "quarter", *market, *holder, (F.col("io") * F.col("mktcap_usd")).alias("value"))
+    companies = totals(held, ["quarter", "company_id", *market], holders, holder, F.sum("value").alias("value"))
+    # Holder parts that are NULL by now mean all, so they are keys like others.
+    companies = companies.withColumn("holder", F.struct(*holder)).drop(*holder)
+    value = totals(companies, ["quarter", "holder"], markets, market, F.count("*").alias("n_companies"), F.sum("value").alias("value"))
+    institutions = totals(held, ["quarter", "institution_id", *holder], markets, market, F.count("*").alias("n"))
+    institutions = institutions.withColumn("market", F.struct(*market)).drop(*market)
+    counts = totals(institutions, ["quarter", "market"], holders, holder, F.count("*").alias("n_institutions"))
+
+    firms = entities.select(F.col("entity_id").alias("company_id"), F.col("iso_country").alias("sec_country")).join(countries, "sec_country")
+    size = totals(caps.join(firms, "company_id"), ["quarter"], markets, market, F.sum("mktcap_usd").alias("market_value"))
+    size = size.select("quarter", F.struct(*market).alias("market"), "market_value")
+    return (
+        value.withColumn("market", F.struct(*market))
+        .drop(*market)
+        .join(counts.withColumn("holder", F.struct(*holder)).drop(*holder), ["quarter", "market", "holder"])
+        .join(size, ["quarter", "market"])
+        .select(
+            "quarter", "market.isem", "market.sec_country", "holder.inst_country", "holder.cat_institution", "n_companies",
+            "n_institutions", "value", "market_value", (F.col("value") / F.col("market_value")).alias("io"),
+        )
+    )
+
+
+def firm_year_dataset(
+    annual: DataFrame, blocks: DataFrame, common: DataFrame, turnover: DataFrame, passive: DataFrame, codes: DataFrame, securities: DataFrame
+) -> DataFrame:
+    """One row per company and year: ownership measures and the identifiers of one of its securities.
+
+    Active securities come first, then ordinary shares, then the smallest id.
+    """
+    key = ["company_id", "quarter"]
+    large = blocks.groupBy(*key).agg(F.count("*").alias("n_blocks"), F.sum("io").alias("io_blocks"))
+    names = ["security_id", "isin", "cusip", "sedol", "ticker_region"]
+    rank = [F.coalesce(F.col(c) != v, F.lit(True)).alias(c) for c, v in (("active_flag", 1), ("security_type", "SHARE"))]
+    chosen = (
+        codes.join(securities.select("security_id", *rank), "security_id", "left")
+        .groupBy("company_id")
+        .agg(F.min(F.struct(F.coalesce("active_flag", F.lit(True)), F.coalesce("security_type", F.lit(True)), *names)).alias("best"))
+        .select("company_id", *(f"best.{c}" for c in names))
+    )
+    return (
+        annual.join(large, key, "left")
+        .join(common.select(*key, "io_common"), key, "left")
+        .join(turnover.select(*key, "turnover"), key, "left")
+        .join(passive.select(*key, "io_passive"), key, "left")
+        .join(chosen, "company_id", "left")
+        .select(
+            "company_id", "year", "quarter", "entity_proper_name", "sec_country", "market", "mktcap", "io", "io_dom", "io_for",
+            F.coalesce("n_blocks", F.lit(0)).cast("long").alias("n_blocks"), F.coalesce("io_blocks", F.lit(0.0)).alias("io_blocks"),
+            "io_common", "turnover", "io_passive", *names,
+        )
+    )

@@ -19,13 +19,16 @@ every later stage and query share one computation.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.operators import identifiers, master, ownership, panel, portfolio, prices, quality, reports, shareholders
-from holdwise.operators import estimates, point_in_time
+from holdwise.operators import estimates, names, performance, point_in_time, similarity
 from holdwise.plans.store import TableStore
 from holdwise.sources.tables import Inputs
 
@@ -69,6 +72,9 @@ PUBLISHED: dict[str, tuple[str | None, list[str]]] = {
     "security_identifiers": (None, []),
     "company_security_map": (None, []),
     "company_identifiers": (None, []),
+    "fund_flows": (None, []),
+    "similar_portfolios": ("quarter", ["institution_id", "place"]),
+    "firm_year_dataset": (None, []),
 }
 
 PANEL_STAGES = [
@@ -111,6 +117,20 @@ class HoldingsJob:
     def stage(self, name: str) -> DataFrame:
         return getattr(self, name)()
 
+    def delivered_before(self, moment: datetime.datetime) -> HoldingsJob:
+        """The job as it ran when only report rows loaded before ``moment`` were there.
+
+        Its tables are published in a store of their own.  Prices and master
+        data carry no delivery time, so it reads this job's tables of them.
+        """
+        known = F.col("load_ts") < F.lit(moment)
+        funds, filers = (rows.filter(known) for rows in (self.inputs.fund_holdings, self.inputs.filer_holdings))
+        inputs = replace(self.inputs, fund_holdings=funds, filer_holdings=filers)
+        store = self.store and TableStore(self.spark, f"{self.store.root}/delivered-before-{moment:%Y%m%dT%H%M%S}")
+        earlier = HoldingsJob(self.spark, inputs, self.settings, store)
+        earlier._frames = {name: self.stage(name) for name in ("security_master", "month_end_prices", "firm_market_cap")}
+        return earlier
+
     def build(self, names: list[str]) -> None:
         """Publish (or reuse) every named stage, in dependency order."""
         for name in names:
@@ -517,6 +537,71 @@ class HoldingsJob:
             lambda: shareholders.ownership_and_returns(self.security_ownership(), self.month_end_prices()),
         )
 
+    def passive_ownership(self) -> DataFrame:
+        return self._stage(
+            "passive_ownership",
+            lambda: shareholders.passive_ownership(
+                self.filled_positions(), self.inputs.fund_registry, self.security_master()
+            ),
+        )
+
+    def shareholder_turnover(self) -> DataFrame:
+        return self._stage(
+            "shareholder_turnover",
+            lambda: shareholders.shareholder_turnover(self.adjusted_firm_holdings(), self.churn_moving_average()),
+        )
+
+    def ownership_cube(self) -> DataFrame:
+        i = self.inputs
+        return self._stage(
+            "ownership_cube",
+            lambda: shareholders.ownership_cube(
+                self.adjusted_firm_holdings(), self.firm_market_cap(), i.entity_master, i.country_tiers
+            ),
+        )
+
+    def firm_year_dataset(self) -> DataFrame:
+        return self._stage(
+            "firm_year_dataset",
+            lambda: shareholders.firm_year_dataset(
+                self.annual_firm_ownership(), self.block_holders(), self.common_ownership(), self.shareholder_turnover(),
+                self.passive_ownership(), self.company_identifiers(), self.inputs.sec_coverage,
+            ),
+        )
+
+    # -- portfolio studies -----------------------------------------------------
+    def similar_portfolios(self) -> DataFrame:
+        return self._stage("similar_portfolios", lambda: similarity.similar_portfolios(self.holdings_panel()))
+
+    def portfolio_returns(self) -> DataFrame:
+        return self._stage(
+            "portfolio_returns",
+            lambda: performance.portfolio_returns(self.holdings_panel(), self.security_market_cap()),
+        )
+
+    def demand_for_characteristics(self) -> DataFrame:
+        return self._stage(
+            "demand_for_characteristics",
+            lambda: performance.demand_for_characteristics(self.holdings_panel(), self.security_market_cap()),
+        )
+
+    def fund_flows(self) -> DataFrame:
+        return self._stage(
+            "fund_flows", lambda: performance.fund_flows(self.filled_positions(), self.security_market_cap())
+        )
+
+    def flow_pressure(self) -> DataFrame:
+        return self._stage(
+            "flow_pressure",
+            lambda: performance.flow_pressure(self.filled_positions(), self.security_market_cap(), self.fund_flows()),
+        )
+
+    def probable_same_entities(self) -> DataFrame:
+        return self._stage(
+            "probable_same_entities",
+            lambda: names.probable_same_entities(self.security_master(), self.firm_market_cap()),
+        )
+
     # -- quality and estimates -------------------------------------------------
     def stage_audit(self) -> DataFrame:
         i = self.inputs

@@ -8,6 +8,7 @@ Published tables live below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 from collections.abc import Iterable
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.functions.periods import quarter_end
-from holdwise.operators import calendar, master, quality, reports
-from holdwise.streaming.refresh import affected_quarters, delivered_keys, panel_for_quarters, refresh_panel
+from holdwise.operators import calendar, quality
+from holdwise.streaming.overdue import OverdueWatch
+from holdwise.streaming.refresh import refresh_panel
 from holdwise.streaming.upsert import ReportUpsert
 from holdwise.plans import job as stages
 from holdwise.plans.job import HoldingsJob
@@ -388,6 +390,51 @@ def ownership_and_returns(spark: SparkSession, folder: str) -> DataFrame:
     return job_for(spark, folder).ownership_and_returns()
 
 
+def similar_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten institutions whose portfolios overlap most with each institution's, per quarter."""
+    return job_for(spark, folder).similar_portfolios()
+
+
+def probable_same_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that probably are one company listed twice under slightly different names."""
+    return job_for(spark, folder).probable_same_entities()
+
+
+def portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly return of each portfolio beside that of its securities weighted by market value."""
+    return job_for(spark, folder).portfolio_returns()
+
+
+def demand_for_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each portfolio leans towards large companies and past winners."""
+    return job_for(spark, folder).demand_for_characteristics()
+
+
+def flow_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Ownership that funds traded only because their investors paid in or took out money."""
+    return job_for(spark, folder).flow_pressure()
+
+
+def passive_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Ownership of each company by index-tracking and by actively managed funds."""
+    return job_for(spark, folder).passive_ownership()
+
+
+def shareholder_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the institutional shareholders of each company trade their portfolios."""
+    return job_for(spark, folder).shareholder_turnover()
+
+
+def ownership_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each market owned by holders of every country and category, with subtotals."""
+    return job_for(spark, folder).ownership_cube()
+
+
+def firm_year_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per company and year with ownership measures and identifiers; written as a table."""
+    return job_for(spark, folder).firm_year_dataset()
+
+
 def point_in_time_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The holdings panel as known one quarter after each quarter's end, for backtests; written by quarter."""
     return job_for(spark, folder).point_in_time_panel()
@@ -473,6 +520,14 @@ def report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.table()
 
 
+def overdue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch both report tables as streams and return the quarterly reports that did not arrive in time."""
+    job = job_for(spark, folder)
+    watch = OverdueWatch(spark, f"{job.store.root}/overdue", job.settings)
+    watch.run(table_glob(folder, "fund_holdings"), table_glob(folder, "filer_holdings"))
+    return watch.alerts()
+
+
 def panel_quarter_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the live holdings panel with every row delivered so far; return it.
 
@@ -499,61 +554,21 @@ def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
     return path, mark
 
 
-def panel_as_of(spark: SparkSession, folder: str, delivered_before) -> DataFrame:
-    """The holdings panel as it was when only rows loaded before ``delivered_before`` existed."""
-    from dataclasses import replace
-
-    job = job_for(spark, folder)
-    cut = F.col("load_ts") < F.lit(delivered_before)
-    inputs = replace(
-        job.inputs,
-        fund_holdings=job.inputs.fund_holdings.filter(cut),
-        filer_holdings=job.inputs.filer_holdings.filter(cut),
-    )
-    quarters = list(_all_quarters(job.settings))
-    return panel_for_quarters(inputs, job.settings, quarters, delivered_keys(inputs, job.settings))
-
-
-def _all_quarters(settings: Settings):
-    from holdwise.functions.periods import shift_key
-
-    q = settings.first_quarter
-    while q <= settings.last_quarter:
-        yield q
-        q = shift_key(q, 1)
+def sample_close(settings: Settings) -> datetime.datetime:
+    """First instant (UTC) after the last quarter of the sample."""
+    day = quarter_end(settings.last_quarter) + datetime.timedelta(days=1)
+    return datetime.datetime.combine(day, datetime.time(), datetime.timezone.utc)
 
 
 def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows of the run made at the close of the sample whose keys the current panel lacks.
 
-    The earlier run is the panel rebuilt from the rows delivered by the end of
-    the last sample quarter; the rows it had that are gone now are explained by
-    later deliveries (a late report replacing a carried-forward one, an
-    amendment that zeroes or removes a position, a report now cleaned away).
-    Only quarters that the later rows can change differ between the two runs,
-    so the earlier panel is rebuilt for those quarters alone and compared with
-    the same quarter partitions of the current panel.
+    Both runs are published, the earlier one in a store of its own, where it
+    stays readable as ``holdings_panel``.  What it had and the current panel
+    lacks is explained by later deliveries: a late report replacing a
+    carried-forward one, an amendment that removes a position, or a report that
+    is cleaned away now.
     """
-    import datetime
-
-
     job = job_for(spark, folder)
-    close = quarter_end(job.settings.last_quarter) + datetime.timedelta(days=1)
-    cut = F.lit(datetime.datetime.combine(close, datetime.time()))
-    earlier = _delivered_where(job.inputs, F.col("load_ts") < cut)
-    later = _delivered_where(job.inputs, F.col("load_ts") >= cut)
-    late_rows = reports.unify_reports(later.fund_holdings, later.filer_holdings)
-    earlier_keys = delivered_keys(earlier, job.settings)
-    quarters = affected_quarters(late_rows, earlier_keys, delivered_keys(job.inputs, job.settings), job.settings)
-    keys = ["institution_id", "security_id", "quarter"]
-    current = job.holdings_panel()
-    if not quarters:
-        return quality.reconcile_keys(current.limit(0), current, keys)
-    baseline = panel_for_quarters(earlier, job.settings, quarters, earlier_keys)
-    return quality.reconcile_keys(baseline, current.filter(F.col("quarter").isin(*quarters)), keys)
-
-
-def _delivered_where(inputs: Inputs, cond) -> Inputs:
-    from dataclasses import replace
-
-    return replace(inputs, fund_holdings=inputs.fund_holdings.filter(cond), filer_holdings=inputs.filer_holdings.filter(cond))
+    earlier = job.delivered_before(sample_close(job.settings))
+    return quality.reconcile_keys(earlier.holdings_panel(), job.holdings_panel(), ["institution_id", "security_id", "quarter"])

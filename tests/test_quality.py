@@ -1,8 +1,17 @@
 """Quality jobs on made-up rows."""
 
 import datetime as dt
+import time
 
+import duckdb
+from pyspark.sql import functions as F
+
+from holdwise.config import Settings
 from holdwise.operators import quality
+from holdwise.operators.reference import reference_sql
+from holdwise.plans import queries
+from holdwise.sources.schemas import SCHEMAS
+from tests.conftest import assert_same_rows
 
 
 def test_reconcile_lists_rows_whose_keys_are_gone(spark):
@@ -28,20 +37,32 @@ def test_stage_audit_counts_problem_rows(spark):
     assert (p.n_rows, p.n_holders, p.n_null_value, p.n_zero) == (1, None, 1, 1)
 
 
-def test_reconcile_keys_equals_a_full_rebuild_of_the_earlier_panel(spark, data_dir):
-    """Rebuilding only the quarters late rows can change loses no missing key."""
-    import datetime
+def test_reconcile_keys_compares_two_published_panels(spark, data_dir):
+    """The earlier panel equals one that other SQL builds from the rows delivered by the close of the sample."""
+    folder, keys = f"{data_dir}/odd", ["institution_id", "security_id", "quarter"]
+    panels = []
+    for condition in ("load_ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'", "true"):
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for table in SCHEMAS:
+            rows = condition if table in queries.REPORT_TABLES else "true"
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet') WHERE {rows}")
+        panels.append(con.execute(reference_sql("holdings_panel")).fetchall())
+    kept = {row[:3] for row in panels[1]}
+    found = queries.reconcile_keys(spark, folder)
+    assert found.columns[:3] == keys
+    assert_same_rows(found.collect(), [row for row in panels[0] if row[:3] not in kept])
+    job = queries.job_for(spark, folder)
+    earlier = job.delivered_before(queries.sample_close(job.settings))
+    assert_same_rows(earlier.store.read("holdings_panel").select(*found.columns).collect(), panels[0])
 
-    from holdwise.functions.periods import quarter_end
-    from holdwise.plans import queries
-    from tests.conftest import assert_same_rows
 
-    folder = f"{data_dir}/odd"
-    settings = queries.job_for(spark, folder).settings
-    close = quarter_end(settings.last_quarter) + datetime.timedelta(days=1)
-    earlier = queries.panel_as_of(spark, folder, datetime.datetime.combine(close, datetime.time()))
-    current = queries.holdings_panel(spark, folder)
-    brute = quality.reconcile_keys(earlier, current, ["institution_id", "security_id", "quarter"])
-    fast = queries.reconcile_keys(spark, folder)
-    assert fast.columns == brute.columns
-    assert_same_rows(fast.collect(), brute.collect())
+def test_the_sample_closes_at_midnight_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        close = spark.range(1).select(F.unix_seconds(F.lit(queries.sample_close(Settings())))).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert close == 1_704_067_200
