@@ -8,17 +8,21 @@ Covered are "All rights reserved", also in French, German and Spanish, and the
 usual notices and short forms ("Licensed under the ...") of MIT, MIT-0, ISC,
 0BSD, BSD with 2, 3 and 4 clauses, Apache 2.0, GPL 2 and 3, LGPL 2, 2.1 and 3,
 AGPL 3, MPL 1.1 and 2.0, EPL 1.0 and 2.0, Boost 1.0, Zlib, Unlicense, CC0 and
-all six Creative Commons licences in versions 2.0 to 4.0.  Other licences,
-notices in other words and the full texts of long licences are not recognised.
+all six Creative Commons licences in versions 2.0 to 4.0, as plain text or in
+the comments of source code, and their SPDX-License-Identifier tags.  Other
+licences, notices in other words and the full texts of long licences are not
+recognised.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TAG = "SPDX-License-Identifier"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _RESERVED = ("All rights reserved.", "Tous droits réservés.", "Alle Rechte vorbehalten.", "Todos los derechos reservados.")
 
@@ -90,12 +94,21 @@ def _creative_commons_notices() -> list[tuple[str, tuple[str, ...]]]:
     return out
 
 
+def _tags() -> list[tuple[str, tuple[str, ...]]]:
+    """Identifiers as tags name them; GNU ones without an ending are the older form of ``-only``."""
+    gnu = dict.fromkeys(name for name, _ in _gnu_notices())
+    others = [*_SHORT_NAMES, *dict.fromkeys(name for name, _ in _creative_commons_notices()), "MIT-0", "0BSD", "BSD-4-Clause"]
+    older = [(name, name.removesuffix("-only")) for name in gnu if name.endswith("-only")]
+    return [(name, (f"{_TAG} {tag}",)) for name, tag in [*((name, name) for name in (*others, *gnu)), *older]]
+
+
 #: Licence notices as their sentences in order, under their SPDX identifiers.
 NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
     *((ALL_RIGHTS_RESERVED, (phrase,)) for phrase in _RESERVED),
     *((name, (f"Licensed under the {form} License.",)) for name, forms in _SHORT_NAMES.items() for form in forms),
     *_gnu_notices(),
     *_creative_commons_notices(),
+    *_tags(),
     (
         "MIT",
         (
@@ -107,7 +120,6 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
         "Apache-2.0",
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-            "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         ),
     ),
     (
@@ -224,12 +236,26 @@ NOTICES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 _SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
+#: Marks that begin the lines of a comment.
+_COMMENT_MARKS = r"(?m)^[ \t]*(?:/?\*+/?|#+|//+|--+|;+|%+|<!--+)[ \t]*"
+#: Ends of lines where a sentence ends without a full stop: after a copyright line, and before the usual openings.
+_LINE_BREAK = (
+    r"(?<=\n|^)((?:Copyright|\([cC]\)|©)[^\n]*)\n"
+    r"|\n(?=(?:Licensed under|Permission (?:is|to)|Redistribution and use|This (?:program|library|software|file|project|Source Code Form)) )"
+)
+#: Every known sentence has one of these, so a text without them is not cut at all.
+_HINTS = (
+    "licen", "under ", "permission", "redistribution", "warranty", "public domain", "neither the name",
+    "reserve", "réservés", "reservados", "vorbehalten",
+)
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 #: Normalised short forms; what matters is the licence they name.
 _SHORT_FORM = (
     r"^(?:(?:[a-z]+ ){1,4}(?:is|are) )?(?:dual )?(?:licen[cs]ed|released|distributed|published|available|made available|shared|provided) under "
-    r"(?:(?:the )?terms (?:and conditions )?of )?(?:the |an? )?(.+?)(?: licen[cs]e)?$"
+    r"(?:(?:the )?terms (?:and conditions )?of )?(?:the |an? )?(.+?)(?: licen[cs]e)?(?: (?:see|unless|except where) .*)?$"
 )
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+_HOLDER = r"^neither the name of .+? nor the names of (?:its|any) contributors"
 
 
 def normalised(sentence: Column) -> Column:
@@ -241,7 +267,8 @@ def _essence(sentence: Column) -> Column:
     """A normalised sentence without the words that vary around a short form or a reservation of rights."""
     reserved = F.lit(_sentences(_RESERVED[:1])[0])
     short = F.when(F.contains(sentence, F.lit(" under ")), F.regexp_replace(sentence, _SHORT_FORM, "under $1"))
-    return F.when(F.endswith(sentence, reserved), reserved).otherwise(F.coalesce(short, sentence))
+    named = F.when(F.startswith(sentence, F.lit("neither the name of ")), F.regexp_replace(sentence, _HOLDER, _ANY_HOLDER))
+    return F.when(F.endswith(sentence, reserved), reserved).otherwise(F.coalesce(short, named, sentence))
 
 
 def _sentences(notice: tuple[str, ...]) -> list[str]:
@@ -251,13 +278,18 @@ def _sentences(notice: tuple[str, ...]) -> list[str]:
 
 
 def _pieces(text: Column) -> Column:
-    """Sentences of a text in order, each followed by its lines if it has several."""
-    return F.flatten(
+    """Sentences of a text in order, each followed by its lines if it has several, then its tags."""
+    plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, ""), _LINE_BREAK, "$1\n\n")
+    sentences = F.flatten(
         F.transform(
-            F.split(text, _SENTENCE_END),
+            F.split(plain, _SENTENCE_END),
             lambda s: F.when(F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s)),
         )
     )
+    expressions = F.regexp_extract_all(text, F.lit(_TAG + r":[ \t]*([\w.+() \t-]+)"), F.lit(1))
+    names = F.flatten(F.transform(expressions, lambda e: F.split(F.regexp_replace(e, r"\+", "-or-later"), r"[\s()]+")))
+    tags = F.transform(names, lambda name: F.concat(F.lit(f"{_TAG} "), name))
+    return F.concat(sentences, F.when(F.contains(text, F.lit(_TAG)), tags).otherwise(F.array().cast("array<string>")))
 
 
 def scan_licenses(
@@ -277,7 +309,11 @@ def scan_licenses(
     sentences = {s: k for k, s in enumerate(dict.fromkeys(s for _, own in rules for s in own))}
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     longest = max(map(len, sentences))
-    found = F.transform(F.transform(_pieces(F.col(text_column)), normalised), _essence)
+    text = F.col(text_column)
+    if all(any(hint in s for hint in _HINTS) for s in sentences):
+        lowered = F.lower(text)
+        text = F.when(reduce(Column.__or__, (F.contains(lowered, F.lit(hint)) for hint in _HINTS)), text)
+    found = F.transform(F.transform(_pieces(text), normalised), _essence)
     found = F.filter(found, lambda s: F.length(s).between(1, longest))
     found = F.filter(F.transform(found, lambda s: F.element_at(known, s)), F.isnotnull)
     sequence = F.concat(F.lit(" "), F.array_join(F.transform(found, lambda k: F.concat(k.cast("string"), F.lit("; "))), " "))
