@@ -165,8 +165,11 @@ def near_duplicate_vectors(
 
     hashed = classes.select(F.col("class_id").alias("id"), "size", "label", "vector")
     schema = f"id long, size long, label long, vector {classes.schema['vector'].dataType.simpleString()}, cells array<long>"
-    hashed = hashed.mapInArrow(_with_cells, schema).drop("label")
-    dealt = meet_in_blocks(work.keep(hashed.withColumn("key", F.explode(F.array_distinct("cells")))))
+    hashed = work.keep(hashed.mapInArrow(_with_cells, schema).drop("label"))
+    # Ids and cells meet first, so that only vectors with company in a cell are sent there.
+    placed = hashed.select("id", F.explode(F.array_distinct("cells")).alias("key"))
+    shared = placed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    dealt = meet_in_blocks(work.keep(placed.join(shared, "key")).join(hashed, "id"))
     found = work.keep(dealt.mapInArrow(_linked(least_cosine), "id long, n long, reached long"))
 
     counts = found.groupBy(F.col("id").alias("class_id")).agg(F.sum("n").alias("n"))
