@@ -1,9 +1,10 @@
 """Personal data and credentials in texts, found by weakly supervised labelers.
 
 E-mail and IP addresses, payment cards and phone numbers follow fixed patterns
-and are always reported.  Other candidates, such as access tokens and account
-numbers, values named as passwords and IBANs in groups, are voted on by several unreliable labelers: a pattern, a word list, the
-words before the span and the shape of its characters.  Expectation-maximisation estimates how
+and are always reported.  Other candidates, such as access tokens, values named as
+passwords, account numbers of eight digits or more and IBANs, are voted on by
+several unreliable labelers: a pattern, a word list, the words before the span
+and the shape of its characters.  Expectation-maximisation estimates how
 reliable each labeler is, and a classifier trained on the resulting
 probabilities decides which candidates to report.
 """
@@ -32,8 +33,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{9,}+")
-_KNOWN_FORM = re.compile(r"[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{8,}+")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_KNOWN_FORM = re.compile(rf"[0-9a-f]{{32,}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|sk-[A-Za-z0-9_-]{{20,}}|{_IBAN.pattern}")
 #: Credentials told by how they begin, also inside a longer run.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])")
 _GROUPED_IBAN = re.compile(r"[A-Z]{2}(?<![A-Za-z0-9]..)[0-9]{2}(?:[ \xa0][A-Z0-9]{4}){2,7}(?:[ \xa0][A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -143,7 +145,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
                 start,
                 end,
                 (
-                    KINDS.index("account" if digits == len(own) else "secret"),
+                    KINDS.index("account" if digits == len(own) or _IBAN.fullmatch(own) else "secret"),
                     1 if known else 0,
                     -1 if any(word in plain or word in before.lower() for word in _HARMLESS) else 0,
                     1 if cue else 0 if _ASSIGNED.search(before) else -1,
@@ -250,7 +252,8 @@ def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
 def redact_private_data(documents: DataFrame, classifier: SpanClassifier, text_column: str = "text") -> DataFrame:
     """Replace each span that ``find_private_data`` reports by its kind, as in ``[EMAIL]``.
 
-    All rows and all other columns are returned as they are.
+    All rows and all other columns are returned as they are.  Null and empty
+    texts stay so, long ones are searched whole, and repeated rows are treated alike.
     """
     place = documents.columns.index(text_column)
 

@@ -67,7 +67,11 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *map(count, KINDS), F.sha2(_digest(base), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_digest(base), 256).alias("base_sha256"),
+        _digest(F.col("spans")).alias("spans"),
+        *(count(kind) for kind in KINDS if kind not in BASE_KINDS),
     )
 
 
