@@ -18,10 +18,10 @@ from holdwise.llm.text_columns import n_words
 from holdwise.llm.workspace import Workspace
 from holdwise.session import bounded_broadcast
 
-#: Words that decide a text's topic; the first topic with one of them applies.
+#: Words that decide a text's topic; the first topic with one of them applies.  What stands for redacted data counts too.
 TOPIC_WORDS = {
     "licensing": r"(?i)\blicen[cs]ed? |\bcopyright\b",
-    "contact": r"@|\+[0-9]",
+    "contact": r"@|\+[0-9]|\[(?:EMAIL|PHONE)\]",
     "tables": r" \| ",
 }
 PASSES_PER_WRITE, TOLERANCE, MOST_WRITES = 4, 1e-4, 10
@@ -69,26 +69,40 @@ def _gaps(raked: DataFrame, dimensions: list[str]) -> DataFrame:
     return reduce(DataFrame.union, gaps)
 
 
-def raked_cells(cells: DataFrame, exponents: dict[str, float], work: Workspace) -> DataFrame:
+def target_shares(cells: DataFrame, dimension: str, exponent: float, wanted: dict[str | None, float]) -> DataFrame:
+    """Target share of the tokens for each value of a dimension.
+
+    Values in ``wanted`` get the share stated there.  The others divide the
+    rest by their tokens raised to the exponent: 1 keeps their mix, 0 makes
+    them equal.  Shares are scaled to a sum of 1, so those of absent values fall to the others.
+    """
+    everything = Window.partitionBy()
+    cell, target = _cell(dimension), f"target_{dimension}"
+    stated = F.lit(None).cast("double")
+    for value, share in wanted.items():
+        stated = F.when(F.col(cell) == F.lit("\0" if value is None else value), F.lit(float(share))).otherwise(stated)
+    sums = cells.groupBy(cell).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("own")).withColumn("stated", stated)
+    rest = F.greatest(1 - F.coalesce(F.sum("stated").over(everything), F.lit(0.0)), F.lit(0.0))
+    others = F.sum(F.when(F.col("stated").isNull(), F.col("own"))).over(everything)
+    shares = sums.withColumn(target, F.coalesce("stated", rest * F.col("own") / others))
+    return shares.select(cell, (F.col(target) / F.sum(target).over(everything)).alias(target))
+
+
+def raked_cells(
+    cells: DataFrame, exponents: dict[str, float], work: Workspace, shares: dict[str, dict[str | None, float]] | None = None
+) -> DataFrame:
     """Add ``share``, the raked share of all tokens, to rows of ``tokens`` per cell.
 
-    The target of each value of a dimension is its share of the tokens raised
-    to the dimension's exponent, then normalised: 1 keeps the mix, 0 makes all
-    values equal.  Passes over the dimensions go on until every sum is within
+    ``target_shares`` gives the target of each value of a dimension, from its
+    exponent and the ``shares`` stated for it.  Passes over the dimensions go on until every sum is within
     the tolerance of its target, or 40 times.  Targets can contradict each
     other: where a language occurs only in a source that has no other language,
     both have the same sum but may have different targets, which no number of
     passes meets.  The gaps that remain are then logged by dimension and value.
     """
-    everything = Window.partitionBy()
     own = {d: Window.partitionBy(_cell(d)) for d in exponents}
     totals = cells.agg(F.sum("tokens").alias("all_tokens"))
-    targets = {
-        d: cells.groupBy(_cell(d)).agg(F.pow(F.sum("tokens"), F.lit(e)).alias(f"target_{d}")).withColumn(
-            f"target_{d}", F.col(f"target_{d}") / F.sum(f"target_{d}").over(everything)
-        )
-        for d, e in exponents.items()
-    }
+    targets = {d: target_shares(cells, d, e, (shares or {}).get(d, {})) for d, e in exponents.items()}
     raked = cells.join(F.broadcast(totals)).withColumn("share", F.col("tokens") / F.col("all_tokens")).drop("all_tokens")
     for d, target in targets.items():
         raked = raked.join(target, _cell(d))
@@ -131,10 +145,13 @@ def mix_to_targets(
     tokens_column: str = "n_words",
     seed: int = 0,
     kept_share: float = KEPT_SHARE,
+    shares: dict[str, dict[str | None, float]] | None = None,
 ) -> DataFrame:
     """Add ``weight``, ``probability``, ``reached`` and ``sampled`` to each row.
 
-    ``exponents`` names the columns to balance and how strongly.  ``weight`` is
+    ``exponents`` names the columns to balance and how strongly, and ``shares``
+    states target shares of single values, as in ``{"source": {"web": 0.3}}``;
+    the key ``None`` stands for nulls.  ``weight`` is
     the raked over the actual share of the row's combination of values;
     ``probability`` is that scaled so that the expected sample holds
     ``kept_share`` (above 0, at most 1) of all tokens, whatever the rarest value is.
@@ -157,7 +174,7 @@ def mix_to_targets(
         F.struct(*rest).alias("document"), F.col(tokens_column).alias("tokens"), draw.alias("draw"), *(c.alias(k) for k, c in keys.items())
     )
     cells = rows.filter("tokens > 0").groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
-    raked = raked_cells(work.keep(cells), exponents, work)
+    raked = raked_cells(work.keep(cells), exponents, work, shares)
     everything = Window.partitionBy()
     weight = F.col("share") * F.sum("tokens").over(everything) / F.col("tokens")
     weights = work.keep(sampled_cells(raked.select(*keys, "tokens", weight.alias("weight")), kept_share))
