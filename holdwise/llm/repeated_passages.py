@@ -1,16 +1,16 @@
 """Removal of passages that repeat across documents, by sorting sampled suffixes.
 
 Each run of overlapping 50-byte strings that share their least-hashed 20-byte
-part forms one segment, so equal strings always lie in segments that carry the
-same part.  Only segments whose part occurs in several documents are sorted.
-Packs of documents send them as front-coded sorted runs, which are merged
-without comparing known prefixes again, and get back which strings occur in a
-smaller document.
+part forms one segment, so equal strings always carry the same part at the same
+place.  Only segments whose part occurs in several documents are exchanged:
+packs of documents send the suffixes that start at the parts as front-coded
+sorted runs, which are merged without comparing known prefixes again.  Common
+prefixes of neighbouring suffixes, and of the reversed texts before the parts,
+then tell exactly which 50-byte strings are equal.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +29,11 @@ WINDOW = LENGTH - PART + 1
 PACK_BYTES = 2 << 20
 #: Text whose sampled strings meet in one task.
 BUCKET_BYTES = 16 << 20
+#: A part with more different surroundings than this is frequent.
+MANY = 64
+#: What a pack learns about each of its parts.
+COMMON, FREQUENT = 1, 2
+NONE_EARLIER = np.iinfo(np.int64).max
 
 _CODES = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -55,15 +60,15 @@ class Pack:
         self.ids, self.sizes = np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int64)
         self.text = zstandard.decompress(data)
         self.data, self.ends = np.frombuffer(self.text, np.uint8), np.cumsum(self.sizes)
-        self.first = self.last = np.zeros(0, np.int64)
+        self.first = self.last = self.middle = np.zeros(0, np.int64)
         self.part = np.zeros(0, np.uint64)
+        self.rolling = RollingHash(self.data)
         if len(self.data) >= LENGTH:
             self._cut()
         self.doc = np.searchsorted(self.ends, self.first, "right")
         self.parts, self.part_place = np.unique(self.part, return_inverse=True)
 
     def _cut(self) -> None:
-        self.rolling = RollingHash(self.data)
         part = self.rolling.of(slice(0, -PART), slice(PART, None))
         least = (part >> np.uint64(32) << np.uint64(32)) | np.arange(len(part), dtype=np.uint64)
         for step in (1, 2, 4, 8, WINDOW - 16):
@@ -78,34 +83,58 @@ class Pack:
         stops = np.append(starts[1:], len(lowest)) - 1
         real = lowest[starts] >= 0
         self.first, self.last = starts[real], stops[real]
-        self.part = part[lowest[self.first]]
+        self.middle = lowest[self.first]
+        self.part = part[self.middle]
 
-    def repeated_inside(self) -> np.ndarray:
-        """Which distinct parts occur in two documents of the pack."""
+    def surroundings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per distinct part: segments here (doubled, plus 1 if two documents have it), and a mark of their texts."""
         low, high = np.full(len(self.parts), len(self.ids)), np.full(len(self.parts), -1)
         np.minimum.at(low, self.part_place, self.doc)
         np.maximum.at(high, self.part_place, self.doc)
-        return low < high
-
-    def segments(self, repeated: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, list[bytes], np.ndarray]]]:
-        """Places of segments with repeated parts, their distinct strings, and those by bucket.
-
-        A distinct string stands for all its copies in the pack and carries the
-        smallest id among them.
-        """
-        places = np.flatnonzero(repeated[self.part_place])
-        if not len(places):
-            return places, places, []
-        first, end = self.first[places], self.last[places] + LENGTH
-        _, one, own = np.unique(self.rolling.of(first, end), return_index=True, return_inverse=True)
-        ids = np.full(len(one), np.iinfo(np.int64).max)
-        np.minimum.at(ids, own, self.ids[self.doc[places]])
-        bucket, runs = (self.part[places[one]] % np.uint64(buckets)).astype(np.int64), []
-        strings = [self.text[a:b] for a, b in zip(first[one].tolist(), end[one].tolist(), strict=True)]
-        for k in np.unique(bucket).tolist():
-            order = sorted(np.flatnonzero(bucket == k).tolist(), key=strings.__getitem__)
-            runs.append((k, np.array(order), [strings[x] for x in order], ids[order]))
-        return places, own, runs
+        _, one = np.unique(self.rolling.of(self.first, self.last + LENGTH), return_index=True)
+        count = np.bincount(self.part_place[one], minlength=len(self.parts))
+        mark = np.zeros(len(self.parts), np.uint64)
+        np.add.at(mark, self.part_place[one], self.rolling.of(self.first[one], self.last[one] + LENGTH))
+        return (np.minimum(count, 127) * 2 + (low < high)).astype(np.uint8), (mark >> np.uint64(56)).astype(np.uint8)
+
+
+class Shared:
+    """The strings that a pack exchanges, in the order in which they are sent.
+
+    These are its segments with common parts.  Segments with frequent parts are
+    taken apart into their 50-byte strings, each with a bucket of its own.  A
+    string stands for all its copies in the pack and has the smallest id among them.
+    """
+
+    def __init__(self, pack: Pack, kinds: np.ndarray, buckets: int) -> None:
+        kind = kinds[pack.part_place]
+        whole, apart = np.flatnonzero(kind == COMMON), np.flatnonzero(kind == FREQUENT)
+        n = pack.last[apart] - pack.first[apart] + 1
+        single = np.repeat(pack.first[apart] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        places = np.concatenate([whole, np.repeat(apart, n)])
+        self.first, self.last = np.concatenate([pack.first[whole], single]), np.concatenate([pack.last[whole], single])
+        self.ids = pack.ids[pack.doc[places]]
+        key = np.concatenate([pack.part[whole], pack.rolling.of(single, single + LENGTH)])
+
+        known: dict[bytes, int] = {}
+        text = pack.text
+        own = [known.setdefault(text[a:b], len(known)) for a, b in zip(self.first.tolist(), (self.last + LENGTH).tolist(), strict=True)]
+        _, one, own = np.unique(np.array(own, np.int64), return_index=True, return_inverse=True)
+        before = (pack.middle[places] - self.first)[one]
+        suffixes = [s[n:] for s, n in zip(known, before.tolist(), strict=True)]
+        order = np.array(sorted(range(len(one)), key=suffixes.__getitem__), np.int64)
+        bucket = (key[one] % np.uint64(buckets)).astype(np.int64)
+        order = order[np.argsort(bucket[order], kind="stable")]
+
+        self.place = np.empty(len(one), np.int64)
+        self.place[order] = np.arange(len(one))
+        self.place = self.place[own]
+        self.least = np.full(len(one), NONE_EARLIER)
+        np.minimum.at(self.least, self.place, self.ids)
+        self.bucket, self.before = bucket[order], before[order]
+        self.suffixes = [suffixes[k] for k in order.tolist()]
+        starts = self.first[one][order]
+        self.prefixes = b"".join([text[a : a + n] for a, n in zip(starts.tolist(), self.before.tolist(), strict=True)])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,59 +163,97 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _answers(row: dict, name: str, kind: type) -> dict[int, np.ndarray]:
-    return {answer["bucket"]: np.frombuffer(answer[name], kind) for answer in row["answers"] or []}
+def _stretches(data: bytes, ends: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``data``, given where they end."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data)])
+
+
+def _by_bucket(pack: int, bucket: np.ndarray, **columns: tuple[bytes, np.ndarray | int]) -> pa.RecordBatch:
+    """One row per bucket from values sorted by bucket; each column comes with the bytes that a value takes."""
+    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))
+    out = {"pack": pa.array(np.full(len(ends), pack)), "bucket": pa.array(bucket[ends - 1])}
+    for name, (data, size) in columns.items():
+        out[name] = _stretches(data, ends * size if isinstance(size, int) else np.cumsum(size)[ends - 1])
+    return pa.RecordBatch.from_pydict(out)
 
 
-def _repeated(row: dict, pack: Pack, buckets: int, answers: dict[int, np.ndarray]) -> np.ndarray:
-    bucket, out = (pack.parts % np.uint64(buckets)).astype(np.int64), np.zeros(len(pack.parts), bool)
-    for k, bits in answers.items():
-        own = np.flatnonzero(bucket == k)
-        out[own] = np.unpackbits(bits, count=len(own)).astype(bool)
-    return out
+def _answers(found: DataFrame, column: str) -> DataFrame:
+    """All answers to a pack, in the order of the buckets."""
+    rows = F.array_sort(F.collect_list(F.struct("bucket", column)))
+    return found.groupBy("pack").agg(F.transform(rows, lambda row: row[column]).alias(column))
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
 def _common_parts(table: pa.Table) -> pa.Table:
-    """Tell each pack which of its parts occur in another pack or twice inside."""
-    runs = [np.frombuffer(x, np.uint64) for x in table["parts"].to_pylist()]
-    inside = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(r)) for x, r in zip(table["inside"].to_pylist(), runs, strict=True)]
-    _, place, n = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
-    common = np.split((n[place] > 1) | (np.concatenate(inside) > 0), np.cumsum([len(r) for r in runs])[:-1])
-    bits = pa.array([np.packbits(x).tobytes() for x in common], pa.binary())
-    return pa.table({"pack": table["pack"], "bucket": table["bucket"], "bits": bits})
+    """Tell each pack which of its parts occur in another document, and which of them are frequent."""
+    parts, counts, marks = _joined(table, "parts", np.uint64), _joined(table, "counts", np.uint8), _joined(table, "marks", np.uint8)
+    _, place, packs = np.unique(parts, return_inverse=True, return_counts=True)
+    kinds = np.where((packs[place] > 1) | (counts & 1 == 1), COMMON, 0).astype(np.uint8)
+    total = np.bincount(place, counts >> 1)
+    busy = np.flatnonzero(total[place] > MANY)
+    # Packs whose segments are copies of each other have equal marks and count once.
+    _, one = np.unique(place[busy] * 256 + marks[busy], return_index=True)
+    different = np.bincount(place[busy][one], counts[busy][one] >> 1, len(packs))
+    kinds[(different[place] > MANY) & (kinds == COMMON)] = FREQUENT
+    ends = np.cumsum([len(x) for x in table["counts"].to_pylist()])
+    return pa.table({"pack": table["pack"], "bucket": table["bucket"], "kinds": _stretches(kinds.tobytes(), ends)})
+
+
+def _sorted_prefixes(before: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the reversed texts before the parts: each one's place, and bytes shared with the one sorted before it.
+
+    Equal texts share all 32 bytes, the last of which holds the length.
+    """
+    grid = np.zeros((len(before), 32), np.uint8)
+    row = np.repeat(np.arange(len(before)), before)
+    grid[row, np.repeat(np.cumsum(before), before) - 1 - np.arange(len(text))] = text
+    grid[:, 31] = before
+    order = np.lexsort(grid.view(">u8").astype(np.uint64).T[::-1])
+    grid = grid[order]
+    differs, shared = grid[1:] != grid[:-1], np.zeros(len(grid), np.int64)
+    shared[1:] = np.where(differs.any(1), differs.argmax(1), 32)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return place, shared
 
 
 def _found_earlier(table: pa.Table) -> pa.Table:
-    """Tell each pack which 50-byte strings of its segments occur in a smaller document."""
-    runs, ids = table.select(["shared", "sizes", "rest"]).to_pylist(), [np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]
+    """Tell each pack which 50-byte strings of its segments occur in a smaller document.
+
+    Two strings are equal if the texts before their parts share d bytes and the
+    suffixes from the parts on share the other 50 - d.  In sorted order, those
+    that share a prefix stand together, so both are numbered by one pass.
+    """
+    runs = table.select(["shared", "sizes", "rest"]).to_pylist()
     streams = [decoded(np.frombuffer(r["shared"], np.uint8), np.frombuffer(r["sizes"], np.uint8), r["rest"]) for r in runs]
-    strings: list[bytes] = []
-    places: list[list[int]] = [[] for _ in runs]
-    for run, shared, string in merged(streams):
-        if not strings or shared < len(string) or len(strings[-1]) != len(string):
-            strings.append(string)
-        places[run].append(len(strings) - 1)
-    place, own = np.concatenate([np.array(p, np.int64) for p in places]), np.concatenate(ids)
-    least = np.full(len(strings), np.iinfo(np.int64).max)
-    np.minimum.at(least, place, own)
-
-    sizes = np.array([len(s) for s in strings])
-    n, starts = sizes - LENGTH + 1, np.cumsum(sizes) - sizes
-    offsets = np.cumsum(n) - n
-    at = np.repeat(starts - offsets, n) + np.arange(n.sum())
-    hashes = RollingHash(np.frombuffer(b"".join(strings), np.uint8)).of(at, at + LENGTH)
-    _, same = np.unique(hashes, return_inverse=True)
-    smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, same, np.repeat(least, n))
-    smallest = smallest[same]
-
-    counts = n[place]
-    entry = np.repeat(np.arange(len(place)), counts)
-    bit = np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
-    earlier = smallest[offsets[place][entry] + bit] < own[entry]
-    masks = np.bincount(entry, earlier * 2.0**bit, len(place)).astype(np.uint32)
-    split = np.split(masks, np.cumsum([len(x) for x in ids])[:-1])
-    return pa.table({"pack": table["pack"], "bucket": table["bucket"], "masks": pa.array([x.tobytes() for x in split], pa.binary())})
+    steps = [(run, shared, len(string)) for run, shared, string in merged(streams)]
+    run, shared, size = np.array(steps, np.int64).T
+    place = np.argsort(run, kind="stable")  # of each string, in the order of the runs
+    ids, before = _joined(table, "ids", np.int64), _joined(table, "before", np.uint8).astype(np.int64)
+    prefix, prefix_shared = _sorted_prefixes(before, _joined(table, "prefixes", np.uint8))
+
+    other = np.cumsum((shared < size) | (np.diff(size, prepend=-1) != 0))
+    string = other[place] * (len(ids) + 1) + np.cumsum(prefix_shared < 32)[prefix]
+    _, one, own = np.unique(string, return_index=True, return_inverse=True)
+    least = np.full(len(one), NONE_EARLIER)
+    np.minimum.at(least, own, ids)
+
+    masks = np.zeros(len(ids), np.uint32)
+    for d in range(WINDOW):
+        fits = np.flatnonzero((before[one] >= d) & (size[place[one]] >= LENGTH - d))
+        suffix, text = np.cumsum(shared < LENGTH - d)[place[one[fits]]], np.cumsum(prefix_shared < d)[prefix[one[fits]]]
+        _, same = np.unique(suffix * (len(ids) + 1) + text, return_inverse=True)
+        smallest, earliest = np.full(len(fits), NONE_EARLIER), np.full(len(one), NONE_EARLIER)
+        np.minimum.at(smallest, same, least[fits])
+        earliest[fits] = smallest[same]
+        later = np.flatnonzero(earliest[own] < ids)
+        masks[later] |= np.uint32(1) << (before[later] - d).astype(np.uint32)
+    ends = np.cumsum([len(x) // 8 for x in table["ids"].to_pylist()])
+    return pa.table({"pack": table["pack"], "bucket": table["bucket"], "masks": _stretches(masks.tobytes(), ends * 4)})
 
 
 def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -200,58 +267,62 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: s
     Other columns are ignored, and an empty table gives no rows.
 
     A string that many documents share is sent once per pack, so the busiest
-    task gets no more of it than there are packs.
+    task gets no more of it than there are packs.  A common phrase in ever
+    different surroundings does not gather in one task: its segments are taken
+    apart into 50-byte strings, which are spread by their own hashes.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     packs = work.keep(rows.filter("id is not null").mapInArrow(_packed, "pack long, ids binary, sizes binary, bytes long, data binary"))
     buckets = (packs.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1
 
+    def by_bucket(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
+        bucket = (pack.parts % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        return order, bucket[order]
+
+    def shared(pack: Pack, answers: list[bytes] | None) -> Shared:
+        kinds = np.zeros(len(pack.parts), np.uint8)
+        kinds[by_bucket(pack)[0]] = np.frombuffer(b"".join(answers or []), np.uint8)
+        return Shared(pack, kinds, buckets)
+
     def send_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             pack = Pack(row["ids"], row["sizes"], row["data"])
-            bucket, inside, out = (pack.parts % np.uint64(buckets)).astype(np.int64), pack.repeated_inside(), []
-            for k in np.unique(bucket).tolist():
-                own = bucket == k
-                out.append({"pack": row["pack"], "bucket": k, "parts": pack.parts[own].tobytes(), "inside": np.packbits(inside[own]).tobytes()})
-            if out:
-                yield pa.RecordBatch.from_pylist(out)
-
-    parts = packs.mapInArrow(send_parts, "pack long, bucket long, parts binary, inside binary")
-    common = parts.groupBy("bucket").applyInArrow(_common_parts, "pack long, bucket long, bits binary")
-    common = common.groupBy("pack").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
+            if len(pack.parts):
+                order, bucket = by_bucket(pack)
+                counts, marks = pack.surroundings()
+                columns = {"parts": (pack.parts[order].tobytes(), 8), "counts": (counts[order].tobytes(), 1), "marks": (marks[order].tobytes(), 1)}
+                yield _by_bucket(row["pack"], bucket, **columns)
+
+    parts = packs.mapInArrow(send_parts, "pack long, bucket long, parts binary, counts binary, marks binary")
+    common = _answers(parts.groupBy("bucket").applyInArrow(_common_parts, "pack long, bucket long, kinds binary"), "kinds")
     asked = work.keep(packs.select("pack").join(common, "pack", "left"))
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pack, out = Pack(row["ids"], row["sizes"], row["data"]), []
-            for k, _, strings, ids in pack.segments(_repeated(row, pack, buckets, _answers(row, "bits", np.uint8)), buckets)[2]:
-                shared, sizes, rest = front_coded(strings)
-                coded = {"shared": shared.astype(np.uint8).tobytes(), "sizes": sizes.astype(np.uint8).tobytes(), "rest": rest}
-                out.append({"pack": row["pack"], "bucket": k, "ids": ids.tobytes()} | coded)
-            if out:
-                yield pa.RecordBatch.from_pylist(out)
-
-    runs = packs.join(asked, "pack").mapInArrow(send_runs, "pack long, bucket long, ids binary, shared binary, sizes binary, rest binary")
-    found = runs.groupBy("bucket").applyInArrow(_found_earlier, "pack long, bucket long, masks binary")
-    found = found.groupBy("pack").agg(F.collect_list(F.struct("bucket", "masks")).alias("found"))
+            out = shared(Pack(row["ids"], row["sizes"], row["data"]), row["kinds"])
+            if len(out.least):
+                same, sizes, rest = front_coded(out.suffixes, np.flatnonzero(np.diff(out.bucket, prepend=-1)))
+                coded = {"shared": (same.astype(np.uint8).tobytes(), 1), "sizes": (sizes.astype(np.uint8).tobytes(), 1), "rest": (rest, sizes - same)}
+                before = {"before": (out.before.astype(np.uint8).tobytes(), 1), "prefixes": (out.prefixes, out.before)}
+                yield _by_bucket(row["pack"], out.bucket, ids=(out.least.tobytes(), 8), **coded, **before)
+
+    schema = "pack long, bucket long, ids binary, shared binary, sizes binary, rest binary, before binary, prefixes binary"
+    runs = packs.join(asked, "pack").mapInArrow(send_runs, schema)
+    found = _answers(runs.groupBy("bucket").applyInArrow(_found_earlier, "pack long, bucket long, masks binary"), "masks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             pack = Pack(row["ids"], row["sizes"], row["data"])
-            places, own, runs = pack.segments(_repeated(row, pack, buckets, _answers(row, "bits", np.uint8)), buckets)
-            masks = _answers({"answers": row["found"]}, "masks", np.uint32)
+            sent = shared(pack, row["kinds"])
+            mask = np.frombuffer(b"".join(row["masks"] or []), np.uint32)[sent.place]
+            mask = np.where(sent.ids > sent.least[sent.place], np.uint32(2**32 - 1), mask)  # a copy lies in this pack
             change = np.zeros(len(pack.data) + 1, np.int64)
-            if runs:
-                mask, least = np.zeros(own.max() + 1, np.uint32), np.zeros(own.max() + 1, np.int64)
-                for k, order, _, ids in runs:
-                    mask[order], least[order] = masks[k], ids
-                later = pack.ids[pack.doc[places]] > least[own]  # a copy of the string lies in this pack
-                mask = np.where(later, np.uint32(2**32 - 1), mask[own])
-                for bit in range(WINDOW):
-                    start = pack.first[places] + bit
-                    start = start[(mask >> np.uint32(bit) & 1 == 1) & (start <= pack.last[places])]
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + LENGTH, -1)
+            for bit in range(WINDOW):
+                start = sent.first + bit
+                start = start[(mask >> np.uint32(bit) & 1 == 1) & (start <= sent.last)]
+                np.add.at(change, start, 1)
+                np.add.at(change, start + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
             out = []
             for key, end, size in zip(pack.ids.tolist(), pack.ends.tolist(), pack.sizes.tolist(), strict=True):

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 
 
-def front_coded(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """Code a sorted run: bytes shared with the string before, lengths, and the rest."""
+def front_coded(strings: list[bytes], starts: np.ndarray = np.zeros(0, np.int64)) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Code sorted runs that begin at ``starts``: bytes shared with the string before, lengths, and the rest."""
     sizes = np.array([len(s) for s in strings], np.int64)
     width = int(sizes.max(initial=0)) + 1
     ends = np.cumsum(sizes)
@@ -20,6 +20,7 @@ def front_coded(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, bytes]:
     if len(strings) > 1:
         differs = grid[1:] != grid[:-1]
         shared[1:] = np.where(differs.any(1), differs.argmax(1), sizes[1:])
+    shared[starts] = 0
     return shared, sizes, b"".join([s[n:] for s, n in zip(strings, shared.tolist(), strict=True)])
 
 

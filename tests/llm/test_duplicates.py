@@ -1,5 +1,6 @@
 """Near duplicates, vectors and repeated passages against brute force on made-up rows."""
 
+import os
 import random
 import re
 
@@ -64,11 +65,11 @@ def test_near_duplicate_vectors(spark):
     assert {k: (n[k], low[k]) for k in range(len(rows))} == {k: (r.n_links, r.component_id) for k, r in found.items()}
 
 
-def test_repeated_passages(spark, texts):
-    rows = spark.createDataFrame(list(enumerate(texts[:-1])), "doc_id long, text string")
+def _check_repeated_passages(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.id: r for r in remove_repeated_passages(rows, Workspace(spark, "test")).collect()}
     seen = set()
-    for key, text in enumerate(texts[:-1]):
+    for key, text in enumerate(texts):
         data = (text or "").encode()
         own = [data[p : p + 50] for p in range(len(data) - 49)]
         gone = bytearray(len(data))
@@ -81,11 +82,26 @@ def test_repeated_passages(spark, texts):
         assert (len(data), sum(gone), spans, kept) == (found[key].n_bytes, found[key].n_removed, found[key].n_spans, bytes(found[key].kept))
 
 
+def test_repeated_passages(spark, texts):
+    _check_repeated_passages(spark, texts[:-1])
+
+
+def test_repeated_passages_around_a_frequent_phrase(spark):
+    draw = random.Random(5)
+    around = ["".join(draw.choices("ab\0é", k=40)) for _ in range(12)]
+    texts = ["".join(draw.choices("abcdefgh ", k=60)) + "-" * draw.randrange(18, 60) + "".join(draw.choices("abcdefgh ", k=60)) for _ in range(300)]
+    texts += [draw.choice(around)[draw.randrange(25) :] + "all rights are reserved by the " + draw.choice(around)[: draw.randrange(40)] for _ in range(600)]
+    draw.shuffle(texts)
+    _check_repeated_passages(spark, texts)
+
+
 def test_merge_of_coded_runs():
     draw = random.Random(2)
     for _ in range(300):
         runs = [sorted(bytes(draw.choices(b"ab", k=draw.randrange(6))) for _ in range(draw.randrange(1, 9))) for _ in range(draw.randrange(1, 7))]
-        assert [s for _, _, s in merged([decoded(*front_coded(run)) for run in runs])] == sorted(s for run in runs for s in run)
+        found = [(n, s) for _, n, s in merged([decoded(*front_coded(run)) for run in runs])]
+        assert [s for _, s in found] == sorted(s for run in runs for s in run)
+        assert all(n == len(os.path.commonprefix([a, b])) for (_, a), (n, b) in zip(found, found[1:]))
 
 
 def test_empty_tables(spark):
