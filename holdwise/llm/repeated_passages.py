@@ -29,8 +29,8 @@ WINDOW = LENGTH - PART + 1
 PACK_BYTES = 2 << 20
 #: Text whose sampled strings meet in one task.
 BUCKET_BYTES = 16 << 20
-#: A part with more different surroundings than this is frequent.
-MANY = 64
+#: A part with more different surroundings than this is frequent; their texts take about 0.4 MB.
+MANY = 4096
 #: What a pack learns about each of its parts.
 COMMON, FREQUENT = 1, 2
 NONE_EARLIER = np.iinfo(np.int64).max
@@ -95,7 +95,7 @@ class Pack:
         count = np.bincount(self.part_place[one], minlength=len(self.parts))
         mark = np.zeros(len(self.parts), np.uint64)
         np.add.at(mark, self.part_place[one], self.rolling.of(self.first[one], self.last[one] + LENGTH))
-        return (np.minimum(count, 127) * 2 + (low < high)).astype(np.uint8), (mark >> np.uint64(56)).astype(np.uint8)
+        return (np.minimum(count, 127) * 2 + (low < high)).astype(np.uint8), (mark >> np.uint64(48)).astype(np.uint16)
 
 
 class Shared:
@@ -188,17 +188,21 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _common_parts(table: pa.Table) -> pa.Table:
-    """Tell each pack which of its parts occur in another document, and which of them are frequent."""
-    parts, counts, marks = _joined(table, "parts", np.uint64), _joined(table, "counts", np.uint8), _joined(table, "marks", np.uint8)
+def _common_parts(table: pa.Table, many: int) -> pa.Table:
+    """Tell each pack which of its parts occur in another document, and which of them are frequent.
+
+    Parts come as 32 bits of their hashes.  Two that agree by chance are
+    exchanged needlessly, which changes no result.
+    """
+    parts, counts, marks = _joined(table, "parts", np.uint32), _joined(table, "counts", np.uint8), _joined(table, "marks", np.uint16)
     _, place, packs = np.unique(parts, return_inverse=True, return_counts=True)
     kinds = np.where((packs[place] > 1) | (counts & 1 == 1), COMMON, 0).astype(np.uint8)
     total = np.bincount(place, counts >> 1)
-    busy = np.flatnonzero(total[place] > MANY)
+    busy = np.flatnonzero(total[place] > many)
     # Packs whose segments are copies of each other have equal marks and count once.
-    _, one = np.unique(place[busy] * 256 + marks[busy], return_index=True)
+    _, one = np.unique(place[busy] * 2**16 + marks[busy], return_index=True)
     different = np.bincount(place[busy][one], counts[busy][one] >> 1, len(packs))
-    kinds[(different[place] > MANY) & (kinds == COMMON)] = FREQUENT
+    kinds[(different[place] > many) & (kinds == COMMON)] = FREQUENT
     ends = np.cumsum([len(x) for x in table["counts"].to_pylist()])
     return pa.table({"pack": table["pack"], "bucket": table["bucket"], "kinds": _stretches(kinds.tobytes(), ends)})
 
@@ -256,7 +260,7 @@ def _found_earlier(table: pa.Table) -> pa.Table:
     return pa.table({"pack": table["pack"], "bucket": table["bucket"], "masks": _stretches(masks.tobytes(), ends * 4)})
 
 
-def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: str = "doc_id", text_column: str = "text", many: int = MANY) -> DataFrame:
     """Take out bytes that lie in a 50-byte string found in a document with a smaller id.
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept``
@@ -267,9 +271,9 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: s
     Other columns are ignored, and an empty table gives no rows.
 
     A string that many documents share is sent once per pack, so the busiest
-    task gets no more of it than there are packs.  A common phrase in ever
-    different surroundings does not gather in one task: its segments are taken
-    apart into 50-byte strings, which are spread by their own hashes.
+    task gets no more of it than there are packs.  A common phrase in more than
+    ``many`` different surroundings does not gather in one task: its segments are
+    taken apart into 50-byte strings, which are spread by their own hashes.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     packs = work.keep(rows.filter("id is not null").mapInArrow(_packed, "pack long, ids binary, sizes binary, bytes long, data binary"))
@@ -291,11 +295,13 @@ def remove_repeated_passages(documents: DataFrame, work: Workspace, id_column: s
             if len(pack.parts):
                 order, bucket = by_bucket(pack)
                 counts, marks = pack.surroundings()
-                columns = {"parts": (pack.parts[order].tobytes(), 8), "counts": (counts[order].tobytes(), 1), "marks": (marks[order].tobytes(), 1)}
+                columns = {"parts": ((pack.parts[order] >> np.uint64(20)).astype(np.uint32).tobytes(), 4)}
+                columns |= {"counts": (counts[order].tobytes(), 1), "marks": (marks[order].tobytes(), 2)}
                 yield _by_bucket(row["pack"], bucket, **columns)
 
     parts = packs.mapInArrow(send_parts, "pack long, bucket long, parts binary, counts binary, marks binary")
-    common = _answers(parts.groupBy("bucket").applyInArrow(_common_parts, "pack long, bucket long, kinds binary"), "kinds")
+    common = parts.groupBy("bucket").applyInArrow(lambda table: _common_parts(table, many), "pack long, bucket long, kinds binary")
+    common = _answers(common, "kinds")
     asked = work.keep(packs.select("pack").join(common, "pack", "left"))
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

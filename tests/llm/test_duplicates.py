@@ -65,9 +65,9 @@ def test_near_duplicate_vectors(spark):
     assert {k: (n[k], low[k]) for k in range(len(rows))} == {k: (r.n_links, r.component_id) for k, r in found.items()}
 
 
-def _check_repeated_passages(spark, texts):
+def _check_repeated_passages(spark, texts, **options):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.id: r for r in remove_repeated_passages(rows, Workspace(spark, "test")).collect()}
+    found = {r.id: r for r in remove_repeated_passages(rows, Workspace(spark, "test"), **options).collect()}
     seen = set()
     for key, text in enumerate(texts):
         data = (text or "").encode()
@@ -92,6 +92,7 @@ def test_repeated_passages_around_a_frequent_phrase(spark):
     texts = ["".join(draw.choices("abcdefgh ", k=60)) + "-" * draw.randrange(18, 60) + "".join(draw.choices("abcdefgh ", k=60)) for _ in range(300)]
     texts += [draw.choice(around)[draw.randrange(25) :] + "all rights are reserved by the " + draw.choice(around)[: draw.randrange(40)] for _ in range(600)]
     draw.shuffle(texts)
+    _check_repeated_passages(spark, texts, many=20)
     _check_repeated_passages(spark, texts)
 
 
