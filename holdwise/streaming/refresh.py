@@ -32,6 +32,7 @@ from holdwise.sources.tables import Inputs
 
 PANEL_TABLE = "holdings_panel_live"
 KEYS_TABLE = "holdings_panel_live_keys"
+MASTER_TABLE = "holdings_panel_live_securities"
 
 
 def delivered_keys(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -48,7 +49,24 @@ def keys_of(rows: DataFrame, settings: Settings) -> DataFrame:
     return keyed.select("source", "holder_id", quarter_key("report_date").alias("quarter")).distinct()
 
 
-def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int], keys: DataFrame) -> DataFrame:
+def securities(inputs: Inputs) -> DataFrame:
+    """The security master, which takes the whole price history to tell when each security ended."""
+    termination = master.security_termination(inputs.security_prices)
+    universe = master.equity_universe(inputs.sec_coverage, inputs.security_prices, inputs.exchange_country)
+    return master.security_master(universe, termination, inputs.dual_listings, inputs.entity_master)
+
+
+def kept_securities(inputs: Inputs, store: TableStore) -> DataFrame:
+    """The security master as the store keeps it; built and published when first asked for."""
+    rows = securities(inputs)
+    if store.latest_commit(MASTER_TABLE) is None:
+        return store.publish(MASTER_TABLE, rows)
+    return store.read(MASTER_TABLE, rows.schema)
+
+
+def panel_for_quarters(
+    inputs: Inputs, settings: Settings, quarters: list[int], keys: DataFrame, sec_master: DataFrame
+) -> DataFrame:
     """Holdings panel rows of ``quarters`` only, reading reports and prices of the quarters they need.
 
     A quarter needs its own reports and prices and those of the
@@ -62,9 +80,6 @@ def panel_for_quarters(inputs: Inputs, settings: Settings, quarters: list[int],
     priced = _within("price_date", spans)
     wanted = F.col("quarter").isin(*quarters)
 
-    termination = master.security_termination(inputs.security_prices)
-    universe = master.equity_universe(inputs.sec_coverage, inputs.security_prices, inputs.exchange_country)
-    sec_master = master.security_master(universe, termination, inputs.dual_listings, inputs.entity_master)
     monthly = prices.month_end_prices(inputs.security_prices.filter(priced))
     firm_cap = prices.firm_market_cap(monthly, sec_master)
     sec_cap = prices.security_market_cap(monthly)
@@ -170,6 +185,11 @@ def refresh_panel(
     load time; when the marks disagree (a run stopped between the two
     writes) the keys are recomputed from all delivered rows.
 
+    The store serves one state of prices, master data and registries: the
+    security master is built from them once and kept there, so later runs
+    read prices of the rebuilt quarters' spans only.  Changed prices need a
+    store of their own.
+
     On the first run, ``seed`` may name a panel already written by a batch
     build, partitioned by quarter: it returns that version folder and the
     latest ``load_ts`` of the report rows it was built from.  The folder is
@@ -179,7 +199,7 @@ def refresh_panel(
     settings = settings or Settings()
     last = store.latest_commit(PANEL_TABLE)
     all_quarters = [q for q in _window_quarters(settings)]
-    schema = panel_for_quarters(inputs, settings, all_quarters, delivered_keys(inputs, settings)).schema
+    schema = panel_for_quarters(inputs, settings, all_quarters, delivered_keys(inputs, settings), securities(inputs)).schema
     if last is None and seed is not None:
         path, built_mark = seed()
         store.adopt_partitions(
@@ -190,7 +210,7 @@ def refresh_panel(
         mark = _watermark(inputs)
         note = str(mark) if mark is not None else ""
         keys = store.publish(KEYS_TABLE, delivered_keys(inputs, settings), note=note)
-        rows = panel_for_quarters(inputs, settings, all_quarters, keys)
+        rows = panel_for_quarters(inputs, settings, all_quarters, keys, kept_securities(inputs, store))
         return store.publish_partitions(
             PANEL_TABLE, rows, "quarter", all_quarters, cluster_by=["institution_id", "security_id"], note=note
         )
@@ -208,7 +228,7 @@ def refresh_panel(
     quarters = affected_quarters(new_rows, old_keys, keys, settings)
     if not quarters:
         return store.publish_partitions(PANEL_TABLE, previous.limit(0), "quarter", [], note=str(mark))
-    rebuilt = panel_for_quarters(inputs, settings, quarters, keys)
+    rebuilt = panel_for_quarters(inputs, settings, quarters, keys, kept_securities(inputs, store))
     return store.publish_partitions(
         PANEL_TABLE, rebuilt, "quarter", quarters, cluster_by=["institution_id", "security_id"], note=str(mark)
     )

@@ -96,7 +96,12 @@ def test_refresh_seeded_from_a_batch_panel_stays_equal_to_full_builds(spark, dat
     assert batch.store.commits("holdings_panel_live").count() == 1
     assert_same_rows(live.collect(), HoldingsJob(spark, before, settings, None).holdings_panel().collect())
 
+    middle = _delivered_before(inputs, ordered[int(len(ordered) * 0.85)])
+    live = refresh_panel(middle, batch.store, settings, seed=lambda: published_panel(batch))
+    assert_same_rows(live.collect(), HoldingsJob(spark, middle, settings, None).holdings_panel().collect())
+
     live = refresh_panel(inputs, batch.store, settings, seed=lambda: published_panel(batch))
+    assert batch.store.commits("holdings_panel_live_securities").count() == 1
     expected = HoldingsJob(spark, inputs, settings, None).holdings_panel()
     assert live.columns == expected.columns
     assert_same_rows(live.collect(), expected.collect())
