@@ -35,6 +35,20 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_long_names_with_common_phrases_are_compared_once_per_pair(spark):
+    """The made-up names share phrases, so nearly all pairs meet in many pieces."""
+    draw = random.Random(4)
+    phrases = ["registered shares", "in liquidation", "and subsidiaries", "series 2 units"]
+    known = {" ".join(draw.choices(phrases, k=12)) for _ in range(12)}
+    known |= {name.replace("series 2", "series 3", draw.randrange(1, 30)) + " x" for name in known}
+    expected = {(a, b, _edits(a, b)) for a in known for b in known if a < b and 10 * _edits(a, b) <= max(len(a), len(b))}
+    assert len(expected) >= 12
+    found = names.similar_names(spark.createDataFrame([(name,) for name in known], "name string"))
+    assert {tuple(r) for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("levenshtein") < plan.index("Aggregate")
+
+
 def test_legal_forms_and_punctuation_do_not_count(spark):
     written = [" Zürich-Re  S.A.", "ZÜRICHRE", "Co., Ltd.", "A. G. Smith plc", "3M Corp.", None]
     rows = spark.createDataFrame([(k, name) for k, name in enumerate(written)], "k int, name string")
