@@ -17,23 +17,38 @@ def known_at(quarter: str | Column) -> Column:
     return day_after_quarter(shift_period(quarter, 1))
 
 
+def in_time() -> Column:
+    """Whether a row was delivered before the panel of its ``quarter`` is known."""
+    return F.unix_micros("load_ts") < F.unix_date(known_at("quarter")).cast("long") * MICROSECONDS_A_DAY
+
+
+def sample_reports(reports: DataFrame, settings: Settings) -> DataFrame:
+    """Report rows of the sample with a holder and a security."""
+    in_sample = quarter_key("report_date").between(F.lit(settings.first_quarter), F.lit(settings.last_quarter))
+    return reports.filter(in_sample & F.col("holder_id").isNotNull() & F.col("security_id").isNotNull())
+
+
 def known_reports(reports: DataFrame, settings: Settings) -> DataFrame:
-    """Each report row once per ``quarter`` it can serve and was delivered in time for.
+    """Rows of each holder's last report known for a ``quarter``, once per quarter that it serves.
 
     With a quarter as the last of the sample, a holder's report is carried
-    into it for ``end_grace`` quarters at most, so a row has few copies.
+    into it for ``end_grace`` quarters at most.  Which report serves which
+    quarters is settled by holder first, so only rows that serve are copied.
     """
-    first, last = (F.lit(q) for q in (settings.first_quarter, settings.last_quarter))
-    own = period_ordinal(quarter_key("report_date"))
-    served = F.sequence(own, F.least(own + min(settings.end_grace, settings.max_fill_age), period_ordinal(last)))
-    in_sample = quarter_key("report_date").between(first, last)
-    deadline = F.unix_date(known_at("quarter")).cast("long") * MICROSECONDS_A_DAY
-    return (
-        reports.filter(in_sample & F.col("holder_id").isNotNull() & F.col("security_id").isNotNull())
-        .withColumn("quarter", F.explode(served))
+    own, last = period_ordinal(quarter_key("report_date")), period_ordinal(F.lit(settings.last_quarter))
+    served = F.sequence(own, F.least(own + min(settings.end_grace, settings.max_fill_age), last))
+    rows = sample_reports(reports, settings)
+    serving = (
+        rows.select("source", "holder_id", "report_date", "load_ts", F.explode(served).alias("quarter"))
         .withColumn("quarter", ordinal_to_period("quarter"))
-        .filter(F.unix_micros("load_ts") < deadline)
+        .filter(in_time())
+        .groupBy("source", "holder_id", "quarter")
+        .agg(F.max("report_date").alias("report_date"))
+        .groupBy("source", "holder_id", "report_date")
+        .agg(F.collect_list("quarter").alias("quarters"))
     )
+    copies = rows.join(serving, ["source", "holder_id", "report_date"]).withColumn("quarter", F.explode("quarters"))
+    return copies.drop("quarters").filter(in_time())
 
 
 def point_in_time_panel(
@@ -53,10 +68,8 @@ def point_in_time_panel(
     """
     known = known_reports(reports, settings)
     holder = ["source", "holder_id", "quarter"]
-    last = known.groupBy(*holder).agg(F.max("report_date").alias("report_date"))
     latest = (
-        known.join(last, [*holder, "report_date"], "left_semi")
-        .groupBy(*holder, "report_date", "security_id")
+        known.groupBy(*holder, "report_date", "security_id")
         .agg(F.max(F.struct("load_ts", "adj_holding")).alias("version"))
         .select(*holder, "security_id", month_key("report_date").alias("month"), "version.adj_holding")
     )
@@ -64,7 +77,10 @@ def point_in_time_panel(
 
     # At most one row per quarter of the sample window: a proven small broadcast.
     calendar = F.broadcast(
-        known.filter((F.col("source") == "filer") & (quarter_key("report_date") == F.col("quarter")))
+        sample_reports(reports, settings)
+        .filter("source = 'filer'")
+        .withColumn("quarter", quarter_key("report_date"))
+        .filter(in_time())
         .select("quarter", F.lit(True).alias("in_calendar"))
         .distinct()
     )
