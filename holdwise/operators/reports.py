@@ -9,6 +9,8 @@ from holdwise.config import Settings
 from holdwise.functions.periods import month_key, quarter_end, quarter_key, quarter_start
 
 REPORT_KEY = ["source", "holder_id", "security_id", "report_date"]
+#: Parts in which the keys of a quarter are brought together, and so its files at most.
+PARTS_A_QUARTER = 16
 
 
 def unify_reports(fund_holdings: DataFrame, filer_holdings: DataFrame) -> DataFrame:
@@ -36,18 +38,23 @@ def current_versions(reports: DataFrame) -> DataFrame:
     Distinct versions are found first with a hash aggregate whose map-side
     combine collapses exact copies before any shuffle, so even a group of
     copies holding a large share of all rows never reaches one task.  The
-    pick of the latest version then runs on the distinct versions only.
+    pick of the latest version then runs on the distinct versions only.  They
+    are brought together by quarter and part of the keys, so the result can be
+    written by quarter without another shuffle.
     """
     keyed = reports.filter(
         F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()
     )
+    part = F.pmod(F.xxhash64("holder_id", "security_id"), F.lit(PARTS_A_QUARTER))
     versions = keyed.select(*REPORT_KEY, "load_ts", "adj_holding").distinct()
     return (
-        versions.groupBy(*REPORT_KEY)
+        versions.withColumns({"quarter": quarter_key("report_date"), "part": part})
+        .repartition("quarter", "part")
+        .groupBy("quarter", "part", *REPORT_KEY)
         .agg(F.max(F.struct("load_ts", "adj_holding")).alias("v"), F.count(F.lit(1)).alias("n_versions"))
         .select(
             *REPORT_KEY,
-            quarter_key("report_date").alias("quarter"),
+            "quarter",
             F.col("v.adj_holding").alias("adj_holding"),
             F.col("v.load_ts").alias("load_ts"),
             F.col("n_versions").cast("long").alias("n_versions"),

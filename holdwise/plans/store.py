@@ -53,6 +53,7 @@ class TableStore:
         partition_by: str | None = None,
         cluster_by: list[str] | None = None,
         note: str | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and commit it.
 
@@ -60,16 +61,18 @@ class TableStore:
         column: adaptive execution coalesces small output partitions and
         splits oversized ones (a hot quarter cannot become one giant task or
         file), so each partition folder holds a few files of the advisory
-        size, with no sampling pass over the data.  ``cluster_by`` columns
-        sort rows within each file, which tightens Parquet min/max statistics
-        for filters on those keys.
+        size, with no sampling pass over the data.  The rebalance moves every
+        row, so turn it off for rows that already lie together by partition.
+        ``cluster_by`` columns sort rows within each file, which tightens
+        Parquet min/max statistics for filters on those keys.
         """
         version = new_version()
         path = f"{self.root}/{name}/version-{version}"
         out = df
         if partition_by:
-            out = out.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
-        writer = out.write.mode("errorifexists")
+            out = out.hint("rebalance", partition_by) if rebalance else out
+            out = out.sortWithinPartitions(partition_by, *(cluster_by or []))
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

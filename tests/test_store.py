@@ -1,3 +1,7 @@
+import datetime
+
+from holdwise.operators import reports
+from holdwise.plans.job import PUBLISHED
 from holdwise.plans.store import TableStore
 
 
@@ -74,3 +78,18 @@ def test_adopting_a_written_folder_commits_it_without_a_copy(spark, scratch_dir)
         store.adopt_partitions("a", folder, df.schema, "quarter", [1], note="8")
     store.publish_partitions("a", spark.createDataFrame([(9, 2)], "k int, quarter int"), "quarter", [2])
     assert sorted(tuple(r) for r in store.read("a", df.schema).collect()) == [(1, 1), (9, 2)]
+
+
+def test_current_reports_come_out_by_quarter(spark):
+    """They are written by quarter without being moved again, into a bounded number of files."""
+    rows = [(f"F{k % 7}", f"S{k}", datetime.date(2020, 1 + k % 12, 1), 1.0, datetime.datetime(2021, 1, 1)) for k in range(500)]
+    filers = spark.createDataFrame(rows, "filer_id string, security_id string, report_date date, adj_holding double, load_ts timestamp")
+    found = reports.report_ingest(filers.limit(0).withColumnRenamed("filer_id", "fund_id"), filers)
+    assert "hashpartitioning(quarter" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 500
+
+
+def test_steps_between_reports_and_panels_are_written_as_they_come():
+    """Gathering them by quarter would move every position once more per step."""
+    by_quarter = {name for name, (column, _) in PUBLISHED.items() if column == "quarter"}
+    assert by_quarter == {"report_ingest", "holdings_panel", "point_in_time_panel", "similar_portfolios"}
