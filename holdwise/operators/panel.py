@@ -7,18 +7,25 @@ institutions, merge the two sources by precedence, and cap ownership at 100%.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.functions.categories import holder_origin, investor_category
 from holdwise.functions.periods import ordinal_to_period, period_ordinal
+from holdwise.session import bounded_broadcast
 
 POSITION_COLUMNS = [
     "source", "holder_id", "security_id", "quarter", "month", "company_id",
     "adj_holding", "adj_price", "dollarholding", "io_sec", "io_firm", "sec_mv",
 ]
 MEASURES = ["adj_holding", "io_sec", "io_firm", "dollarholding"]
+#: Parts in which the institutions of a quarter are brought together, and so its files at most.
+PARTS_A_QUARTER = 16
+#: Attributes of up to so many securities or institutions (about 100 MB) are sent to the positions, not the reverse.
+MAX_SENT_ROWS = 1_000_000
+#: Column of the later quarters that a report also serves.
+GAPS = "gap_quarters"
 
 
 def value_positions(latest: DataFrame, valuation: DataFrame) -> DataFrame:
@@ -41,6 +48,7 @@ def value_positions(latest: DataFrame, valuation: DataFrame) -> DataFrame:
         F.try_divide(F.col("adj_holding"), F.col("adj_shares_outstanding")).alias("io_sec"),
         F.try_divide(F.col("adj_holding") * F.col("adj_price") / F.lit(1e6), F.col("mktcap_usd")).alias("io_firm"),
         F.col("own_mktcap").alias("sec_mv"),
+        *[c for c in latest.columns if c == GAPS],
     )
 
 
@@ -127,40 +135,46 @@ def gap_fill_plan(keys: DataFrame, settings: Settings, calendar: DataFrame | Non
     )
 
 
-def filled_positions(clean: DataFrame, plan: DataFrame, master: DataFrame, sec_cap: DataFrame) -> DataFrame:
-    """Carry the last clean report into fillable gaps, then revalue at quarter end.
-
-    Gap quarters are gathered per (holder, reported quarter) into a short
-    array (at most ``max_fill_age`` entries), so each clean row meets one
-    plan row and is exploded into its copies.  Copies keep shares and both
-    ownership fractions; nothing is filled into or after a security's last
-    priced quarter.
-    """
-    gaps = (
+def gap_quarters(plan: DataFrame) -> DataFrame:
+    """The later quarters that each report fills, at most ``max_fill_age``."""
+    return (
         plan.filter(F.col("fill") == 1)
         .groupBy("source", "holder_id", F.col("last_qtr").alias("quarter"))
-        .agg(F.collect_list("quarter").alias("gap_quarters"))
+        .agg(F.collect_list("quarter").alias(GAPS))
     )
-    base = clean.select("source", "holder_id", "security_id", "quarter", "adj_holding", "io_sec", "io_firm")
-    copies = (
-        base.join(gaps, ["source", "holder_id", "quarter"])
-        .select(
-            "source", "holder_id", "security_id", F.explode("gap_quarters").alias("quarter"),
-            "adj_holding", "io_sec", "io_firm",
-        )
-        .join(master.select("security_id", "maxofqtr"), "security_id")
-        .filter(F.col("maxofqtr") > F.col("quarter"))
-        .drop("maxofqtr")
-        .withColumn("filled", F.lit(1))
-    )
-    return revalued_positions(base.withColumn("filled", F.lit(0)).unionByName(copies), sec_cap)
 
 
-def revalued_positions(rows: DataFrame, sec_cap: DataFrame) -> DataFrame:
-    """Value each position at its quarter's end; those without a value there are dropped."""
-    cap = sec_cap.select("security_id", "quarter", "own_mktcap", "adj_price")
+def filled_positions(clean: DataFrame, plan: DataFrame, master: DataFrame, sec_cap: DataFrame) -> DataFrame:
+    """Carry the last clean report into fillable gaps, then revalue at quarter end."""
+    return carried_positions(clean.join(gap_quarters(plan), ["source", "holder_id", "quarter"], "left"), master, sec_cap)
+
+
+def carried_positions(clean: DataFrame, master: DataFrame, sec_cap: DataFrame) -> DataFrame:
+    """Copy each clean row into its ``gap_quarters``, then revalue all rows at quarter end.
+
+    Copies keep shares and both ownership fractions; nothing is filled into
+    or after a security's last priced quarter.
+    """
+    own = F.array(F.struct(F.col("quarter"), F.lit(0).alias("filled")))
+    copies = F.transform(F.coalesce(GAPS, F.array().cast("array<int>")), lambda q: F.struct(q.alias("quarter"), F.lit(1).alias("filled")))
+    rows = clean.select(
+        "source", "holder_id", "security_id", "adj_holding", "io_sec", "io_firm",
+        F.explode(F.concat(own, copies)).alias("at"),
+    ).select("source", "holder_id", "security_id", "at.quarter", "adj_holding", "io_sec", "io_firm", "at.filled")
+    caps = sec_cap.join(master.select("security_id", "maxofqtr"), "security_id", "left")
+    open_to_copies = (F.col("filled") == 0) | (F.col("maxofqtr") > F.col("quarter"))
+    return revalued_positions(rows, caps, open_to_copies)
+
+
+def revalued_positions(rows: DataFrame, sec_cap: DataFrame, kept: Column | None = None) -> DataFrame:
+    """Value each position at its quarter's end; those without a value there are dropped.
+
+    ``kept`` may drop more rows by the columns of both sides.
+    """
+    cap = sec_cap.drop("adj_shares_outstanding")
     return (
         rows.join(cap, ["security_id", "quarter"])
+        .filter(F.lit(True) if kept is None else kept)
         .withColumn("dollarholding", F.col("io_sec") * F.col("own_mktcap"))
         .filter(F.col("dollarholding").isNotNull() & (F.col("dollarholding") != 0))
         .select(
@@ -210,29 +224,50 @@ def source_coverage(positions: DataFrame) -> DataFrame:
 
 
 def holdings_panel(positions: DataFrame, coverage: DataFrame, securities: DataFrame, settings: Settings) -> DataFrame:
-    """Merge filer and fund rows per institution-quarter by source precedence.
+    """Merge filer and fund rows per institution-quarter by source precedence."""
+    covered = positions.join(coverage, ["institution_id", "quarter"])
+    return merged_sources(covered, securities, settings)
+
+
+def panel_by_quarter(positions: DataFrame, securities: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of ``holdings_panel``, brought together once by quarter and part of its institutions.
+
+    The coverage of an institution-quarter is read off its own rows, so the
+    positions are computed once, and the result can be written by quarter
+    without another shuffle.
+    """
+    part = F.pmod(F.xxhash64("institution_id"), F.lit(PARTS_A_QUARTER))
+    own = Window.partitionBy("quarter", "part", "institution_id")
+    filer, fund = (F.max(F.col("source") == source).over(own) for source in ("filer", "fund"))
+    covered = (
+        positions.withColumn("part", part)
+        .repartition("quarter", "part")
+        .withColumn("coverage", F.when(filer & fund, "both").when(filer, "filer_only").otherwise("fund_only"))
+    )
+    return merged_sources(covered, securities, settings, "part").drop("part")
+
+
+def merged_sources(covered: DataFrame, securities: DataFrame, settings: Settings, *by: str) -> DataFrame:
+    """One row per institution, security and quarter from rows with the ``coverage`` of their institution-quarter.
 
     Filer rows always count.  Fund rows count where the institution has no
     filer rows that quarter, or, where it has both, for securities listed
     outside the precedence country (a NULL country counts as inside).  Each
     measure takes its own maximum over the kept rows.
     """
-    country = securities.select("security_id", F.col("iso_country").alias("_listing_country"))
+    abroad = securities.filter(F.col("iso_country") != settings.precedence_country)
+    country = abroad.select("security_id", F.lit(True).alias("_abroad"))
     keep = (
         (F.col("source") == "filer")
         | (F.col("coverage") == "fund_only")
-        | (
-            (F.col("coverage") == "both")
-            & F.col("_listing_country").isNotNull()
-            & (F.col("_listing_country") != settings.precedence_country)
-        )
+        | ((F.col("coverage") == "both") & F.col("_abroad"))
     )
     return (
-        positions.join(coverage, ["institution_id", "quarter"])
-        .join(country, "security_id", "left")
+        covered.join(country, "security_id", "left")
         .filter(keep)
-        .groupBy("institution_id", "security_id", "quarter")
+        .groupBy("quarter", *by, "institution_id", "security_id")
         .agg(F.max("adj_price").alias("adj_price"), *[F.max(m).alias(m) for m in MEASURES])
+        .select("institution_id", "security_id", "quarter", *by, "adj_price", *MEASURES)
     )
 
 
@@ -248,13 +283,20 @@ def security_adjustment(panel: DataFrame) -> DataFrame:
 def firm_adjustment(panel: DataFrame, master: DataFrame) -> DataFrame:
     """Total ownership of firm value per company-quarter and its capping factor."""
     return (
-        panel.join(master.select("security_id", "company_id"), "security_id")
+        panel.select("security_id", "quarter", "io_firm")
+        .join(bounded_broadcast(master.select("security_id", "company_id"), MAX_SENT_ROWS), "security_id")
         .groupBy("company_id", "quarter")
         .agg(F.sum("io_firm").alias("io_total"))
         .withColumn("adjf", F.greatest(F.col("io_total"), F.lit(1.0)))
     )
 
 
+def managing_institutions(entities: DataFrame, holders: DataFrame) -> DataFrame:
+    """The entities to which ``holder_map`` assigns holders; only they hold panel rows."""
+    ids = holders.select(F.col("institution_id").alias("entity_id"))
+    return entities.join(ids, "entity_id", "left_semi")
+
+
 def _institution_attributes(entities: DataFrame) -> DataFrame:
     return entities.select(
         F.col("entity_id").alias("institution_id"), F.col("iso_country").alias("inst_country"), "entity_sub_type"
@@ -268,17 +310,23 @@ def _company_countries(master: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def adjusted_security_holdings(
-    panel: DataFrame, sec_adj: DataFrame, sec_cap: DataFrame, master: DataFrame, entities: DataFrame
+    panel: DataFrame, sec_adj: DataFrame, sec_cap: DataFrame, master: DataFrame, entities: DataFrame,
+    institutions: DataFrame | None = None,
 ) -> DataFrame:
-    """Scale each stake by its security's capping factor and attach countries and holder type."""
-    factors = sec_adj.select("security_id", "quarter", "adjf").join(
-        sec_cap.filter(F.col("own_mktcap") != 0).select("security_id", "quarter"), ["security_id", "quarter"]
+    """Scale each stake by its security's capping factor and attach countries and holder type.
+
+    ``institutions`` may name the entities that manage holders, if known.
+    """
+    attributes = _institution_attributes(entities if institutions is None else institutions)
+    factors = (
+        sec_adj.select("security_id", "quarter", "adjf")
+        .join(sec_cap.filter(F.col("own_mktcap") != 0).select("security_id", "quarter"), ["security_id", "quarter"])
+        .join(bounded_broadcast(_company_countries(master, entities), MAX_SENT_ROWS), "security_id")
     )
     return (
         panel.filter(F.col("io_sec").isNotNull())
         .join(factors, ["security_id", "quarter"])
-        .join(_company_countries(master, entities), "security_id")
-        .join(_institution_attributes(entities), "institution_id")
+        .join(bounded_broadcast(attributes, MAX_SENT_ROWS), "institution_id")
         .select(
             "institution_id",
             "security_id",
@@ -297,31 +345,34 @@ def adjusted_security_holdings(
 
 
 def firm_holdings(
-    panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame, settings: Settings | None = None
+    panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame, settings: Settings | None = None,
+    institutions: DataFrame | None = None,
 ) -> DataFrame:
     """Sum stakes over a company's securities per institution-quarter, tagged by holder type.
 
-    The sum runs first (partial aggregate); holder and company attributes are
-    joined onto the much smaller result.
+    Few institutions hold more than one security of a company, so stakes are
+    brought together by company and quarter, where the capping factor needs
+    them too, and summed there.  ``institutions`` may name the entities that
+    manage holders, if known.
     """
     sums = (
         panel.filter(F.col("io_firm").isNotNull())
-        .join(master.select("security_id", "company_id"), "security_id")
-        .groupBy("institution_id", "company_id", "quarter")
+        .join(bounded_broadcast(_company_countries(master, entities), MAX_SENT_ROWS), "security_id")
+        .select("institution_id", "company_id", "quarter", "sec_country", "io_firm", "dollarholding")
+        .repartition("company_id", "quarter")
+        .groupBy("institution_id", "company_id", "quarter", "sec_country")
         .agg(F.sum("io_firm").alias("io_firm"), F.sum("dollarholding").alias("dollarholding"))
     )
     holders = (
-        _institution_attributes(entities)
+        _institution_attributes(entities if institutions is None else institutions)
         .join(countries.select(F.col("iso").alias("inst_country"), "region"), "inst_country")
         .withColumn("cat_institution", investor_category("entity_sub_type"))
         .filter(F.col("cat_institution").isNotNull())
         .withColumn("inst_origin", holder_origin("region", bool(settings and settings.as_written)))
         .drop("region")
     )
-    comp = entities.select(F.col("entity_id").alias("company_id"), F.col("iso_country").alias("sec_country"))
     return (
-        sums.join(holders, "institution_id")
-        .join(comp, "company_id")
+        sums.join(bounded_broadcast(holders, MAX_SENT_ROWS), "institution_id")
         .select(
             "institution_id", "company_id", "quarter", "io_firm", "dollarholding", "inst_country",
             "sec_country", "entity_sub_type", "cat_institution", "inst_origin",

@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from holdwise.config import Settings
 from holdwise.functions.categories import holder_origin
 from holdwise.functions.periods import idiv, period_ordinal
+from holdwise.operators.panel import MAX_SENT_ROWS
+from holdwise.session import bounded_broadcast
 
 TIERS = {"dm": "DM", "em": "EM", "fm": "FM"}
 IQ = ["institution_id", "quarter"]
 
 
-def tag_geography(panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame) -> DataFrame:
+def tag_geography(
+    panel: DataFrame, master: DataFrame, entities: DataFrame, countries: DataFrame, institutions: DataFrame | None = None
+) -> DataFrame:
     """Issuer and holder countries, issuer tier, holder origin and destination flags per position.
 
     Attributes are resolved at security and institution grain, then joined
-    once each onto the panel.
+    once each onto the panel.  ``institutions`` may name the entities that
+    manage holders, if known.
     """
     tiers = countries.select("iso", "region", "isem")
     sec_attrs = (
@@ -33,15 +38,16 @@ def tag_geography(panel: DataFrame, master: DataFrame, entities: DataFrame, coun
         .select("security_id", "sec_country", "isem")
     )
     inst_attrs = (
-        entities.select(F.col("entity_id").alias("institution_id"), F.col("iso_country").alias("inst_country"))
+        (entities if institutions is None else institutions)
+        .select(F.col("entity_id").alias("institution_id"), F.col("iso_country").alias("inst_country"))
         .join(tiers.select(F.col("iso").alias("inst_country"), "region"), "inst_country")
         .select("institution_id", "inst_country", holder_origin("region").alias("inst_origin"))
     )
     dom = F.col("sec_country") == F.col("inst_country")
     return (
         panel.select("institution_id", "security_id", "quarter", "dollarholding")
-        .join(sec_attrs, "security_id")
-        .join(inst_attrs, "institution_id")
+        .join(bounded_broadcast(sec_attrs, MAX_SENT_ROWS), "security_id")
+        .join(bounded_broadcast(inst_attrs, MAX_SENT_ROWS), "institution_id")
         .select(
             "institution_id", "security_id", "quarter", "dollarholding", "sec_country", "inst_country", "isem",
             "inst_origin",

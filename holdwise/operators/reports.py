@@ -28,6 +28,13 @@ def quarantined_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def keyed_reports(reports: DataFrame) -> DataFrame:
+    """Report rows with a holder, a security and a date."""
+    return reports.filter(
+        F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()
+    )
+
+
 def current_versions(reports: DataFrame) -> DataFrame:
     """One row per report key: the version with the latest ``load_ts``.
 
@@ -42,11 +49,8 @@ def current_versions(reports: DataFrame) -> DataFrame:
     are brought together by quarter and part of the keys, so the result can be
     written by quarter without another shuffle.
     """
-    keyed = reports.filter(
-        F.col("holder_id").isNotNull() & F.col("security_id").isNotNull() & F.col("report_date").isNotNull()
-    )
     part = F.pmod(F.xxhash64("holder_id", "security_id"), F.lit(PARTS_A_QUARTER))
-    versions = keyed.select(*REPORT_KEY, "load_ts", "adj_holding").distinct()
+    versions = keyed_reports(reports).select(*REPORT_KEY, "load_ts", "adj_holding").distinct()
     return (
         versions.withColumns({"quarter": quarter_key("report_date"), "part": part})
         .repartition("quarter", "part")
@@ -96,3 +100,37 @@ def latest_reports(current: DataFrame, settings: Settings) -> DataFrame:
         month_key("report_date").alias("month"),
         "adj_holding",
     )
+
+
+def sample_reports(delivered: DataFrame, settings: Settings) -> DataFrame:
+    """Delivered report rows of the sample that can be keyed, with their quarter."""
+    return window_reports(keyed_reports(delivered), settings).withColumn("quarter", quarter_key("report_date"))
+
+
+def latest_delivered(delivered: DataFrame, settings: Settings, by_report: DataFrame | None = None) -> DataFrame:
+    """The rows of ``latest_reports``, straight from the delivered rows.
+
+    Only a security's last date in a quarter can be its holder's last, so
+    one aggregate picks both that date and its current version, and copies
+    and earlier versions collapse before the shuffle.  Columns of
+    ``by_report``, keyed by source, holder and quarter, are attached in the
+    join that keeps the last reports.
+    """
+    holder = ["source", "holder_id", "quarter"]
+    rows = sample_reports(delivered, settings)
+    last = rows.groupBy(*holder).agg(F.max("report_date").alias("last_date"))
+    if by_report is not None:
+        last = last.join(by_report, holder, "left")
+    # No date is after the last one.  Written as an equality, the date would become a key of the shuffle.
+    is_last = F.col("report_date") >= F.col("last_date")
+    return (
+        rows.groupBy(*holder, "security_id")
+        .agg(F.max(F.struct("report_date", "load_ts", "adj_holding")).alias("v"))
+        .select(*holder, "security_id", "v.report_date", "v.adj_holding")
+        .join(last, holder)
+        .filter(is_last)
+        .select(
+            "source", "holder_id", "security_id", "quarter", "report_date", month_key("report_date").alias("month"),
+            "adj_holding", *[c for c in last.columns if c not in (*holder, "last_date")],
+        )
+    )

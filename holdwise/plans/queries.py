@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from holdwise.config import Settings
 from holdwise.functions.periods import quarter_end
 from holdwise.operators import calendar, quality
+from holdwise.operators.reports import keyed_reports
 from holdwise.streaming.overdue import OverdueWatch
 from holdwise.streaming.refresh import refresh_panel
 from holdwise.streaming.upsert import ReportUpsert
@@ -544,13 +545,13 @@ def panel_quarter_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def published_panel(job: HoldingsJob) -> tuple[str, int | None]:
     """Version folder of the job's published holdings panel and the last load time it includes.
 
-    The panel is built from the published report table, so that table's
+    The panel is built from every delivered row that can be keyed, so their
     latest ``load_ts`` marks the deliveries the panel has seen.
     """
 
     job.holdings_panel()
     path = job.store.latest_commit("holdings_panel")["path"]
-    mark = job.report_ingest().agg(F.max(F.unix_micros("load_ts"))).first()[0]
+    mark = keyed_reports(job.delivered()).agg(F.max(F.unix_micros("load_ts"))).first()[0]
     return path, mark
 
 
