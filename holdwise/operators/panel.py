@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from holdwise.config import Settings
 from holdwise.functions.categories import holder_origin, investor_category
 from holdwise.functions.periods import ordinal_to_period, period_ordinal
-from holdwise.session import bounded_broadcast
+from holdwise.operators.prices import join_history
+from holdwise.session import MAX_SENT_ROWS, bounded_broadcast
 
 POSITION_COLUMNS = [
     "source", "holder_id", "security_id", "quarter", "month", "company_id",
@@ -22,8 +23,6 @@ POSITION_COLUMNS = [
 MEASURES = ["adj_holding", "io_sec", "io_firm", "dollarholding"]
 #: Parts in which the institutions of a quarter are brought together, and so its files at most.
 PARTS_A_QUARTER = 16
-#: Attributes of up to so many securities or institutions (about 100 MB) are sent to the positions, not the reverse.
-MAX_SENT_ROWS = 1_000_000
 #: Column of the later quarters that a report also serves.
 GAPS = "gap_quarters"
 
@@ -33,9 +32,11 @@ def value_positions(latest: DataFrame, valuation: DataFrame) -> DataFrame:
 
     ``valuation`` carries price, shares, security cap and firm cap per
     (security, month) for securities of the master with a firm cap that
-    month, so one join both values and filters the positions.
+    month, so one join both values and filters the positions.  All positions
+    in a security are brought together, whatever their month, so that they
+    can be valued again at another date without moving.
     """
-    return latest.join(valuation, ["security_id", "month"]).select(
+    return join_history(latest, valuation, "month").select(
         "source",
         "holder_id",
         "security_id",
@@ -146,14 +147,16 @@ def gap_quarters(plan: DataFrame) -> DataFrame:
 
 def filled_positions(clean: DataFrame, plan: DataFrame, master: DataFrame, sec_cap: DataFrame) -> DataFrame:
     """Carry the last clean report into fillable gaps, then revalue at quarter end."""
-    return carried_positions(clean.join(gap_quarters(plan), ["source", "holder_id", "quarter"], "left"), master, sec_cap)
+    planned = clean.join(gap_quarters(plan), ["source", "holder_id", "quarter"], "left")
+    return carried_positions(planned, master, sec_cap)
 
 
 def carried_positions(clean: DataFrame, master: DataFrame, sec_cap: DataFrame) -> DataFrame:
     """Copy each clean row into its ``gap_quarters``, then revalue all rows at quarter end.
 
     Copies keep shares and both ownership fractions; nothing is filled into
-    or after a security's last priced quarter.
+    or after a security's last priced quarter.  Rows that come straight from
+    ``value_positions`` lie together by security, and none moves here.
     """
     own = F.array(F.struct(F.col("quarter"), F.lit(0).alias("filled")))
     copies = F.transform(F.coalesce(GAPS, F.array().cast("array<int>")), lambda q: F.struct(q.alias("quarter"), F.lit(1).alias("filled")))
@@ -161,7 +164,7 @@ def carried_positions(clean: DataFrame, master: DataFrame, sec_cap: DataFrame) -
         "source", "holder_id", "security_id", "adj_holding", "io_sec", "io_firm",
         F.explode(F.concat(own, copies)).alias("at"),
     ).select("source", "holder_id", "security_id", "at.quarter", "adj_holding", "io_sec", "io_firm", "at.filled")
-    caps = sec_cap.join(master.select("security_id", "maxofqtr"), "security_id", "left")
+    caps = sec_cap.repartition("security_id").join(master.select("security_id", "maxofqtr"), "security_id", "left")
     open_to_copies = (F.col("filled") == 0) | (F.col("maxofqtr") > F.col("quarter"))
     return revalued_positions(rows, caps, open_to_copies)
 
@@ -173,7 +176,7 @@ def revalued_positions(rows: DataFrame, sec_cap: DataFrame, kept: Column | None
     """
     cap = sec_cap.drop("adj_shares_outstanding")
     return (
-        rows.join(cap, ["security_id", "quarter"])
+        join_history(rows, cap, "quarter")
         .filter(F.lit(True) if kept is None else kept)
         .withColumn("dollarholding", F.col("io_sec") * F.col("own_mktcap"))
         .filter(F.col("dollarholding").isNotNull() & (F.col("dollarholding") != 0))

@@ -92,6 +92,6 @@ def point_in_time_panel(
         .filter((F.col("filled") == 0) | (F.col("in_calendar") & (F.col("maxofqtr") > F.col("quarter"))))
         .select(*holder, "security_id", "adj_holding", "io_sec", "io_firm", "filled")
     )
-    positions = panel.institution_positions(panel.revalued_positions(rows, sec_cap), holders)
+    positions = panel.institution_positions(panel.revalued_positions(rows, sec_cap.repartition("security_id")), holders)
     merged = panel.holdings_panel(positions, panel.source_coverage(positions), securities, settings)
     return merged.withColumn("known_at", known_at("quarter"))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from holdwise.config import Settings
 from holdwise.functions.categories import holder_origin
 from holdwise.functions.periods import idiv, period_ordinal
-from holdwise.operators.panel import MAX_SENT_ROWS
-from holdwise.session import bounded_broadcast
+from holdwise.session import MAX_SENT_ROWS, bounded_broadcast
 
 TIERS = {"dm": "DM", "em": "EM", "fm": "FM"}
 IQ = ["institution_id", "quarter"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.functions.periods import end_of_quarter_flag, month_key, quarter_key
+from holdwise.session import MAX_SENT_ROWS, bounded_broadcast
 
 # Security types whose caps do not count towards a firm's market value
 # (temporary lines); NULL types are excluded as well, and so are depositary receipts.
@@ -88,10 +89,34 @@ def valuation_table(monthly: DataFrame, master: DataFrame, firm_cap: DataFrame)
     """Per (security, month): price, shares, security cap and the issuer's firm cap.
 
     All three valuation inputs are joined at the security-month grain first,
-    so the (much larger) positions need a single join to be valued.
+    so the (much larger) positions need a single join to be valued.  Firm caps
+    are copied to the company's securities, so that prices and caps move by
+    security alone, and all months of a security lie together afterwards.
     """
+    owners = bounded_broadcast(master.select("security_id", "company_id"), MAX_SENT_ROWS)
+    firm = firm_cap.select("company_id", "month", "mktcap_usd").join(owners, "company_id")
+    prices = monthly.select("security_id", "month", "adj_price", "adj_shares_outstanding", "own_mktcap")
+    return join_history(prices, firm.repartition("security_id"), "month")
+
+
+def join_history(rows: DataFrame, history: DataFrame, period: str) -> DataFrame:
+    """Inner join by security and ``period`` that brings rows together by security alone.
+
+    Rows that were joined with one history can so be joined with the next one,
+    by another period, without moving again.  The periods of a security become
+    one row, which has an entry for each month or quarter with prices.
+    ``history`` should lie together by security, or it moves twice.
+    """
+    values = [c for c in history.columns if c not in ("security_id", period)]
+    by_period = (
+        history.filter(F.col(period).isNotNull())
+        .groupBy("security_id", period)
+        .agg(F.collect_list(F.struct(*values)).alias("_rows"))
+        .groupBy("security_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(period, "_rows"))).alias("_history"))
+    )
     return (
-        monthly.select("security_id", "month", "adj_price", "adj_shares_outstanding", "own_mktcap")
-        .join(master.select("security_id", "company_id"), "security_id")
-        .join(firm_cap.select("company_id", "month", "mktcap_usd"), ["company_id", "month"])
+        rows.join(by_period, "security_id")
+        .select(*rows.columns, F.explode(F.try_element_at("_history", F.col(period))).alias("_at"))
+        .select(*rows.columns, "_at.*")
     )
