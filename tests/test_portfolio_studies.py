@@ -11,8 +11,11 @@ CAPS = "security_id string, quarter int, own_mktcap double, adj_price double"
 FILLED = "source string, holder_id string, security_id string, quarter int, dollarholding double, io_sec double"
 
 
-@pytest.mark.parametrize("portfolios, positions", [(512, 1_000_000), (7, 1_000_000), (512, 90)])
-def test_peers_equal_a_comparison_of_all_pairs(spark, monkeypatch, portfolios, positions):
+@pytest.mark.parametrize(
+    "portfolios, positions, at_once", [(512, 1_000_000, 512), (7, 1_000_000, 512), (512, 90, 512), (512, 1_000_000, 7), (20, 1_000_000, 3)]
+)
+def test_peers_equal_a_comparison_of_all_pairs(spark, monkeypatch, portfolios, positions, at_once):
+    monkeypatch.setattr(similarity, "AT_ONCE", at_once)
     monkeypatch.setattr(similarity, "PORTFOLIOS", portfolios)
     monkeypatch.setattr(similarity, "POSITIONS", positions)
     draw = random.Random(8)
