@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.functions.periods import day_after_quarter, idiv, quarter_end_date
+from holdwise.operators.prices import by_period, join_periods
+from holdwise.session import bounded_broadcast
 
 
 def _quarter_date(settings: Settings | None, next_day: bool = False):
@@ -35,12 +37,17 @@ def _part(cond, value: str = "io"):
 def security_ownership(
     adjusted: DataFrame, scope: DataFrame, sec_cap: DataFrame, settings: Settings | None = None
 ) -> DataFrame:
-    """Capped ownership per security-quarter by holder domicile and scope."""
+    """Capped ownership per security-quarter by holder domicile and scope.
+
+    The scopes of an institution are sent to its stakes as one row, so stakes
+    that lie together by security and quarter are summed where they are.
+    """
     flags = scope.select("institution_id", "quarter", "isglobal", "iscountry", "top_country")
+    scopes = bounded_broadcast(by_period(flags, "institution_id", "quarter"))
     dom = F.col("inst_country") == F.col("sec_country")
     is_ctry = (F.col("iscountry") == 1) & (F.col("top_country") == F.col("sec_country")) & dom
     return (
-        adjusted.join(flags, ["institution_id", "quarter"])
+        join_periods(adjusted, scopes, "institution_id", "quarter")
         .groupBy("security_id", "quarter", "company_id", "sec_country")
         .agg(
             F.count(F.lit(1)).alias("nbr_firms"),

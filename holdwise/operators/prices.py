@@ -107,16 +107,25 @@ def join_history(rows: DataFrame, history: DataFrame, period: str) -> DataFrame:
     one row, which has an entry for each month or quarter with prices.
     ``history`` should lie together by security, or it moves twice.
     """
-    values = [c for c in history.columns if c not in ("security_id", period)]
-    by_period = (
+    return join_periods(rows, by_period(history, "security_id", period), "security_id", period)
+
+
+def by_period(history: DataFrame, key: str, period: str) -> DataFrame:
+    """One row per ``key`` whose ``_history`` maps each period to the rows of ``history``."""
+    values = [c for c in history.columns if c not in (key, period)]
+    return (
         history.filter(F.col(period).isNotNull())
-        .groupBy("security_id", period)
+        .groupBy(key, period)
         .agg(F.collect_list(F.struct(*values)).alias("_rows"))
-        .groupBy("security_id")
+        .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct(period, "_rows"))).alias("_history"))
     )
+
+
+def join_periods(rows: DataFrame, histories: DataFrame, key: str, period: str) -> DataFrame:
+    """Inner join of rows with the entries of their ``key`` and ``period`` in ``by_period`` rows."""
     return (
-        rows.join(by_period, "security_id")
+        rows.join(histories, key)
         .select(*rows.columns, F.explode(F.try_element_at("_history", F.col(period))).alias("_at"))
         .select(*rows.columns, "_at.*")
     )

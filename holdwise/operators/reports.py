@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from holdwise.config import Settings
 from holdwise.functions.periods import month_key, quarter_end, quarter_key, quarter_start
+from holdwise.session import bounded_broadcast
 
 REPORT_KEY = ["source", "holder_id", "security_id", "report_date"]
 #: Parts in which the keys of a quarter are brought together, and so its files at most.
 PARTS_A_QUARTER = 16
+#: Report dates of up to so many holders (about 150 MB) are sent to the rows, not the reverse.
+MAX_SENT_CALENDARS = 500_000
 
 
 def unify_reports(fund_holdings: DataFrame, filer_holdings: DataFrame) -> DataFrame:
@@ -110,27 +113,34 @@ def sample_reports(delivered: DataFrame, settings: Settings) -> DataFrame:
 def latest_delivered(delivered: DataFrame, settings: Settings, by_report: DataFrame | None = None) -> DataFrame:
     """The rows of ``latest_reports``, straight from the delivered rows.
 
-    Only a security's last date in a quarter can be its holder's last, so
-    one aggregate picks both that date and its current version, and copies
-    and earlier versions collapse before the shuffle.  Columns of
-    ``by_report``, keyed by source, holder and quarter, are attached in the
-    join that keeps the last reports.
+    The dates of each holder's last reports are few, so they are sent to the
+    rows, and only rows of last reports move.  These are brought together by
+    security, where they are reduced to current versions and can be valued
+    without moving again.  Columns of ``by_report``, keyed by source, holder
+    and quarter, are attached to the rows of that report.
     """
-    holder = ["source", "holder_id", "quarter"]
+    holder = ["source", "holder_id"]
     rows = sample_reports(delivered, settings)
-    last = rows.groupBy(*holder).agg(F.max("report_date").alias("last_date"))
+    last = rows.groupBy(*holder, "quarter").agg(F.max("report_date").alias("last_date"))
+    attached = [] if by_report is None else [c for c in by_report.columns if c not in (*holder, "quarter")]
     if by_report is not None:
-        last = last.join(by_report, holder, "left")
-    # No date is after the last one.  Written as an equality, the date would become a key of the shuffle.
-    is_last = F.col("report_date") >= F.col("last_date")
+        last = last.join(by_report, [*holder, "quarter"], "left")
+    by_quarter = [
+        F.map_from_entries(F.collect_list(F.when(F.col(c).isNotNull(), F.struct("quarter", c)))).alias(c) for c in attached
+    ]
+    calendars = last.groupBy(*holder).agg(F.collect_list("last_date").alias("last_dates"), *by_quarter)
     return (
-        rows.groupBy(*holder, "security_id")
-        .agg(F.max(F.struct("report_date", "load_ts", "adj_holding")).alias("v"))
-        .select(*holder, "security_id", "v.report_date", "v.adj_holding")
-        .join(last, holder)
-        .filter(is_last)
+        rows.join(bounded_broadcast(calendars, MAX_SENT_CALENDARS), holder)
+        .filter(F.array_contains("last_dates", F.col("report_date")))
         .select(
-            "source", "holder_id", "security_id", "quarter", "report_date", month_key("report_date").alias("month"),
-            "adj_holding", *[c for c in last.columns if c not in (*holder, "last_date")],
+            *holder, "quarter", "security_id", "report_date", "load_ts", "adj_holding",
+            *[F.try_element_at(c, F.col("quarter")).alias(c) for c in attached],
+        )
+        .repartition("security_id")
+        .groupBy(*holder, "quarter", "security_id")
+        .agg(F.max(F.struct("report_date", "load_ts", "adj_holding", *attached)).alias("v"))
+        .select(
+            *holder, "security_id", "quarter", "v.report_date", month_key("v.report_date").alias("month"),
+            "v.adj_holding", *[f"v.{c}" for c in attached],
         )
     )
