@@ -80,17 +80,27 @@ def fund_flows(filled: DataFrame, sec_cap: DataFrame) -> DataFrame:
     ``quarter`` is the later of the two quarters compared.
     """
     growth = growth_to_next(sec_cap).select("security_id", "quarter", "growth")
+    priced = growth.select("security_id", shift_period("quarter", 1).alias("quarter"), F.lit(True).alias("priced"))
     held = filled.filter("source = 'fund' and dollarholding > 0").select("holder_id", "security_id", "quarter", "dollarholding")
-    grown = (
-        held.join(growth, ["security_id", "quarter"])
-        .groupBy("holder_id", shift_period("quarter", 1).alias("quarter"))
-        .agg(F.sum(F.col("dollarholding") * F.col("growth")).alias("grown"))
+    value = F.col("dollarholding")
+    # Both quarters of a comparison are summed in one pass, as positions are many and quarters of funds few.
+    sums = (
+        held.join(growth.join(priced, ["security_id", "quarter"], "full"), ["security_id", "quarter"])
+        .groupBy("holder_id", "quarter")
+        .agg(F.sum(value * F.col("growth")).alias("grown"), F.sum(F.when(F.col("priced"), value)).alias("later"))
+    )
+    none = F.lit(None).cast("double")
+    compared = F.array(
+        F.struct(shift_period("quarter", 1).alias("quarter"), F.col("grown"), none.alias("later")),
+        F.struct(F.col("quarter"), none.alias("grown"), F.col("later")),
     )
-    priced = growth.select("security_id", shift_period("quarter", 1).alias("quarter"))
-    later = held.join(priced, ["security_id", "quarter"], "left_semi").groupBy("holder_id", "quarter").agg(F.sum("dollarholding").alias("later"))
     flow = F.col("later") / F.col("grown") - 1
-    return grown.join(later, ["holder_id", "quarter"]).select(
-        "holder_id", "quarter", F.when(F.abs(flow) < 1e-9, 0.0).otherwise(F.least(flow, F.lit(1.0))).alias("flow")
+    return (
+        sums.select("holder_id", F.inline(compared))
+        .groupBy("holder_id", "quarter")
+        .agg(F.max("grown").alias("grown"), F.max("later").alias("later"))
+        .filter("grown is not null and later is not null")
+        .select("holder_id", "quarter", F.when(F.abs(flow) < 1e-9, 0.0).otherwise(F.least(flow, F.lit(1.0))).alias("flow"))
     )
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from holdwise.config import Settings
-from holdwise.operators import ownership, panel, portfolio, prices, reports
+from holdwise.operators import ownership, panel, performance, portfolio, prices, reports
 from tests.conftest import assert_same_rows
 
 D = dt.date
@@ -167,3 +167,18 @@ def test_ownership_is_summed_where_stakes_lie(spark):
     assert [(x.nbr_firms, round(x.io, 9), round(x.io_global, 9), round(x.io_ctry, 9)) for x in r] == [(3, 0.7, 0.3, 0.2)]
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(security_id" in line]
     assert len(moves) == 2 and not any("company_id" in line for line in moves)  # stakes and market values
+
+
+def test_flows_read_positions_once(spark):
+    filled = spark.createDataFrame(
+        [("fund", "F", "S", 202001, 10.0), ("fund", "F", "S", 202002, 30.0), ("fund", "F", "T", 202002, 99.0)],
+        "source string, holder_id string, security_id string, quarter int, dollarholding double",
+    )
+    caps = spark.createDataFrame(
+        [("S", 202001, 1.0, 1.0), ("S", 202002, 2.0, 2.0), ("T", 202002, 1.0, 1.0)],
+        "security_id string, quarter int, own_mktcap double, adj_price double",
+    )
+    flows = performance.fund_flows(filled, caps)
+    assert [(r.holder_id, r.quarter, round(r.flow, 9)) for r in flows.collect()] == [("F", 202002, 0.5)]
+    plan = flows._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in plan.splitlines() if "Scan ExistingRDD" in line and "holder_id" in line]) == 1
